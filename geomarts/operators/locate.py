@@ -1,9 +1,8 @@
 """Nearest-city assignment and the located event tables every mart starts from.
 
-The city list is a small dimension (tens to a few thousand rows). It is collected once,
-behind a size check, into a constant array that Catalyst folds into a single literal; each
-event then takes ``array_min`` over its distances to all cities. Events are never shuffled
-or joined for this step: it is a projection inside the scan's code-generated stage.
+The city list is a small dimension (tens to a few thousand rows). It is read once, behind a
+size check, and turned into constants, so each event finds its nearest city in a projection
+inside the scan's code-generated stage. Events are never shuffled or joined for this step.
 """
 
 from __future__ import annotations
@@ -25,55 +24,124 @@ class CityListTooLarge(ValueError):
     """The city list exceeds :data:`MAX_CITIES`."""
 
 
-def city_constant(cities: DataFrame, max_cities: int = MAX_CITIES) -> Column:
-    """The valid cities as one constant array of struct(city, city_id, lat, lng, zone).
+# Up to this many cities the ranking runs on an array of dot products compiled by whole-stage
+# code generation; longer lists use a higher-order function over a constant array, which
+# Spark evaluates without code generation.
+FAST_CITIES = 64
+# Rows whose two best cities are this close in dot product are decided exactly (see below).
+_TIE_EPS = 1e-12
+
+_CITY_STRUCT = "struct<city:string,city_id:string,city_lat:double,city_lng:double,city_timezone:string>"
+_BEST_STRUCT = "struct<d:double,city:string,city_id:string,city_timezone:string>"
+
+
+def city_rows(cities: DataFrame, max_cities: int = MAX_CITIES) -> list:
+    """The valid cities as driver-side rows sorted by (name, id), read with a bounded ``take``.
 
-    The list is read with a bounded ``take``: more than ``max_cities`` rows is an error rather
-    than a driver-side collect of unbounded size.
+    More than ``max_cities`` rows is an error rather than a driver-side collect of unbounded
+    size; the city list is a fixed-size dimension, not data that grows with the log.
     """
     rows = cities.select("city", "city_id", "city_lat", "city_lng", "city_timezone").take(max_cities + 1)
     if len(rows) > max_cities:
         raise CityListTooLarge(f"more than {max_cities} valid cities")
-    if not rows:
-        return F.array().cast(
-            "array<struct<city:string,city_id:string,city_lat:double,city_lng:double,city_timezone:string>>"
-        )
-    return F.array(
-        *[
-            F.struct(
-                F.lit(r["city"]).cast("string").alias("city"),
-                F.lit(r["city_id"]).cast("string").alias("city_id"),
-                F.lit(float(r["city_lat"])).alias("city_lat"),
-                F.lit(float(r["city_lng"])).alias("city_lng"),
-                F.lit(r["city_timezone"]).cast("string").alias("city_timezone"),
-            )
-            for r in rows
-        ]
+    return sorted(rows, key=lambda r: (r["city"], r["city_id"]))
+
+
+def _city_literal(r) -> Column:
+    return F.struct(
+        F.lit(r["city"]).cast("string").alias("city"),
+        F.lit(r["city_id"]).cast("string").alias("city_id"),
+        F.lit(float(r["city_lat"])).alias("city_lat"),
+        F.lit(float(r["city_lng"])).alias("city_lng"),
+        F.lit(r["city_timezone"]).cast("string").alias("city_timezone"),
     )
 
 
-def nearest_city(points: DataFrame, cities: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Add ``city, city_id, city_timezone, distance_km`` of the nearest valid city.
+def city_constant(cities: DataFrame, max_cities: int = MAX_CITIES) -> Column:
+    """The valid cities as one constant array of struct(city, city_id, lat, lng, zone), in
+    (name, id) order; Catalyst folds it into a single literal."""
+    rows = city_rows(cities, max_cities)
+    if not rows:
+        return F.array().cast(f"array<{_CITY_STRUCT}>")
+    return F.array(*[_city_literal(r) for r in rows])
 
-    Points need non-null coordinates (others are dropped). Ties in distance go to the smaller
-    city name, then the smaller city id. No cities means no rows. The distance has no cut-off.
-    """
-    arr = city_constant(cities)
-    best = F.array_min(
+
+def _exact_nearest(arr: Column, la: Column, lo: Column) -> Column:
+    """Exact rule: smallest (haversine distance, name, id) over every city."""
+    return F.array_min(
         F.transform(
             arr,
             lambda c: F.struct(
-                haversine_km(F.col(lat), F.col(lon), c["city_lat"], c["city_lng"]).alias("d"),
+                haversine_km(la, lo, c["city_lat"], c["city_lng"]).alias("d"),
                 c["city"].alias("city"),
                 c["city_id"].alias("city_id"),
                 c["city_timezone"].alias("city_timezone"),
             ),
         )
     )
-    located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).withColumn("_best", best)
+
+
+def _unit_vector(la: Column, lo: Column) -> tuple[Column, Column, Column]:
+    phi, lam = F.radians(la), F.radians(lo)
+    return F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
+
+
+def nearest_city(points: DataFrame, cities: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Add ``city, city_id, city_timezone, distance_km`` of the nearest valid city.
+
+    Points need non-null coordinates (others are dropped). Ties in distance go to the smaller
+    city name, then the smaller city id. No cities means no rows. The distance has no cut-off.
+
+    The great-circle distance falls as the dot product of the two unit vectors rises, so the
+    cities are ranked by one multiply-add per city over constant vectors, and the haversine
+    distance is computed for the winner only. Where the two best dot products lie within
+    1e-12 of each other (an exact tie, or a difference below the rounding error of the
+    ranking), the row is decided by the exact rule over haversine distances instead.
+    """
+    rows = city_rows(cities)
+    la, lo = F.col(lat), F.col(lon)
+    located = points.where(la.isNotNull() & lo.isNotNull())
+    if not rows:
+        best = F.lit(None).cast(_BEST_STRUCT)
+        return located.withColumn("_best", best).where(F.col("_best").isNotNull()).drop("_best").select(
+            *points.columns,
+            F.lit(None).cast("string").alias("city"),
+            F.lit(None).cast("string").alias("city_id"),
+            F.lit(None).cast("string").alias("city_timezone"),
+            F.lit(None).cast("double").alias("distance_km"),
+        ).where(F.lit(False))
+    arr = F.array(*[_city_literal(r) for r in rows])
+    if len(rows) <= FAST_CITIES:
+        px, py, pz = _unit_vector(la, lo)
+        dots = []
+        for r in rows:
+            cx, cy, cz = _unit_vector(F.lit(float(r["city_lat"])), F.lit(float(r["city_lng"])))
+            dots.append(px * cx + py * cy + pz * cz)
+        located = located.withColumn("_dots", F.array(*dots))
+        d = F.col("_dots")
+        top = F.array_max(d)
+        rest = F.array_remove(d, top)
+        runner_up = F.array_max(rest)
+        ambiguous = ((F.size(d) - F.size(rest)) > 1) | (runner_up.isNotNull() & (top - runner_up <= F.lit(_TIE_EPS)))
+        # One constant array per attribute: element access on primitive and string arrays
+        # is far cheaper than on an array of structs.
+        pos = F.array_position(d, top).cast("int")
+
+        def pick(field: str, kind: str) -> Column:
+            return F.element_at(F.array(*[F.lit(r[field]).cast(kind) for r in rows]), pos)
+
+        fast = F.struct(
+            haversine_km(la, lo, pick("city_lat", "double"), pick("city_lng", "double")).alias("d"),
+            pick("city", "string").alias("city"),
+            pick("city_id", "string").alias("city_id"),
+            pick("city_timezone", "string").alias("city_timezone"),
+        )
+        best = F.when(ambiguous, _exact_nearest(arr, la, lo)).otherwise(fast)
+        located = located.withColumn("_best", best).drop("_dots")
+    else:
+        located = located.withColumn("_best", _exact_nearest(arr, la, lo))
     return (
-        located.where(F.col("_best").isNotNull())
-        .withColumn("city", F.col("_best.city"))
+        located.withColumn("city", F.col("_best.city"))
         .withColumn("city_id", F.col("_best.city_id"))
         .withColumn("city_timezone", F.col("_best.city_timezone"))
         .withColumn("distance_km", F.col("_best.d"))
