@@ -47,6 +47,19 @@ def city_rows(cities: DataFrame, max_cities: int = MAX_CITIES) -> list:
     return sorted(rows, key=lambda r: (r["city"], r["city_id"]))
 
 
+def freeze_cities(cities: DataFrame) -> DataFrame:
+    """The valid cities as a local relation, read once.
+
+    Jobs that locate events many times (every micro-batch of a stream) use this so the
+    city list is not re-read from storage each time; reading a local relation runs no job.
+    """
+    spark = cities.sparkSession
+    rows = city_rows(cities)
+    return spark.createDataFrame(
+        [tuple(r) for r in rows], "city STRING, city_id STRING, city_lat DOUBLE, city_lng DOUBLE, city_timezone STRING"
+    )
+
+
 def _city_literal(r) -> Column:
     return F.struct(
         F.lit(r["city"]).cast("string").alias("city"),

@@ -44,9 +44,22 @@ def new_version_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest complete version of the table at ``path``, or None."""
+def batch_version_id(batch_id: int) -> str:
+    """Version name for the output of stream batch ``batch_id``: the zero-padded id, then a
+    random suffix, so a retried batch writes beside an incomplete earlier attempt."""
+    return f"b{int(batch_id):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, path: str, before_batch: int | None = None) -> str | None:
+    """Folder of the newest complete version of the table at ``path``, or None.
+
+    With ``before_batch``, only versions written by stream batches with a smaller id count, so
+    a replayed batch sees exactly the state its first attempt saw.
+    """
     versions = sorted(n for n in _children(spark, path) if n.startswith(_VERSION_PREFIX))
+    if before_batch is not None:
+        limit = f"{_VERSION_PREFIX}b{int(before_batch):015d}"
+        versions = [n for n in versions if n.startswith(f"{_VERSION_PREFIX}b") and n < limit]
     for name in reversed(versions):
         folder = f"{path.rstrip('/')}/{name}"
         if path_exists(spark, f"{folder}/_SUCCESS"):
@@ -59,6 +72,7 @@ def write_table(
     path: str,
     partition_by: list[str] | None = None,
     files_per_partition: int | None = None,
+    version: str | None = None,
 ) -> str:
     """Write ``df`` as a new complete version of the table at ``path``; return its folder.
 
@@ -66,7 +80,7 @@ def write_table(
     are hash-distributed on the partition columns plus a bucket in [0, n), so each partition
     value is written by at most n tasks, one file each.
     """
-    folder = f"{path.rstrip('/')}/{_VERSION_PREFIX}{new_version_id()}"
+    folder = f"{path.rstrip('/')}/{_VERSION_PREFIX}{version or new_version_id()}"
     out = df
     if partition_by and files_per_partition:
         from pyspark.sql import functions as F
@@ -84,17 +98,19 @@ def write_table(
     return folder
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame:
     """Read the newest complete version of a table written by :func:`write_table`."""
-    folder = latest_version(spark, path)
+    folder = latest_version(spark, path, before_batch)
     if folder is None:
         raise FileNotFoundError(f"no complete version of table {path}")
     return spark.read.option("basePath", folder).parquet(folder)
 
 
-def read_table_or(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+def read_table_or(spark: SparkSession, path: str, empty: DataFrame, before_batch: int | None = None) -> DataFrame:
     """:func:`read_table`, or ``empty`` when the table has no complete version yet."""
-    return read_table(spark, path) if latest_version(spark, path) else empty
+    if latest_version(spark, path, before_batch):
+        return read_table(spark, path, before_batch)
+    return empty
 
 
 def ledger_entries(spark: SparkSession, path: str) -> set[str]:

@@ -1,53 +1,5 @@
-"""Shared fixtures: one local Spark session and the test-table folders."""
+"""Test configuration: the shared fixtures."""
 
-from __future__ import annotations
+from sparkfixtures import data_root, odd, scratch_dir, sf001, sf0001, spark
 
-import os
-import tempfile
-
-import pytest
-from pyspark.sql import SparkSession
-
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR (no default)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="geomarts-tests-")
-    session = (
-        SparkSession.builder.master("local[8]")
-        .appName("geomarts-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", "8g")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(data_root(), "odd")
-
-
-@pytest.fixture()
-def scratch_dir() -> str:
-    return tempfile.mkdtemp(prefix="geomarts-run-")
+__all__ = ["data_root", "odd", "scratch_dir", "sf001", "sf0001", "spark"]
