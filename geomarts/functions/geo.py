@@ -50,7 +50,7 @@ def planar_km(lat1, lon1, lat2, lon2, km_per_degree: float = PLANAR_KM_PER_DEGRE
 # A pair of points within ``r`` km differs by at most ``h = r / 111`` degrees of latitude under
 # both metrics (great-circle distance is never shorter than the meridian arc, and the planar
 # distance is never shorter than its latitude term). Latitude is cut into bands of height
-# ``h``; each band is cut into longitude cells of width ``2h``. A "home" point sits in exactly
+# ``h``; each band is cut into n longitude cells of width 360 / n >= 2h. A "home" point sits in exactly
 # one (band, cell). A "probe" point lists every cell of its own band and of the band above it
 # that its longitude tolerance reaches. Joining probe cells to home cells therefore finds
 # every pair in range exactly once per orientation in which it is reachable: pairs in one band
@@ -68,8 +68,15 @@ def band_height_deg(radius_km: float) -> float:
 
 
 def _cells_per_circle(radius_km: float) -> int:
-    width = 2.0 * band_height_deg(radius_km)
-    return max(1, int(math.ceil(360.0 / width)))
+    """Number of longitude cells: as many as fit with a width of at least two band heights.
+
+    The width is then exactly 360 / n, so cell numbers line up across the 180th meridian.
+    """
+    return max(1, int(math.floor(360.0 / (2.0 * band_height_deg(radius_km)))))
+
+
+def _cell_width(radius_km: float) -> float:
+    return 360.0 / _cells_per_circle(radius_km)
 
 
 def grid_home_cell(lat, lon, radius_km: float) -> tuple[Column, Column]:
@@ -78,7 +85,7 @@ def grid_home_cell(lat, lon, radius_km: float) -> tuple[Column, Column]:
     h = band_height_deg(radius_km)
     n = _cells_per_circle(radius_km)
     band = F.floor(lat / F.lit(h)).cast("long")
-    cell = F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(2.0 * h)).cast("long"), F.lit(n))
+    cell = F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(_cell_width(radius_km))).cast("long"), F.lit(n))
     return band, cell
 
 
@@ -92,7 +99,7 @@ def grid_probe_cells(lat, lon, radius_km: float) -> Column:
     """
     lat, lon = _col(lat), _col(lon)
     h = band_height_deg(radius_km)
-    w = 2.0 * h
+    w = _cell_width(radius_km)
     n = _cells_per_circle(radius_km)
     band = F.floor(lat / F.lit(h)).cast("long")
     # Largest |latitude| reachable in this band or the one above it.
