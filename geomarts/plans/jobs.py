@@ -183,6 +183,11 @@ def user_travel_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.user_travel_history(_messages(spark, tables_dir))
 
 
+def user_travel_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travel history in long form ``(user_id, step, city)``, without a per-row size limit."""
+    return users.user_travel_steps(_messages(spark, tables_dir))
+
+
 def user_last_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.user_last_zone(_messages(spark, tables_dir))
 

@@ -333,6 +333,16 @@ FROM lm GROUP BY user_id
 """
 )
 
+USER_TRAVEL_STEPS_SQL = (
+    _with(LOCATED_MESSAGES_CTE)
+    + """
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY datetime ASC NULLS LAST, message_id ASC NULLS LAST, city ASC) AS step,
+       city
+FROM lm
+"""
+)
+
 USER_LAST_ZONE_SQL = (
     _with(LOCATED_MESSAGES_CTE)
     + """
@@ -479,6 +489,7 @@ def by_query() -> dict[str, str]:
         "user_home_city": USER_HOME_CITY_SQL,
         "user_travel_history": USER_TRAVEL_HISTORY_SQL,
         "user_last_zone": USER_LAST_ZONE_SQL,
+        "user_travel_steps": USER_TRAVEL_STEPS_SQL,
         "latest_user_positions": LATEST_USER_POSITIONS_SQL,
         "travelling_users": TRAVELLING_USERS_SQL,
         "current_users_per_city": CURRENT_USERS_PER_CITY_SQL,
