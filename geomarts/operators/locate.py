@@ -7,11 +7,13 @@ inside the scan's code-generated stage. Events are never shuffled or joined for
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from geomarts.functions.geo import haversine_km
+from geomarts.functions.geo import EARTH_RADIUS_KM, haversine_km
 from geomarts.functions.time import local_time, week_start
 from geomarts.sources.events import EVENT_KINDS
 
@@ -56,7 +58,8 @@ def freeze_cities(cities: DataFrame) -> DataFrame:
     spark = cities.sparkSession
     rows = city_rows(cities)
     return spark.createDataFrame(
-        [tuple(r) for r in rows], "city STRING, city_id STRING, city_lat DOUBLE, city_lng DOUBLE, city_timezone STRING"
+        [(r["city_id"], r["city"], r["city_lat"], r["city_lng"], r["city_timezone"]) for r in rows],
+        "city_id STRING, city STRING, city_lat DOUBLE, city_lng DOUBLE, city_timezone STRING",
     )
 
 
@@ -79,24 +82,43 @@ def city_constant(cities: DataFrame, max_cities: int = MAX_CITIES) -> Column:
     return F.array(*[_city_literal(r) for r in rows])
 
 
-def _exact_nearest(arr: Column, la: Column, lo: Column) -> Column:
-    """Exact rule: smallest (haversine distance, name, id) over every city."""
-    return F.array_min(
-        F.transform(
-            arr,
-            lambda c: F.struct(
-                haversine_km(la, lo, c["city_lat"], c["city_lng"]).alias("d"),
-                c["city"].alias("city"),
-                c["city_id"].alias("city_id"),
-                c["city_timezone"].alias("city_timezone"),
-            ),
-        )
+def _sql_str(v) -> str:
+    if v is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_num(v: float) -> str:
+    return f"{float(v)!r}D"
+
+
+def _sql_haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """The haversine distance of :func:`geomarts.functions.geo.haversine_km` as SQL text."""
+    a = (
+        f"(POWER(SIN(RADIANS(({lat2}) - ({lat1})) / 2.0D), 2.0D) + "
+        f"COS(RADIANS({lat1})) * COS(RADIANS({lat2})) * POWER(SIN(RADIANS(({lon2}) - ({lon1})) / 2.0D), 2.0D))"
+    )
+    return f"({_sql_num(2.0 * EARTH_RADIUS_KM)} * ASIN(SQRT(CASE WHEN {a} > 1.0D THEN 1.0D ELSE {a} END)))"
+
+
+def _exact_nearest_sql(rows, lat: str, lon: str) -> str:
+    """Exact rule as SQL: smallest (haversine distance, name, id) over every city."""
+    cities = ", ".join(
+        f"named_struct('city', {_sql_str(r['city'])}, 'city_id', {_sql_str(r['city_id'])}, "
+        f"'city_lat', {_sql_num(r['city_lat'])}, 'city_lng', {_sql_num(r['city_lng'])}, "
+        f"'city_timezone', {_sql_str(r['city_timezone'])})"
+        for r in rows
+    )
+    d = _sql_haversine(lat, lon, "c.city_lat", "c.city_lng")
+    return (
+        f"array_min(transform(array({cities}), c -> named_struct('d', {d}, 'city', c.city, "
+        f"'city_id', c.city_id, 'city_timezone', c.city_timezone)))"
     )
 
 
-def _unit_vector(la: Column, lo: Column) -> tuple[Column, Column, Column]:
-    phi, lam = F.radians(la), F.radians(lo)
-    return F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
+def _unit(lat: float, lon: float) -> tuple[float, float, float]:
+    phi, lam = math.radians(lat), math.radians(lon)
+    return math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi)
 
 
 def nearest_city(points: DataFrame, cities: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
@@ -110,72 +132,75 @@ def nearest_city(points: DataFrame, cities: DataFrame, lat: str = "lat", lon: st
     distance is computed for the winner only. Where the two best dot products lie within
     1e-12 of each other (an exact tie, or a difference below the rounding error of the
     ranking), the row is decided by the exact rule over haversine distances instead.
+
+    The expressions are generated as SQL text and parsed once, which keeps building the plan
+    cheap however many cities there are.
     """
     rows = city_rows(cities)
-    la, lo = F.col(lat), F.col(lon)
-    located = points.where(la.isNotNull() & lo.isNotNull())
+    la, lo = f"`{lat}`", f"`{lon}`"
+    located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    out_cols = [*points.columns, "city", "city_id", "city_timezone", "distance_km"]
     if not rows:
-        best = F.lit(None).cast(_BEST_STRUCT)
-        return located.withColumn("_best", best).where(F.col("_best").isNotNull()).drop("_best").select(
+        return located.select(
             *points.columns,
             F.lit(None).cast("string").alias("city"),
             F.lit(None).cast("string").alias("city_id"),
             F.lit(None).cast("string").alias("city_timezone"),
             F.lit(None).cast("double").alias("distance_km"),
         ).where(F.lit(False))
-    arr = F.array(*[_city_literal(r) for r in rows])
     if len(rows) <= FAST_CITIES:
-        px, py, pz = _unit_vector(la, lo)
-        dots = []
+        px = f"(COS(RADIANS({la})) * COS(RADIANS({lo})))"
+        py = f"(COS(RADIANS({la})) * SIN(RADIANS({lo})))"
+        pz = f"SIN(RADIANS({la}))"
+        terms = []
         for r in rows:
-            cx, cy, cz = _unit_vector(F.lit(float(r["city_lat"])), F.lit(float(r["city_lng"])))
-            dots.append(px * cx + py * cy + pz * cz)
-        located = located.withColumn("_dots", F.array(*dots))
-        d = F.col("_dots")
-        top = F.array_max(d)
-        rest = F.array_remove(d, top)
-        runner_up = F.array_max(rest)
-        ambiguous = ((F.size(d) - F.size(rest)) > 1) | (runner_up.isNotNull() & (top - runner_up <= F.lit(_TIE_EPS)))
-        # One constant array per attribute: element access on primitive and string arrays
-        # is far cheaper than on an array of structs.
-        pos = F.array_position(d, top).cast("int")
-
-        def pick(field: str, kind: str) -> Column:
-            return F.element_at(F.array(*[F.lit(r[field]).cast(kind) for r in rows]), pos)
-
-        fast = F.struct(
-            haversine_km(la, lo, pick("city_lat", "double"), pick("city_lng", "double")).alias("d"),
-            pick("city", "string").alias("city"),
-            pick("city_id", "string").alias("city_id"),
-            pick("city_timezone", "string").alias("city_timezone"),
+            cx, cy, cz = _unit(r["city_lat"], r["city_lng"])
+            terms.append(f"{px} * {_sql_num(cx)} + {py} * {_sql_num(cy)} + {pz} * {_sql_num(cz)}")
+        dots = F.expr("array(" + ", ".join(terms) + ")").alias("_dots")
+        pos = "CAST(array_position(_dots, array_max(_dots)) AS INT)"
+
+        def pick(field: str, fmt) -> str:
+            return f"element_at(array({', '.join(fmt(r[field]) for r in rows)}), {pos})"
+
+        d = _sql_haversine(la, lo, pick("city_lat", _sql_num), pick("city_lng", _sql_num))
+        fast = (
+            f"named_struct('d', {d}, 'city', {pick('city', _sql_str)}, 'city_id', {pick('city_id', _sql_str)}, "
+            f"'city_timezone', {pick('city_timezone', _sql_str)})"
         )
-        best = F.when(ambiguous, _exact_nearest(arr, la, lo)).otherwise(fast)
-        located = located.withColumn("_best", best).drop("_dots")
+        ambiguous = (
+            "(size(_dots) - size(array_remove(_dots, array_max(_dots))) > 1 OR "
+            "(array_max(array_remove(_dots, array_max(_dots))) IS NOT NULL AND "
+            f"array_max(_dots) - array_max(array_remove(_dots, array_max(_dots))) <= {_sql_num(_TIE_EPS)}))"
+        )
+        best = F.expr(f"CASE WHEN {ambiguous} THEN {_exact_nearest_sql(rows, la, lo)} ELSE {fast} END").alias("_best")
+        located = located.select(*points.columns, dots).select(*points.columns, best)
     else:
-        located = located.withColumn("_best", _exact_nearest(arr, la, lo))
-    return (
-        located.withColumn("city", F.col("_best.city"))
-        .withColumn("city_id", F.col("_best.city_id"))
-        .withColumn("city_timezone", F.col("_best.city_timezone"))
-        .withColumn("distance_km", F.col("_best.d"))
-        .drop("_best")
-    )
+        located = located.select(*points.columns, F.expr(_exact_nearest_sql(rows, la, lo)).alias("_best"))
+    return located.select(
+        *points.columns,
+        F.col("_best.city").alias("city"),
+        F.col("_best.city_id").alias("city_id"),
+        F.col("_best.city_timezone").alias("city_timezone"),
+        F.col("_best.d").alias("distance_km"),
+    ).select(*out_cols)
 
 
 MESSAGE_COLUMNS = ["user_id", "message_id", "datetime", "date", "lat", "lon", "city", "city_timezone", "distance_km"]
 
 
-def dedupe_located_messages(located: DataFrame) -> DataFrame:
-    """Collapse copies of a message: rows sharing a non-null (user_id, message_id) keep the one
-    with the smallest (distance_km, datetime with nulls last, city, lat, lon).
+def _spread() -> Column:
+    """0 for rows with a message id; a content hash for the others, so a sender's id-less
+    messages spread over many tasks instead of one (user, null) group."""
+    return F.when(F.col("message_id").isNull(), F.xxhash64("datetime", "lat", "lon", "date")).otherwise(
+        F.lit(0).cast("long")
+    )
 
-    One shuffle on (user_id, message_id). Rows without a message id are all kept; they are
-    spread by a hash of their contents instead of piling into one (user, null) partition.
-    """
-    spread = F.when(
-        F.col("message_id").isNull(), F.xxhash64("datetime", "lat", "lon", "date")
-    ).otherwise(F.lit(0).cast("long"))
-    w = Window.partitionBy("user_id", "message_id", "_spread").orderBy(
+
+_COPY_KEY = ["user_id", "message_id", "_spread"]
+
+
+def _keep_closest_copy(located: DataFrame) -> DataFrame:
+    w = Window.partitionBy(*_COPY_KEY).orderBy(
         F.col("distance_km").asc(),
         F.col("datetime").asc_nulls_last(),
         F.col("city").asc(),
@@ -183,18 +208,30 @@ def dedupe_located_messages(located: DataFrame) -> DataFrame:
         F.col("lon").asc(),
     )
     return (
-        located.withColumn("_spread", spread)
-        .withColumn("_rn", F.row_number().over(w))
+        located.withColumn("_rn", F.row_number().over(w))
         .where((F.col("_rn") == 1) | F.col("message_id").isNull())
         .drop("_rn", "_spread")
     )
 
 
+def dedupe_located_messages(located: DataFrame) -> DataFrame:
+    """Collapse copies of a message: rows sharing a non-null (user_id, message_id) keep the one
+    with the smallest (distance_km, datetime with nulls last, city, lat, lon).
+
+    One shuffle on (user_id, message_id). Rows without a message id are all kept.
+    """
+    return _keep_closest_copy(located.withColumn("_spread", _spread()))
+
+
 def located_messages(flat_events: DataFrame, cities: DataFrame) -> DataFrame:
     """Valid messages with their nearest city, one row per distinct message.
 
     Valid: ``event_type`` exactly ``'message'`` with a sender and both coordinates. Columns
     ``user_id, message_id, datetime, date, lat, lon, city, city_timezone, distance_km``.
+
+    The rows are shuffled on the message key first and located after the shuffle: the
+    exchange carries only raw coordinates, the nearest-city work runs in every post-shuffle
+    task, and the copy deduplication reuses that partitioning without a second exchange.
     """
     msgs = flat_events.where(
         (F.col("event_type") == "message")
@@ -209,7 +246,8 @@ def located_messages(flat_events: DataFrame, cities: DataFrame) -> DataFrame:
         "lat",
         "lon",
     )
-    return dedupe_located_messages(nearest_city(msgs, cities)).select(*MESSAGE_COLUMNS)
+    keyed = msgs.withColumn("_spread", _spread()).repartition(*_COPY_KEY)
+    return _keep_closest_copy(nearest_city(keyed, cities)).select(*MESSAGE_COLUMNS)
 
 
 EVENT_COLUMNS = [

@@ -11,6 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomarts.operators.locate import freeze_cities
 from geomarts.sources.cities import parse_cities, read_city_table, read_zones
 from geomarts.sources.events import flatten_events, read_events, restrict_dates
 from geomarts.sources.positions import read_positions
@@ -22,6 +23,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cities: dict = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -41,8 +43,15 @@ class Tables:
         return read_zones(self.spark, self.path("city_zones"))
 
     def cities(self, allow: list[str] | None = None) -> DataFrame:
-        """Valid city points with their time zones."""
-        return parse_cities(self.raw_cities(), self.zones(), allow)
+        """Valid city points with their time zones.
+
+        The city list is a small, size-checked dimension: it is parsed once per ``Tables`` and
+        kept as a local relation, so a job that locates several event kinds reads it once.
+        """
+        key = None if allow is None else tuple(allow)
+        if key not in self._cities:
+            self._cities[key] = freeze_cities(parse_cities(self.raw_cities(), self.zones(), allow))
+        return self._cities[key]
 
     def positions(self) -> DataFrame:
         return read_positions(self.spark, self.path("user_positions"))
