@@ -58,13 +58,18 @@ def contact_pairs(flat_events: DataFrame) -> DataFrame:
 
 
 def _hot_groups(home: DataFrame, keys: list[str], block: int, max_broadcast_groups: int) -> tuple[DataFrame, bool]:
+    """Groups of ``home`` with more than ``block`` rows and their bucket count k.
+
+    At most rows / block groups can be hot. When there are at most ``max_broadcast_groups``
+    of them they are read once (a bounded ``take``) into a local relation that is broadcast;
+    otherwise the aggregate stays distributed and is joined by a shuffle.
+    """
     sizes = home.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > block).select(
-        *keys, F.ceil(F.col("_n") / F.lit(block)).cast("int").alias("_k")
-    )
-    hot = hot.cache()
-    small = hot.limit(max_broadcast_groups + 1).count() <= max_broadcast_groups
-    return hot, small
+    hot = sizes.where(F.col("_n") > block).select(*keys, F.ceil(F.col("_n") / F.lit(block)).cast("int").alias("_k"))
+    rows = hot.take(max_broadcast_groups + 1)
+    if len(rows) <= max_broadcast_groups:
+        return home.sparkSession.createDataFrame(rows, hot.schema), True
+    return hot, False
 
 
 def _with_blocks(df: DataFrame, hot: DataFrame, small: bool, keys: list[str], user: str, side: str) -> DataFrame:
