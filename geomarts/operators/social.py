@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.geo import grid_home_cell, grid_probe_cells, haversine_km, planar_km
 from geomarts.functions.order import canonical_pair
 
-DEFAULT_BLOCK = 2048
+DEFAULT_BLOCK = 256
 MAX_BROADCAST_GROUPS = 200_000
 
 
