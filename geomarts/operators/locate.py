@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from geomarts.functions.geo import EARTH_RADIUS_KM, haversine_km
 from geomarts.functions.time import local_time, week_start
-from geomarts.sources.events import EVENT_KINDS
+from geomarts.sources.events import EVENT_KINDS, flatten_messages
 
 # Largest city list embedded as a constant. The cost of the scan grows with
 # events x cities; beyond this many cities a spatial index would be needed instead.
@@ -233,19 +233,7 @@ def located_messages(flat_events: DataFrame, cities: DataFrame) -> DataFrame:
     exchange carries only raw coordinates, the nearest-city work runs in every post-shuffle
     task, and the copy deduplication reuses that partitioning without a second exchange.
     """
-    msgs = flat_events.where(
-        (F.col("event_type") == "message")
-        & F.col("message_from").isNotNull()
-        & F.col("lat").isNotNull()
-        & F.col("lon").isNotNull()
-    ).select(
-        F.col("message_from").alias("user_id"),
-        "message_id",
-        "datetime",
-        "date",
-        "lat",
-        "lon",
-    )
+    msgs = flatten_messages(flat_events)
     keyed = msgs.withColumn("_spread", _spread()).repartition(*_COPY_KEY)
     return _keep_closest_copy(nearest_city(keyed, cities)).select(*MESSAGE_COLUMNS)
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.geo import grid_home_cell, grid_probe_cells, haversine_km, planar_km
 from geomarts.functions.order import canonical_pair
+from geomarts.sources.events import flatten_subscriptions
 
 DEFAULT_BLOCK = 256
 MAX_BROADCAST_GROUPS = 200_000
@@ -30,15 +31,7 @@ MAX_BROADCAST_GROUPS = 200_000
 
 def distinct_subscriptions(flat_events: DataFrame) -> DataFrame:
     """Unique (channel_id, user_id) edges of exact ``'subscription'`` rows with both ids."""
-    return (
-        flat_events.where(
-            (F.col("event_type") == "subscription")
-            & F.col("subscription_user").isNotNull()
-            & F.col("subscription_channel").isNotNull()
-        )
-        .select(F.col("subscription_channel").alias("channel_id"), F.col("subscription_user").alias("user_id"))
-        .distinct()
-    )
+    return flatten_subscriptions(flat_events).distinct()
 
 
 def contact_pairs(flat_events: DataFrame) -> DataFrame:

@@ -14,7 +14,11 @@ from geomarts.sources.events import (
     EVENT_SCHEMA,
     FLAT_COLUMNS,
     FLAT_SCHEMA,
+    drop_incomplete,
+    filter_event_types,
     flatten_events,
+    flatten_messages,
+    flatten_subscriptions,
     nest_events,
     read_events,
     read_events_day,
@@ -45,6 +49,10 @@ __all__ = [
     "FLAT_SCHEMA",
     "PositionInputError",
     "check_positions",
+    "drop_incomplete",
+    "filter_event_types",
+    "flatten_messages",
+    "flatten_subscriptions",
     "flatten_events",
     "latest_version",
     "ledger_entries",

@@ -118,6 +118,32 @@ def read_events_day(spark: SparkSession, path: str, day) -> DataFrame:
     return flatten_events(restrict_dates(read_events(spark, path), day, day))
 
 
+def filter_event_types(flat: DataFrame, kinds) -> DataFrame:
+    """Rows whose ``event_type`` is exactly one of ``kinds`` (case and spaces matter)."""
+    return flat.where(F.col("event_type").isin(list(kinds)))
+
+
+def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows where every column in ``cols`` is present."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def flatten_messages(flat: DataFrame) -> DataFrame:
+    """Valid messages as ``user_id, message_id, datetime, date, lat, lon``: exact type
+    ``'message'`` with a sender and both coordinates."""
+    msgs = drop_incomplete(filter_event_types(flat, ["message"]), ["message_from", "lat", "lon"])
+    return msgs.select(F.col("message_from").alias("user_id"), "message_id", "datetime", "date", "lat", "lon")
+
+
+def flatten_subscriptions(flat: DataFrame) -> DataFrame:
+    """Subscriptions with both ids as ``channel_id, user_id``."""
+    subs = drop_incomplete(filter_event_types(flat, ["subscription"]), ["subscription_user", "subscription_channel"])
+    return subs.select(F.col("subscription_channel").alias("channel_id"), F.col("subscription_user").alias("user_id"))
+
+
 def flatten_events(events: DataFrame) -> DataFrame:
     """The six event fields under their own names, then event_type, lat, lon, date."""
     return events.select(
