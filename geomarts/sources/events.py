@@ -79,17 +79,50 @@ def _conform(stored: T.StructType) -> list[Column] | None:
     return cols
 
 
+def _first_data_file(spark: SparkSession, path: str) -> str | None:
+    """One Parquet data file under ``path``, found with a lazy recursive iterator, so a log of
+    many thousands of files is not listed just to learn its stored types."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    if fs.getFileStatus(p).isFile():
+        return path
+    root = fs.getFileStatus(p).getPath().toUri().getPath().rstrip("/")
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next().getPath()
+        rel = f.toUri().getPath()[len(root) :].strip("/").split("/")
+        # Spark skips files and folders named _x or .x (staging, ledgers, markers).
+        hidden = any(part.startswith(("_", ".")) and "=" not in part for part in rel)
+        if f.getName().endswith(".parquet") and not hidden:
+            return f.toString()
+    return None
+
+
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Stored types of the log: one file's footer, plus ``date`` from the folder names."""
+    first = _first_data_file(spark, path)
+    if first is None:
+        return spark.read.parquet(path).schema
+    stored = spark.read.parquet(first).schema
+    if "date" not in stored.fieldNames():
+        stored = T.StructType(stored.fields + [T.StructField("date", T.DateType())])
+    return stored
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Read the whole event log with the declared nested schema.
 
-    When the stored types match the declaration the files are read with the declared schema
-    directly. Otherwise each differing field (for example a datetime kept as text) is cast to
-    its declared type with ``try_cast``, so a value that cannot be cast becomes null. Nested
-    column pruning still reaches the scan, because Catalyst folds field access through the
-    rebuilt struct.
+    The stored types are taken from one file's footer. When they match the declaration the
+    log is read with the declared schema directly, in one listing; ``date`` comes from the
+    ``date=`` folder names of a partitioned log. Otherwise each differing field (for example
+    a datetime kept as text) is cast to its declared type with ``try_cast``, so a value that
+    cannot be cast becomes null. Nested column pruning still reaches the scan, because
+    Catalyst folds field access through the rebuilt struct.
     """
-    stored = spark.read.parquet(path).schema
-    fix = _conform(stored)
+    fix = _conform(_stored_schema(spark, path))
     if fix is None:
         return spark.read.schema(EVENT_SCHEMA).parquet(path)
     return spark.read.parquet(path).select(*fix)
