@@ -136,6 +136,38 @@ def attach_positions(pairs: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def co_subscriber_pair_positions(
+    subs: DataFrame, contacts: DataFrame, positions: DataFrame, block: int = DEFAULT_BLOCK
+) -> DataFrame:
+    """Uncontacted co-subscriber pairs with both users' positions and both distances.
+
+    Positions are attached to the subscription edges before pairing, so each pair carries its
+    coordinates out of the self-join; the pair table is never joined back to the position
+    table, which saves two shuffles of the (quadratic) pair table. Users without a position
+    drop out before pairing.
+    """
+    members = subs.join(positions.select("user_id", "lat", "lon"), "user_id")
+    j = block_join(members, members, ["channel_id"], "user_id", block).where(F.col("l_user_id") < F.col("r_user_id"))
+    pairs = j.select(
+        F.col("l_user_id").alias("user_left"),
+        F.col("r_user_id").alias("user_right"),
+        F.col("l_lat").alias("lat_left"),
+        F.col("l_lon").alias("lon_left"),
+        F.col("r_lat").alias("lat_right"),
+        F.col("r_lon").alias("lon_right"),
+    ).distinct()
+    return uncontacted(pairs, contacts).select(
+        "user_left",
+        "user_right",
+        "lat_left",
+        "lon_left",
+        "lat_right",
+        "lon_right",
+        haversine_km("lat_left", "lon_left", "lat_right", "lon_right").alias("distance_km"),
+        planar_km("lat_left", "lon_left", "lat_right", "lon_right").alias("planar_km"),
+    )
+
+
 def _distance(metric: str):
     if metric == "haversine":
         return haversine_km

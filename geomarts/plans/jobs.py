@@ -287,9 +287,8 @@ def pair_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uncontacted co-subscribers with both latest positions and both distances."""
     t = _t(spark, tables_dir)
     flat = t.flat()
-    pairs = social.uncontacted(social.co_subscriber_pairs(social.distinct_subscriptions(flat)), social.contact_pairs(flat))
     pos = users.latest_user_positions(locate.located_messages(flat, t.cities()))
-    return social.attach_positions(pairs.select("user_left", "user_right"), pos)
+    return social.co_subscriber_pair_positions(social.distinct_subscriptions(flat), social.contact_pairs(flat), pos)
 
 
 def pairs_within_radius(spark: SparkSession, tables_dir: str, radius_km: float = 1.0) -> DataFrame:
