@@ -33,7 +33,7 @@ def build_user_mart(flat_events: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def build_zone_mart(flat_events: DataFrame, cities: DataFrame, kinds=EVENT_KINDS) -> DataFrame:
-    """Zone mart. ``kinds=('message',)`` counts only messages, as the original job did."""
+    """Zone mart. ``kinds=('message',)`` counts only messages; the other three counters are then zero."""
     return zone_week_counts(located_events(flat_events, cities, kinds))
 
 

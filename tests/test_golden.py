@@ -47,7 +47,7 @@ def test_zone_mart_golden(spark, cities):
     ]
 
 
-def test_zone_mart_messages_only_keeps_the_original_zero_counters(spark, cities):
+def test_zone_mart_messages_only_has_zero_other_counters(spark, cities):
     got = build_zone_mart(flat_events(spark, GOLDEN_EVENTS), cities, kinds=("message",)).collect()
     assert all(r["week_reaction"] == r["week_subscription"] == r["week_user"] == 0 for r in got)
     assert sum(r["week_message"] for r in got) == 5
