@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geomarts.operators.quality import split_quarantine
 from geomarts.session import work_dir
-from geomarts.sources.events import EVENT_SCHEMA, flatten_events, nest_events, read_events
+from geomarts.sources.events import EVENT_SCHEMA, flatten_events, read_events
 from geomarts.sources.tables import ledger_entries, ledger_record, read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ def quarantine_events(spark: SparkSession, flat_events: DataFrame, out_dir: str
     quarantined = read_table(spark, f"{out_dir}/quarantine")
     for row in quarantined.groupBy("reason").count().orderBy("reason").collect():
         log.info("quarantined %s rows: %s", row["reason"], row["count"])
-    return quarantined.select(*[c for c in quarantined.columns])
+    return quarantined
 
 
 def compact_events_by_date(spark: SparkSession, events_path: str, out_path: str, files_per_day: int = 1) -> DataFrame:
@@ -69,8 +69,3 @@ def dedupe_event_log(spark: SparkSession, events_path: str, clean_path: str, day
             ledger_record(spark, ledger, d)
         log.info("loaded %d day(s) into %s", len(pending), clean_path)
     return flatten_events(spark.read.schema(EVENT_SCHEMA).parquet(clean_path))
-
-
-def events_as_nested(flat: DataFrame) -> DataFrame:
-    """Nested event-log layout of a flat event table (for writing a log copy)."""
-    return nest_events(flat)
