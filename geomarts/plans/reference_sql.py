@@ -448,6 +448,21 @@ FROM fm GROUP BY zone_id
 """
 )
 
+CONTACT_GRAPH_COMPONENTS_SQL = (
+    "WITH RECURSIVE "
+    + _with(SUBS_CTE)[len("WITH ") :]
+    + """,
+arcs AS (SELECT user_left AS a, user_right AS b FROM contacts UNION SELECT user_right, user_left FROM contacts),
+reach(v, r) AS (
+    SELECT a, a FROM arcs
+    UNION
+    SELECT reach.v, arcs.b FROM reach JOIN arcs ON reach.r = arcs.a
+),
+comp AS (SELECT v AS user_id, min(r) AS component FROM reach GROUP BY v)
+SELECT user_id, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
+"""
+)
+
 QUARANTINE_INVALID_EVENTS_SQL = _with() + QUARANTINE_SELECT
 DEDUPE_EVENT_LOG_SQL = _with() + "\nSELECT DISTINCT * FROM (" + FLAT_SELECT + ")"
 
@@ -507,6 +522,7 @@ def by_query() -> dict[str, str]:
         "pairs_within_radius": PAIRS_WITHIN_RADIUS_SQL,
         "recommendations_for_user": RECOMMENDATIONS_FOR_USER_SQL,
         "recommendations_per_zone": RECOMMENDATIONS_PER_ZONE_SQL,
+        "contact_graph_components": CONTACT_GRAPH_COMPONENTS_SQL,
         "friend_recommendation_mart": FRIEND_RECOMMENDATION_MART_SQL,
         "friend_recommendation_mart_planar": FRIEND_RECOMMENDATION_MART_PLANAR_SQL,
         "friend_recommendation_from_positions": FRIEND_RECOMMENDATION_FROM_POSITIONS_SQL,
