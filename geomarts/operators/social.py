@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.geo import grid_home_cell, grid_probe_cells, haversine_km, planar_km
 from geomarts.functions.order import canonical_pair
+from geomarts.session import checkpoint_root
 from geomarts.sources.events import flatten_subscriptions
 
 DEFAULT_BLOCK = 256
@@ -96,8 +97,17 @@ def block_join(
     return p.join(h, keys + ["_bi", "_bj"], "inner").drop("_bi", "_bj")
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder. The pair joins read their input
+    three times (hot-group sizes, probe side, home side); without this each read would
+    recompute it from the log."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def co_subscriber_pairs_per_channel(subs: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """(channel_id, user_left, user_right) for every two members of a channel, left < right."""
+    subs = _shared(subs)
     j = block_join(subs, subs, ["channel_id"], "user_id", block)
     return j.where(F.col("l_user_id") < F.col("r_user_id")).select(
         "channel_id", F.col("l_user_id").alias("user_left"), F.col("r_user_id").alias("user_right")
@@ -146,7 +156,7 @@ def co_subscriber_pair_positions(
     table, which saves two shuffles of the (quadratic) pair table. Users without a position
     drop out before pairing.
     """
-    members = subs.join(positions.select("user_id", "lat", "lon"), "user_id")
+    members = _shared(subs.join(positions.select("user_id", "lat", "lon"), "user_id"))
     j = block_join(members, members, ["channel_id"], "user_id", block).where(F.col("l_user_id") < F.col("r_user_id"))
     pairs = j.select(
         F.col("l_user_id").alias("user_left"),
@@ -193,7 +203,9 @@ def nearby_co_subscribers(
     """
     dist = _distance(metric)
     cols = ["user_id", "lat", "lon", *payload]
-    members = subs.join(positions.select(*cols), "user_id").where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    members = _shared(
+        subs.join(positions.select(*cols), "user_id").where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    )
     band, cell = grid_home_cell("lat", "lon", radius_km)
     home = members.select("channel_id", band.alias("band"), cell.alias("cell"), *cols, band.alias("home_band"))
     probe = (
