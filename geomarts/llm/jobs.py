@@ -6,18 +6,34 @@ Each function takes ``(spark, tables_dir)`` and returns a DataFrame. The folder
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.llm.copies import exact_copies
+from geomarts.llm.graphs import nearest_vectors
 from geomarts.llm.licenses import license_notices
+from geomarts.llm.mixture import fit_mixture
 from geomarts.llm.neighbours import near_duplicates
+from geomarts.llm.pages import main_texts
+from geomarts.llm.pieces import encode_texts
 from geomarts.llm.secrets import KINDS, secret_spans
 from geomarts.llm.storage import table
+from geomarts.llm.tokens import commit_changes, signed_changes, token_counts, token_totals
 from geomarts.llm.toxicity import toxicity_scores
+from geomarts.session import work_dir
 
 #: Score from which a text counts as toxic.
 TOXIC_FROM = 0.7
+#: Wanted shares of tokens in texts of good and of poor quality.
+SHARES = {"good": 0.9, "poor": 0.1}
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A vocabulary file of ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
 
 
 def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +56,42 @@ def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_copies(table(spark, tables_dir, "documents"))
 
 
+def quality_domains(labels: DataFrame) -> DataFrame:
+    """(doc_id, domain) of the documents whose quality is labelled."""
+    return labels.where("quality is not null").select("doc_id", F.when(F.col("quality") == 1, "good").otherwise("poor").alias("domain"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to take every document so that good and poor texts meet their shares of tokens."""
+    docs = table(spark, tables_dir, "documents")
+    mixture, traits = fit_mixture(docs, quality_domains(table(spark, tables_dir, "labels")), SHARES)
+    return mixture.applied(traits).select("doc_id", "n_tokens", F.col("likelihoods")[0].alias("p_good"), "rate", "copies")
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    return main_texts(table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def count_tokens(spark: SparkSession, tables_dir: str, name: str = "byte_bpe_50k", folder: str | None = None) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, from a new rollup of all documents."""
+    counts = token_counts(table(spark, tables_dir, "documents"), tokenizer_file(f"{name}.tiktoken", folder), name)
+    rollup = work_dir(spark, "llm", "token-rollup")
+    commit_changes(signed_changes(None, counts), rollup, "documents")
+    return token_totals(spark, rollup)
+
+
+def encode_pieces(spark: SparkSession, tables_dir: str, name: str = "piece_bpe_32k.model", folder: str | None = None) -> DataFrame:
+    """The two best segmentations of every document: the pieces of the best, the scores of both."""
+    return encode_texts(table(spark, tables_dir, "documents"), tokenizer_file(name, folder))
+
+
+def search_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the third of the documents whose labels are never learned from."""
     return F.crc32(doc_id.cast("string")) % 3 == 1
