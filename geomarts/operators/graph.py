@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from geomarts.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "user_left", dst: str = "user_right", max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "user_left", dst: str = "user_right") -> DataFrame:
     """``(user_id, component, component_size)`` for every vertex of an undirected edge list.
 
     ``component`` is the smallest vertex id reachable from the vertex, itself included.
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, src: str = "user_left", dst: str = "u
     arcs = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
     labels = arcs.groupBy(F.col("u").alias("vertex")).agg(F.least(F.min("v"), F.col("u")).alias("label"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         # Neighbours' labels.
         pushed = arcs.join(labels.withColumnRenamed("vertex", "u"), "u").select(
             F.col("v").alias("vertex"), "label"

@@ -1,7 +1,7 @@
 """Repeatable samples, ordered heads and placement of rows.
 
-The sample keeps a row when a 64-bit hash of the seed and the row's values falls below
-``fraction``. Unlike ``DataFrame.sample`` the choice depends only on the row, not on how the
+The sample keeps a row when a 64-bit hash of the seed, the row's values and its number among
+identical rows falls below ``fraction``, so repeated rows are kept independently. Unlike ``DataFrame.sample`` the choice depends only on the row, not on how the
 rows are partitioned or ordered, so the same seed gives the same rows everywhere.
 """
 
@@ -21,12 +21,17 @@ def hash_unit(seed: int, cols: list[str]) -> Column:
 
 
 def repeatable_sample(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
-    """Keep each row with probability ``fraction``, decided by a hash of seed and row."""
+    """Keep each row with probability ``fraction``, independently of all others.
+
+    Identical rows are numbered before hashing; which of them gets which number doesn't matter.
+    """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
     if fraction >= 1.0:
         return df
-    return df.where(hash_unit(seed, df.columns) < F.lit(float(fraction)))
+    own = Window.partitionBy(*df.columns).orderBy(df.columns[0])
+    numbered = df.withColumn("_copy", F.row_number().over(own))
+    return numbered.where(hash_unit(seed, numbered.columns) < F.lit(float(fraction))).drop("_copy")
 
 
 def earliest_rows(df: DataFrame, n: int, order: list[Column], keep: list[str]) -> DataFrame:

@@ -66,11 +66,13 @@ def _hot_groups(home: DataFrame, keys: list[str], block: int, max_broadcast_grou
     return hot, False
 
 
-def _with_blocks(df: DataFrame, hot: DataFrame, small: bool, keys: list[str], user: str, side: str) -> DataFrame:
+def _with_blocks(df: DataFrame, hot: DataFrame, small: bool, keys: list[str], user: str, side: str, unordered: bool) -> DataFrame:
     h = F.broadcast(hot) if small else hot
     joined = df.join(h, keys, "left").withColumn("_k", F.coalesce(F.col("_k"), F.lit(1)))
     own = F.pmod(F.xxhash64(F.col(user)), F.col("_k").cast("long")).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
+    first = own if unordered and side == "probe" else F.lit(0)
+    last = own if unordered and side == "home" else F.col("_k") - 1
+    others = F.explode(F.sequence(first, last))
     if side == "probe":
         return joined.withColumn("_bi", own).withColumn("_bj", others).drop("_k")
     return joined.withColumn("_bj", own).withColumn("_bi", others).drop("_k")
@@ -83,18 +85,25 @@ def block_join(
     user: str = "user_id",
     block: int = DEFAULT_BLOCK,
     max_broadcast_groups: int = MAX_BROADCAST_GROUPS,
+    unordered: bool = False,
 ) -> DataFrame:
     """Inner equi-join of ``probe`` and ``home`` on ``keys`` with hot groups split into blocks.
 
     Columns of ``probe`` are prefixed ``l_`` and of ``home`` ``r_`` (keys stay unprefixed).
     Every (probe row, home row) pair sharing the keys appears exactly once, as in a plain join.
+
+    With ``unordered``, for a table joined with itself on distinct users, every two different
+    users appear once, in either order, which halves the blocks to compare.
     """
     hot, small = _hot_groups(home, keys, block, max_broadcast_groups)
-    p = _with_blocks(probe, hot, small, keys, user, "probe")
-    h = _with_blocks(home, hot, small, keys, user, "home")
+    p = _with_blocks(probe, hot, small, keys, user, "probe", unordered)
+    h = _with_blocks(home, hot, small, keys, user, "home", unordered)
     p = p.select(*keys, "_bi", "_bj", *[F.col(c).alias("l_" + c) for c in probe.columns if c not in keys])
     h = h.select(*keys, "_bi", "_bj", *[F.col(c).alias("r_" + c) for c in home.columns if c not in keys])
-    return p.join(h, keys + ["_bi", "_bj"], "inner").drop("_bi", "_bj")
+    joined = p.join(h, keys + ["_bi", "_bj"], "inner")
+    if unordered:
+        joined = joined.where((F.col("_bi") < F.col("_bj")) | (F.col(f"l_{user}") < F.col(f"r_{user}")))
+    return joined.drop("_bi", "_bj")
 
 
 def _shared(df: DataFrame) -> DataFrame:
@@ -108,10 +117,9 @@ def _shared(df: DataFrame) -> DataFrame:
 def co_subscriber_pairs_per_channel(subs: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """(channel_id, user_left, user_right) for every two members of a channel, left < right."""
     subs = _shared(subs)
-    j = block_join(subs, subs, ["channel_id"], "user_id", block)
-    return j.where(F.col("l_user_id") < F.col("r_user_id")).select(
-        "channel_id", F.col("l_user_id").alias("user_left"), F.col("r_user_id").alias("user_right")
-    )
+    j = block_join(subs, subs, ["channel_id"], "user_id", block, unordered=True)
+    lo, hi = canonical_pair("l_user_id", "r_user_id")
+    return j.select("channel_id", lo.alias("user_left"), hi.alias("user_right"))
 
 
 def co_subscriber_pairs(subs: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:

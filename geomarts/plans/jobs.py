@@ -25,6 +25,7 @@ from geomarts.session import configure
 from geomarts.session import work_dir
 from geomarts.sources.cities import validate_cities as _validate_cities
 from geomarts.sources.events import read_events_day as _read_events_day
+from geomarts.sources.tables import write_table
 
 RECENT_DAYS = 28
 
@@ -139,6 +140,13 @@ def repartition_located_messages(spark: SparkSession, tables_dir: str, n: int =
     return sampling.spread(located_messages(spark, tables_dir), n)
 
 
+def _written(df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write a mart as the new copy of the table ``name`` in ``out_dir`` and read it back."""
+    spark = df.sparkSession
+    path = f"{(out_dir or work_dir(spark, 'marts', fresh=False)).rstrip('/')}/{name}"
+    return spark.read.parquet(write_table(df, path))
+
+
 # --- users ------------------------------------------------------------------------------
 
 
@@ -147,9 +155,9 @@ def _messages(spark, tables_dir, start=None, end=None, allow=None) -> DataFrame:
     return locate.located_messages(t.flat(start, end), t.cities(allow))
 
 
-def user_geo_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The user mart over every day and every valid city."""
-    return users.user_geo_mart(_messages(spark, tables_dir))
+def user_geo_mart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The user mart over every day and every valid city, written to ``out_dir``."""
+    return _written(users.user_geo_mart(_messages(spark, tables_dir)), "user_geo_mart", out_dir)
 
 
 def user_geo_mart_for_dates(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
@@ -165,10 +173,8 @@ def user_geo_mart_for_cities(spark: SparkSession, tables_dir: str, cities: list[
     time can be shown.
     """
     t = _t(spark, tables_dir)
-    if cities is None:
-        zoned = t.cities().where(F.col("city_timezone").isNotNull()).select("city").distinct()
-        cities = [r["city"] for r in zoned.take(locate.MAX_CITIES + 1)]
-    return users.user_geo_mart(locate.located_messages(t.flat(), t.cities(cities)))
+    allowed = t.cities().where(F.col("city_timezone").isNotNull()) if cities is None else t.cities(cities)
+    return users.user_geo_mart(locate.located_messages(t.flat(), allowed))
 
 
 def user_latest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,9 +231,10 @@ def predict_next_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- zones ------------------------------------------------------------------------------
 
 
-def zone_geo_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_geo_mart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Counts of all event kinds per week and city, written to ``out_dir``."""
     t = _t(spark, tables_dir)
-    return marts.build_zone_mart(t.flat(), t.cities())
+    return _written(marts.build_zone_mart(t.flat(), t.cities()), "zone_geo_mart", out_dir)
 
 
 def zone_geo_mart_messages_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,10 +319,14 @@ def contact_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- friend mart ------------------------------------------------------------------------
 
 
-def friend_recommendation_mart(spark: SparkSession, tables_dir: str, as_of=None, radius_km: float = 1.0) -> DataFrame:
+def friend_recommendation_mart(
+    spark: SparkSession, tables_dir: str, as_of=None, radius_km: float = 1.0, out_dir: str | None = None
+) -> DataFrame:
+    """Recommended friends within ``radius_km``, written to ``out_dir``."""
     t = _t(spark, tables_dir)
     as_of = as_of or t.default_as_of()
-    return marts.build_friend_mart(t.flat(), t.cities(), as_of, radius_km, "haversine")
+    mart = marts.build_friend_mart(t.flat(), t.cities(), as_of, radius_km, "haversine")
+    return _written(mart, "friend_recommendation_mart", out_dir)
 
 
 def friend_recommendation_mart_planar(spark: SparkSession, tables_dir: str, as_of=None, radius_km: float = 1.0) -> DataFrame:

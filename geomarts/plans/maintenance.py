@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geomarts.operators.quality import split_quarantine
 from geomarts.session import work_dir
 from geomarts.sources.events import EVENT_SCHEMA, flatten_events, read_events
-from geomarts.sources.tables import ledger_entries, ledger_record, read_table, write_table
+from geomarts.sources.tables import ledger_entries, ledger_record, path_exists, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def compact_events_by_date(spark: SparkSession, events_path: str, out_path: str,
         raise ValueError("files_per_day must be at least 1")
     events = read_events(spark, events_path)
     folder = write_table(events, out_path, partition_by=["date"], files_per_partition=files_per_day)
-    return flatten_events(read_events(spark, folder))
+    return flatten_events(spark.read.schema(EVENT_SCHEMA).parquet(folder))
 
 
 def dedupe_event_log(spark: SparkSession, events_path: str, clean_path: str, days: list | None = None) -> DataFrame:
@@ -68,4 +68,6 @@ def dedupe_event_log(spark: SparkSession, events_path: str, clean_path: str, day
         for d in pending:
             ledger_record(spark, ledger, d)
         log.info("loaded %d day(s) into %s", len(pending), clean_path)
+    if not path_exists(spark, clean_path):
+        return flatten_events(events.limit(0))
     return flatten_events(spark.read.schema(EVENT_SCHEMA).parquet(clean_path))

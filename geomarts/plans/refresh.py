@@ -90,6 +90,11 @@ def _write_history(located: DataFrame, history: str) -> None:
     )
 
 
+def _read_history(located: DataFrame, history: str) -> DataFrame:
+    """The stored messages, with the columns of ``located``; no rows if no day had any."""
+    return located.sparkSession.read.schema(located.select(*MESSAGE_COLUMNS).schema).parquet(history)
+
+
 def init_user_store(spark: SparkSession, store: str, flat_events: DataFrame, cities: DataFrame, start, end) -> DataFrame:
     """Create a user-mart store from arrival days [start, end]: the located-message history
     (partitioned by arrival day), the mart itself and the ledger of merged days."""
@@ -98,7 +103,7 @@ def init_user_store(spark: SparkSession, store: str, flat_events: DataFrame, cit
     days = [r["date"] for r in flat.select("date").distinct().collect()]
     located = located_messages(flat, cities)
     _write_history(located, history)
-    write_table(user_geo_mart(spark.read.parquet(history)), mart)
+    write_table(user_geo_mart(_read_history(located, history)), mart)
     for d in days:
         ledger_record(spark, ledger, str(d))
     return read_table(spark, mart)
@@ -121,8 +126,8 @@ def merge_user_day(spark: SparkSession, store: str, flat_events: DataFrame, citi
     d = _dt.date.fromisoformat(day)
     new = located_messages(restrict_dates(flat_events, d, d), cities)
     _write_history(new, history)
-    touched = spark.read.parquet(history).where(F.col("date") == F.lit(d)).select("user_id").distinct()
-    hist = spark.read.parquet(history).join(touched, "user_id", "left_semi")
+    touched = _read_history(new, history).where(F.col("date") == F.lit(d)).select("user_id").distinct()
+    hist = _read_history(new, history).join(touched, "user_id", "left_semi")
     recomputed = user_geo_mart(dedupe_located_messages(hist))
     old = read_table(spark, mart).select(*USER_MART_COLUMNS)
     merged = old.join(touched, "user_id", "left_anti").unionByName(recomputed.select(*USER_MART_COLUMNS))
@@ -150,14 +155,20 @@ def _week_dates(days) -> list[_dt.date]:
     return sorted(out)
 
 
-def write_zone_store(counts: DataFrame, store: str) -> None:
+def write_zone_store(counts: DataFrame, store: str, weeks: list[_dt.date] | None = None) -> None:
     """Write zone-mart rows into the store, replacing only the weeks present in ``counts``.
 
+    Each of ``weeks`` is replaced even if it has no rows left: an empty row takes its place.
+
     The store is partitioned by ``week_date`` (the Monday as a date), so dynamic partition
     overwrite replaces whole weeks and leaves the other weeks' files untouched.
     """
+    rows = counts.withColumn("week_date", F.to_date("week")).withColumn("is_empty", F.lit(False))
+    if weeks:
+        marks = counts.sparkSession.createDataFrame([(w, True) for w in weeks], "week_date date, is_empty boolean")
+        rows = rows.unionByName(marks, allowMissingColumns=True)
     (
-        counts.withColumn("week_date", F.to_date("week"))
+        rows
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("week_date")
@@ -166,7 +177,7 @@ def write_zone_store(counts: DataFrame, store: str) -> None:
 
 
 def read_zone_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select(*ZONE_MART_COLUMNS)
+    return spark.read.parquet(store).where(~F.col("is_empty")).select(*ZONE_MART_COLUMNS)
 
 
 def _valid_messages(flat: DataFrame) -> DataFrame:
@@ -224,7 +235,7 @@ def backfill_zone_weeks(
     msgs = located_messages(keyed.unionByName(unkeyed), cities)
     counted = events_from_messages(msgs).where(F.to_date("week").isin([F.lit(w) for w in weeks]))
     events = counted.unionByName(located_other_events(rows, cities))
-    write_zone_store(zone_week_counts(events), store)
+    write_zone_store(zone_week_counts(events), store, weeks)
     return read_zone_store(spark, store)
 
 

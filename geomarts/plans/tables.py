@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.operators.locate import freeze_cities
-from geomarts.sources.cities import parse_cities, read_city_table, read_zones
+from geomarts.sources.cities import parse_cities, read_city_file, read_city_table, read_zones
 from geomarts.sources.events import flatten_events, read_events, restrict_dates
 from geomarts.sources.positions import read_positions
+from geomarts.sources.tables import path_exists
 
 
 class Tables:
@@ -37,6 +38,10 @@ class Tables:
         return flatten_events(self.events(start, end))
 
     def raw_cities(self) -> DataFrame:
+        """The city list as text: the CSV file if the folder has one, else the Parquet table."""
+        csv = f"{self.root}/city_list.csv"
+        if path_exists(self.spark, csv):
+            return read_city_file(self.spark, csv)
         return read_city_table(self.spark, self.path("city_list"))
 
     def zones(self) -> DataFrame:
