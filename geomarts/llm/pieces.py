@@ -10,6 +10,7 @@ Zipf's law. Characters without a piece are written as bytes.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import itertools
 import math
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from geomarts.llm.texts import slices
 
 SPACE = "▁"
-#: Words whose segmentations a task remembers, besides as many older ones.
-HELD_WORDS = 150_000
+#: Words whose segmentations a worker remembers, besides as many older ones.
+HELD_WORDS = 400_000
 
 
 class Pieces:
@@ -116,15 +117,27 @@ class Pieces:
         scores, seconds, back = [-math.inf] * (n + 1), [-math.inf] * (n + 1), [None] * (n + 1)
         scores[0] = 0.0
         for start in range(n):
-            base, found = scores[start], False
-            for end in range(start + 1, n + 1):
+            base = scores[start]
+            end = start + 1
+            piece = get(word[start], self)
+            longer = piece is not self
+            if not longer or piece is None:
+                raw = word[start].encode()
+                piece = tuple([self.bytes[b] for b in raw]), self.unseen * len(raw)
+            score = base + piece[1]
+            if score > scores[end]:
+                seconds[end] = scores[end]
+                scores[end] = score
+                back[end] = start, piece[0]
+            elif score > seconds[end]:
+                seconds[end] = score
+            while longer and end < n:
+                end += 1
                 piece = get(word[start:end], self)
                 if piece is None:
                     continue
                 if piece is self:
                     break
-                if end == start + 1:
-                    found = True
                 score = base + piece[1]
                 if score > scores[end]:
                     seconds[end] = scores[end]
@@ -132,15 +145,6 @@ class Pieces:
                     back[end] = start, piece[0]
                 elif score > seconds[end]:
                     seconds[end] = score
-            if not found:
-                raw = word[start].encode()
-                score, end = base + self.unseen * len(raw), start + 1
-                if score > scores[end]:
-                    seconds[end] = scores[end]
-                    scores[end] = score
-                    back[end] = start, tuple([self.bytes[b] for b in raw])
-                elif score > seconds[end]:
-                    seconds[end] = score
         ids: tuple[int, ...] = ()
         loss, at = math.inf, n
         while at:
@@ -196,9 +200,15 @@ class Pieces:
         return b"".join([plain[i] for i in ids]).decode()
 
 
+@functools.lru_cache(maxsize=1)
+def _pieces(model: bytes, best: int) -> Pieces:
+    """One for all tasks that a worker runs, with the words that it has met."""
+    return Pieces(model, best)
+
+
 def _encoded(model: bytes, best: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model, best)
+        pieces = _pieces(model, best)
         for batch in batches:
             for part in slices(batch):
                 ids, scores, exact = [], [], []
