@@ -120,5 +120,6 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts by known format, and all spans as ``kind:start:end``."""
     found = secret_spans(table(spark, tables_dir, "documents"))
     known = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
