@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from geomarts.llm.storage import stored
 from geomarts.llm.texts import mixed
 
+#: Vectors of a shard, at most about, and the fewest shards that a table is dealt over.
+SHARD_ROWS = 250_000
 SHARDS = 12
 #: Links of a node on upper levels (twice as many on the lowest), and list sizes when building and searching.
 LINKS = 12
@@ -178,7 +180,7 @@ def _searched(k: int, links: int, size: int):
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, shards: int = SHARDS, links: int = LINKS, build_size: int = BUILD, search_size: int = SEARCH
+    vectors: DataFrame, queries: DataFrame, k: int = 20, shards: int | None = None, links: int = LINKS, build_size: int = BUILD, search_size: int = SEARCH
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query: query_id, rank, vec_id, score.
 
@@ -188,9 +190,10 @@ def nearest_vectors(
     vec_id; vectors of different lengths are never compared. With fewer candidates than ``k``
     all are returned. Repeated rows are candidates one by one.
 
-    Every shard is built and searched in one task, so ``shards`` should grow with the table: a
-    task holds its shard's vectors and links in memory.
+    Every shard is built and searched in one task, which holds its vectors and links in memory.
+    The number of ``shards`` therefore grows with the table, one for each ``SHARD_ROWS`` vectors.
     """
+    shards = shards or max(SHARDS, -(-vectors.count() // SHARD_ROWS))
     wide = F.transform("embedding", lambda x: x.cast("double"))
     size = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
 
