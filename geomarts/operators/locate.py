@@ -314,13 +314,14 @@ def _spread() -> Column:
 _COPY_KEY = ["user_id", "message_id", "_spread"]
 
 
-def _keep_closest_copy(located: DataFrame) -> DataFrame:
+def _keep_closest_copy(located: DataFrame, *more: str) -> DataFrame:
     w = Window.partitionBy(*_COPY_KEY).orderBy(
         F.col("distance_km").asc(),
         F.col("datetime").asc_nulls_last(),
         F.col("city").asc(),
         F.col("lat").asc(),
         F.col("lon").asc(),
+        *[F.col(c).asc_nulls_last() for c in more],
     )
     return (
         located.withColumn("_rn", F.row_number().over(w))
@@ -338,19 +339,20 @@ def dedupe_located_messages(located: DataFrame) -> DataFrame:
     return _keep_closest_copy(located.withColumn("_spread", _spread()))
 
 
-def located_messages(flat_events: DataFrame, cities: DataFrame) -> DataFrame:
+def located_messages(flat_events: DataFrame, cities: DataFrame, *more: str) -> DataFrame:
     """Valid messages with their nearest city, one row per distinct message.
 
     Valid: ``event_type`` exactly ``'message'`` with a sender and both coordinates. Columns
-    ``user_id, message_id, datetime, date, lat, lon, city, city_timezone, distance_km``.
+    ``user_id, message_id, datetime, date, lat, lon, city, city_timezone, distance_km``, then
+    the columns of the log named in ``more``; of copies that tie, their smallest values stay.
 
     The rows are shuffled on the message key first and located after the shuffle: the
     exchange carries only raw coordinates, the nearest-city work runs in every post-shuffle
     task, and the copy deduplication reuses that partitioning without a second exchange.
     """
-    msgs = flatten_messages(flat_events)
+    msgs = flatten_messages(flat_events, *more)
     keyed = msgs.withColumn("_spread", _spread()).repartition(*_COPY_KEY)
-    return _keep_closest_copy(nearest_city(keyed, cities)).select(*MESSAGE_COLUMNS)
+    return _keep_closest_copy(nearest_city(keyed, cities), *more).select(*MESSAGE_COLUMNS, *more)
 
 
 EVENT_COLUMNS = [

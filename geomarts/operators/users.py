@@ -96,20 +96,6 @@ def user_travel_history(messages: DataFrame) -> DataFrame:
     )
 
 
-def user_travel_steps(messages: DataFrame) -> DataFrame:
-    """Travel history in long form ``(user_id, step, city)``, step 1 first.
-
-    Unlike the array form this has no per-row size limit: the ordering is a window over the
-    user's messages, which Spark sorts with spilling.
-    """
-    from pyspark.sql.window import Window
-
-    w = Window.partitionBy("user_id").orderBy(
-        F.col("datetime").asc_nulls_last(), F.col("message_id").asc_nulls_last(), F.col("city").asc()
-    )
-    return messages.select("user_id", F.row_number().over(w).cast("long").alias("step"), "city")
-
-
 def user_last_zone(messages: DataFrame) -> DataFrame:
     """Zone, time zone and arrival day of each user's last active arrival day.
 
@@ -135,15 +121,18 @@ def user_last_zone(messages: DataFrame) -> DataFrame:
     )
 
 
-def travelling_users(mart: DataFrame) -> DataFrame:
-    """Users whose current city differs from their home city, with distinct cities visited."""
-    return mart.where(F.col("act_city") != F.col("home_city")).select(
-        "user_id",
-        "home_city",
-        "act_city",
-        "travel_count",
-        F.size(F.array_distinct("travel_array")).cast("long").alias("distinct_cities"),
+def travelling_users(messages: DataFrame) -> DataFrame:
+    """Users whose current city differs from their home city, with distinct cities visited.
+
+    Messages are first summed up per user and city, so a long history is never held whole.
+    """
+    cities = messages.groupBy("user_id", "city").agg(
+        F.min(history_order_key()).alias("first"), F.max(latest_order_key()).alias("last"), F.count("*").alias("n")
+    )
+    users = cities.groupBy("user_id").agg(
+        F.min("first")["c"].alias("home_city"), F.max("last")["c"].alias("act_city"), F.sum("n").alias("travel_count"), F.count("*").alias("distinct_cities")
     )
+    return users.where(F.col("act_city") != F.col("home_city"))
 
 
 def current_users_per_city(mart: DataFrame) -> DataFrame:

@@ -17,13 +17,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators import locate, places, quality, sampling, social, users, zones
+from geomarts.operators import history, locate, places, quality, reach, sampling, social, users, zones
 from geomarts.operators.graph import connected_components
 from geomarts.plans import marts
 from geomarts.plans.tables import Tables
 from geomarts.session import configure
 from geomarts.session import work_dir
 from geomarts.sources.cities import validate_cities as _validate_cities
+from geomarts.sources.events import flatten_messages
 from geomarts.sources.events import read_events_day as _read_events_day
 from geomarts.sources.tables import write_table
 
@@ -191,7 +192,7 @@ def user_travel_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_travel_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Travel history in long form ``(user_id, step, city)``, without a per-row size limit."""
-    return users.user_travel_steps(_messages(spark, tables_dir))
+    return history.travel_steps(_messages(spark, tables_dir))
 
 
 def user_last_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +204,7 @@ def latest_user_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def travelling_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.travelling_users(user_geo_mart(spark, tables_dir))
+    return users.travelling_users(_messages(spark, tables_dir))
 
 
 def current_users_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,6 +363,76 @@ def recommendations_per_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.recommendations_per_zone(friend_recommendation_mart(spark, tables_dir))
 
 
+# --- movement and reach -------------------------------------------------------------------
+
+
+def dwell_time_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each user stayed in each city, between consecutive messages."""
+    return history.dwell_times(_messages(spark, tables_dir))
+
+
+def implausible_moves(spark: SparkSession, tables_dir: str, max_kmh: float = 1000.0) -> DataFrame:
+    """Changes of city faster than anyone can travel: wrong positions or shared accounts."""
+    return history.implausible_moves(_messages(spark, tables_dir), max_kmh)
+
+
+def message_flows_between_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages from each city to each other, with recipients where they were at the time."""
+    t = _t(spark, tables_dir)
+    return history.message_flows(locate.located_messages(t.flat(), t.cities(), "message_to"))
+
+
+def weekly_retention_per_home_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users who started in a week, how many are active in each later week."""
+    flat = _t(spark, tables_dir).flat()
+    return reach.weekly_retention(flatten_messages(flat), user_home_city(spark, tables_dir))
+
+
+def weekly_new_users_per_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose first message falls in a week and zone, beside the registrations there."""
+    t = _t(spark, tables_dir)
+    registrations = locate.located_events(t.flat(), t.cities(), kinds=("registration",))
+    return reach.weekly_new_users(_messages(spark, tables_dir), registrations)
+
+
+def reaction_reach_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much reaction each city's messages get, and how much of it from elsewhere."""
+    t = _t(spark, tables_dir)
+    return reach.reaction_reach(_messages(spark, tables_dir), locate.located_events(t.flat(), t.cities(), kinds=("reaction",)))
+
+
+def channel_geo_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel, how its members are spread over cities, to tell local channels from global ones."""
+    return reach.channel_spread(distinct_subscriptions(spark, tables_dir), user_latest_city(spark, tables_dir))
+
+
+def _near_pairs(flat: DataFrame, cities: DataFrame, radius_km: float = 1.0) -> DataFrame:
+    """Recommended pairs with their distance_km and zone_id."""
+    positions = marts.message_positions(locate.located_messages(flat, cities))
+    near = social.nearby_co_subscribers(social.distinct_subscriptions(flat), positions, radius_km, payload=("zone_id",))
+    return social.uncontacted(near, social.contact_pairs(flat))
+
+
+def zone_pair_distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone, recommended pairs by distance in steps of 250 m."""
+    t = _t(spark, tables_dir)
+    return reach.distance_histogram(_near_pairs(t.flat(), t.cities()))
+
+
+def backtest_friend_recommendations(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
+    """Which pairs recommended from the rows before day ``since`` went on to message each other.
+
+    The default day leaves the last four weeks of arrival days for the comparison.
+    """
+    t = _t(spark, tables_dir)
+    since, _ = _recent_range(t, since, None)
+    flat, day = t.flat(), F.lit(since).cast("date")
+    earlier, later = flat.where(F.col("date") < day), flat.where(F.col("date") >= day)
+    new = social.uncontacted(social.contact_pairs(later), social.contact_pairs(earlier))
+    current = users.user_latest_city(locate.located_messages(earlier, t.cities()))
+    return reach.recommendation_backtest(_near_pairs(earlier, t.cities()), new, current)
+
+
 # --- quality ----------------------------------------------------------------------------
 
 

@@ -481,6 +481,143 @@ UNION ALL SELECT 'friend_recommendation_mart', count(*) FROM fm
 """
 )
 
+_ORDER = "PARTITION BY user_id ORDER BY datetime, message_id NULLS LAST, city, lat, lon"
+
+DWELL_TIME_PER_CITY_SQL = (
+    _with(LOCATED_MESSAGES_CTE)
+    + f"""
+SELECT user_id, city, sum(coalesce(epoch_us(next) - epoch_us(datetime), 0)) / 1e6 AS dwell_seconds
+FROM (SELECT *, lead(datetime) OVER ({_ORDER}) AS next FROM lm WHERE datetime IS NOT NULL)
+GROUP BY user_id, city
+"""
+)
+
+IMPLAUSIBLE_MOVES_SQL = (
+    _with(LOCATED_MESSAGES_CTE)
+    + f""",
+steps AS (
+    SELECT *, lead(message_id) OVER w AS to_id, lead(datetime) OVER w AS to_time, lead(city) OVER w AS to_city,
+           {_hav('lat', 'lon', 'lead(lat) OVER w', 'lead(lon) OVER w')} AS km
+    FROM lm WHERE datetime IS NOT NULL WINDOW w AS ({_ORDER})
+),
+moves AS (SELECT *, (epoch_us(to_time) - epoch_us(datetime)) / 3.6e9 AS hours FROM steps WHERE to_city <> city)
+SELECT user_id, message_id AS from_message_id, to_id AS to_message_id, datetime AS from_time, to_time,
+       city AS from_city, to_city, km AS distance_km, CASE WHEN hours > 0 THEN km / hours END AS kmh
+FROM moves WHERE hours = 0 OR km > 1000 * hours
+"""
+)
+
+MESSAGE_FLOWS_BETWEEN_CITIES_SQL = (
+    _with(LOCATED_MESSAGES_CTE.replace("message_from AS user_id,", "message_from AS user_id, message_to,")
+          .replace("SELECT user_id, message_id, datetime", "SELECT user_id, message_to, message_id, datetime")
+          .replace("city, lat, lon) = 1", "city, lat, lon, message_to NULLS LAST) = 1"))
+    + """,
+sent AS (SELECT row_number() OVER () AS sent_id, * FROM lm WHERE datetime IS NOT NULL AND message_to <> user_id),
+placed AS (
+    SELECT s.sent_id, s.user_id, s.city AS from_city, r.city AS to_city
+    FROM sent s LEFT JOIN lm r ON r.user_id = s.message_to AND r.datetime <= s.datetime
+    QUALIFY row_number() OVER (PARTITION BY s.sent_id
+        ORDER BY r.datetime DESC NULLS LAST, r.message_id DESC NULLS FIRST, r.city DESC) = 1
+)
+SELECT from_city, to_city, count(*) AS messages, count(DISTINCT user_id) AS senders FROM placed GROUP BY 1, 2
+"""
+)
+
+WEEKLY_RETENTION_PER_HOME_CITY_SQL = (
+    _MART
+    + """,
+active AS (
+    SELECT DISTINCT message_from AS user_id, home_city, CAST(date_trunc('week', date) AS TIMESTAMP) AS week
+    FROM ev JOIN mart ON mart.user_id = message_from
+    WHERE event_type = 'message' AND message_from IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+),
+starts AS (SELECT user_id, home_city, min(week) AS cohort_week FROM active GROUP BY ALL),
+sizes AS (SELECT home_city, cohort_week, count(*) AS cohort_users FROM starts GROUP BY ALL)
+SELECT home_city, cohort_week, date_diff('day', cohort_week, week) // 7 AS weeks_after, cohort_users,
+       count(*) AS active_users, count(*) / cohort_users AS retention
+FROM active JOIN starts USING (user_id, home_city) JOIN sizes USING (home_city, cohort_week)
+GROUP BY 1, 2, 3, 4
+"""
+)
+
+WEEKLY_NEW_USERS_PER_ZONE_SQL = (
+    _with(LOCATED_EVENTS_CTE)
+    + """,
+firsts AS (
+    SELECT CAST(date_trunc('week', date) AS TIMESTAMP) AS week, city AS zone_id FROM lm
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY datetime NULLS LAST, message_id NULLS LAST, city, date) = 1
+),
+counted AS (
+    SELECT week, zone_id, 1 AS a, 0 AS b FROM firsts
+    UNION ALL SELECT week, city, 0, 1 FROM le WHERE event_type = 'registration'
+)
+SELECT week, zone_id, CAST(sum(a) AS BIGINT) AS new_users, CAST(sum(b) AS BIGINT) AS registrations FROM counted GROUP BY 1, 2
+"""
+)
+
+REACTION_REACH_PER_CITY_SQL = (
+    _with(LOCATED_EVENTS_CTE)
+    + f""",
+numbered AS (SELECT row_number() OVER () AS nr, * FROM lm),
+matched AS (
+    SELECT m.nr, m.city, r.city AS from_city, {_hav('m.lat', 'm.lon', 'r.lat', 'r.lon')} AS km, r.message_id
+    FROM numbered m LEFT JOIN (SELECT * FROM le WHERE event_type = 'reaction') r ON r.message_id = m.message_id
+)
+SELECT city, count(DISTINCT nr) AS messages, count(DISTINCT CASE WHEN message_id IS NOT NULL THEN nr END) AS reacted_messages,
+       count(message_id) AS reactions, CAST(count_if(from_city <> city) AS BIGINT) AS away_reactions,
+       avg(CASE WHEN message_id IS NOT NULL THEN km END) AS avg_distance_km
+FROM matched GROUP BY city
+"""
+)
+
+CHANNEL_GEO_SPREAD_SQL = (
+    _with(LOCATED_MESSAGES_CTE, POS_CTE, SUBS_CTE)
+    + """,
+by_city AS (SELECT channel_id, zone_id, count(*) AS n FROM subs LEFT JOIN pos USING (user_id) GROUP BY 1, 2)
+SELECT channel_id, CAST(sum(n) AS BIGINT) AS members,
+       CAST(coalesce(sum(n) FILTER (zone_id IS NOT NULL), 0) AS BIGINT) AS located_members, count(zone_id) AS cities,
+       max(n) FILTER (zone_id IS NOT NULL) / sum(n) FILTER (zone_id IS NOT NULL) AS top_city_share
+FROM by_city GROUP BY channel_id
+"""
+)
+
+ZONE_PAIR_DISTANCE_HISTOGRAM_SQL = (
+    _WITHIN
+    + """,
+zoned AS (SELECT zone_id, distance_km * 1000 AS m FROM within JOIN pos ON user_id = user_left),
+bins AS (SELECT zone_id, unnest([0, 250, 500, 750]) AS from_m FROM (SELECT DISTINCT zone_id FROM zoned))
+SELECT b.zone_id, CAST(from_m AS BIGINT) AS from_m, CAST(from_m + 250 AS BIGINT) AS to_m, count(m) AS pairs
+FROM bins b LEFT JOIN zoned z ON z.zone_id = b.zone_id AND (m > from_m OR from_m = 0) AND m <= from_m + 250
+GROUP BY ALL
+"""
+)
+
+BACKTEST_FRIEND_RECOMMENDATIONS_SQL = (
+    _with(LOCATED_MESSAGES_CTE, POS_CTE, SUBS_CTE, events_where=f"date < {LAST_DAY} - 27")
+    + f""",
+fresh AS (
+    SELECT DISTINCT least(event.message_from, event.message_to) AS user_left,
+           greatest(event.message_from, event.message_to) AS user_right
+    FROM geo_events
+    WHERE date >= {LAST_DAY} - 27 AND event_type = 'message' AND event.message_from <> event.message_to
+),
+new AS (SELECT f.* FROM fresh f ANTI JOIN contacts USING (user_left, user_right)),
+near AS (
+    SELECT user_left, user_right FROM uncontacted JOIN pos l ON l.user_id = user_left JOIN pos r ON r.user_id = user_right
+    WHERE {_hav('l.lat', 'l.lon', 'r.lat', 'r.lon')} <= 1.0
+),
+marked AS (
+    SELECT zone_id, n.user_left IS NOT NULL AS r, w.user_left IS NOT NULL AS c
+    FROM near n FULL JOIN new w ON w.user_left = n.user_left AND w.user_right = n.user_right
+    JOIN pos ON user_id = coalesce(n.user_left, w.user_left)
+)
+SELECT zone_id, CAST(count_if(r) AS BIGINT) AS recommended, CAST(count_if(c) AS BIGINT) AS new_contacts,
+       CAST(count_if(r AND c) AS BIGINT) AS contacted, count_if(r AND c) / nullif(count_if(r), 0) AS hit_rate,
+       count_if(r AND c) / nullif(count_if(c), 0) AS coverage
+FROM marked GROUP BY zone_id
+"""
+)
+
 
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by job name."""
@@ -532,4 +669,13 @@ def by_query() -> dict[str, str]:
         "merge_user_mart_increment": USER_GEO_MART_SQL,
         "backfill_late_zone_weeks": ZONE_GEO_MART_SQL,
         "refresh_marts": REFRESH_MARTS_SQL,
+        "dwell_time_per_city": DWELL_TIME_PER_CITY_SQL,
+        "implausible_moves": IMPLAUSIBLE_MOVES_SQL,
+        "message_flows_between_cities": MESSAGE_FLOWS_BETWEEN_CITIES_SQL,
+        "weekly_retention_per_home_city": WEEKLY_RETENTION_PER_HOME_CITY_SQL,
+        "weekly_new_users_per_zone": WEEKLY_NEW_USERS_PER_ZONE_SQL,
+        "reaction_reach_per_city": REACTION_REACH_PER_CITY_SQL,
+        "channel_geo_spread": CHANNEL_GEO_SPREAD_SQL,
+        "zone_pair_distance_histogram": ZONE_PAIR_DISTANCE_HISTOGRAM_SQL,
+        "backtest_friend_recommendations": BACKTEST_FRIEND_RECOMMENDATIONS_SQL,
     }

@@ -164,11 +164,11 @@ def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def flatten_messages(flat: DataFrame) -> DataFrame:
-    """Valid messages as ``user_id, message_id, datetime, date, lat, lon``: exact type
-    ``'message'`` with a sender and both coordinates."""
+def flatten_messages(flat: DataFrame, *more: str) -> DataFrame:
+    """Valid messages as ``user_id, message_id, datetime, date, lat, lon`` and the columns in
+    ``more``: exact type ``'message'`` with a sender and both coordinates."""
     msgs = drop_incomplete(filter_event_types(flat, ["message"]), ["message_from", "lat", "lon"])
-    return msgs.select(F.col("message_from").alias("user_id"), "message_id", "datetime", "date", "lat", "lon")
+    return msgs.select(F.col("message_from").alias("user_id"), "message_id", "datetime", "date", "lat", "lon", *more)
 
 
 def flatten_subscriptions(flat: DataFrame) -> DataFrame:
