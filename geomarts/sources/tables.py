@@ -44,10 +44,11 @@ def new_version_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def batch_version_id(batch_id: int) -> str:
+def batch_version_id(batch_id: int, whole: bool = False) -> str:
     """Version name for the output of stream batch ``batch_id``: the zero-padded id, then a
-    random suffix, so a retried batch writes beside an incomplete earlier attempt."""
-    return f"b{int(batch_id):015d}-{uuid.uuid4().hex[:8]}"
+    random suffix, so a retried batch writes beside an incomplete earlier attempt. ``whole``
+    marks a copy that stands for all batches before it as well."""
+    return f"b{int(batch_id):015d}-{'whole-' if whole else ''}{uuid.uuid4().hex[:8]}"
 
 
 def latest_version(spark: SparkSession, path: str, before_batch: int | None = None) -> str | None:
@@ -67,6 +68,23 @@ def latest_version(spark: SparkSession, path: str, before_batch: int | None = No
     return None
 
 
+def change_folders(spark: SparkSession, path: str, before_batch: int | None = None) -> list[str]:
+    """Folders that make up a table kept as changes per stream batch: those back to the newest
+    whole copy, one complete folder for each batch (with an id below ``before_batch``, if given).
+    """
+    prefix = f"{_VERSION_PREFIX}b"
+    limit = "~" if before_batch is None else f"{prefix}{int(before_batch):015d}"
+    folders, last = [], None
+    for name in sorted((n for n in _children(spark, path) if n.startswith(prefix) and n < limit), reverse=True):
+        batch = name.split("-")[0]
+        if batch != last and path_exists(spark, f"{path.rstrip('/')}/{name}/_SUCCESS"):
+            folders.append(f"{path.rstrip('/')}/{name}")
+            last = batch
+            if "-whole-" in name:
+                break
+    return folders
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -1,14 +1,15 @@
 """Streaming jobs that keep the marts current as event files arrive.
 
 Each job reads the log as a file stream (declared schema), processes micro-batches with
-``foreachBatch`` and keeps its state and output as versioned tables under ``state_dir``:
+``foreachBatch`` and keeps its state and output as tables under ``state_dir``. What grows with
+the log is kept as changes per batch:
 
 * ``stream_contact_pairs``: Spark's own streaming aggregation (update mode) of contact
-  pairs; each batch upserts the changed pairs' absolute counts into the output table.
-* ``stream_zone_week_counts``: chosen message copies are kept per user, so a copy arriving
+  pairs; each batch adds the changed pairs' new totals, the largest of which is current.
+* ``stream_zone_week_counts``: located messages are kept, so a copy arriving
   in a later batch can replace the one counted earlier; counts change by the difference.
 * ``stream_user_current_city``: touched users' latest message is recomputed from their
-  chosen copies, so a late message wins only if it is later by datetime.
+  messages, so a late message wins only if it is later by datetime.
 * ``stream_friend_recommendations``: subscriptions, contacts and positions are kept as
   state, and the recommendations are recomputed from them after each batch, so a pair is
   withdrawn as soon as a message between them arrives.
@@ -26,10 +27,13 @@ from geomarts.operators.users import user_latest_city, latest_user_positions
 from geomarts.operators.zones import ZONE_MART_COLUMNS, zone_week_counts
 from geomarts.plans.marts import friend_recommendations
 from geomarts.sources.events import flatten_events
-from geomarts.sources.tables import read_table, read_table_or
+from geomarts.sources.tables import read_table_or
 from geomarts.streaming.state import (
+    add_changes,
     empty,
     merge_messages,
+    newest,
+    read_changes,
     read_event_stream,
     read_state,
     run_until_caught_up,
@@ -59,6 +63,7 @@ CURRENT_CITY_SCHEMA = T.StructType(
         T.StructField("act_city", T.StringType()),
         T.StructField("datetime", T.TimestampNTZType()),
         T.StructField("local_time", T.TimestampNTZType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
 SUBS_SCHEMA = T.StructType([T.StructField("channel_id", T.LongType()), T.StructField("user_id", T.LongType())])
@@ -69,6 +74,7 @@ POSITION_SCHEMA = T.StructType(
         T.StructField("lon", T.DoubleType()),
         T.StructField("zone_id", T.StringType()),
         T.StructField("city_timezone", T.StringType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
 FRIEND_SCHEMA = T.StructType(
@@ -94,6 +100,10 @@ def _signed(counts: DataFrame, sign: int) -> DataFrame:
     return counts.select("week", "zone_id", *[(F.col(c) * sign).alias(c) for c in _counters()])
 
 
+def _totals(counts: DataFrame, total) -> DataFrame:
+    return counts.groupBy("user_left", "user_right").agg(total("messages").cast("long").alias("messages"))
+
+
 def stream_zone_week_counts(
     spark: SparkSession, source: str, cities: DataFrame, state_dir: str, glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -104,7 +114,7 @@ def stream_zone_week_counts(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         flat = flatten_events(batch)
-        before, after, _ = merge_messages(spark, messages_path, located_messages(flat, cities), batch_id)
+        before, after = merge_messages(spark, messages_path, located_messages(flat, cities), batch_id)
         delta = (
             _signed(zone_week_counts(events_from_messages(after)), 1)
             .unionByName(_signed(zone_week_counts(events_from_messages(before)), -1))
@@ -132,13 +142,12 @@ def stream_user_current_city(
     cities = freeze_cities(cities)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _, after, touched = merge_messages(spark, messages_path, located_messages(flatten_events(batch), cities), batch_id)
-        old = read_state(spark, out_path, CURRENT_CITY_SCHEMA, batch_id)
-        new = old.join(touched, "user_id", "left_anti").unionByName(user_latest_city(after))
-        write_state(new, out_path, batch_id)
+        _, after = merge_messages(spark, messages_path, located_messages(flatten_events(batch), cities), batch_id)
+        latest = user_latest_city(after).withColumn("batch", F.lit(batch_id))
+        add_changes(latest, out_path, CURRENT_CITY_SCHEMA, batch_id, newest)
 
     run_until_caught_up(read_event_stream(spark, source, glob, files_per_batch), process, checkpoint)
-    return read_table_or(spark, out_path, empty(spark, CURRENT_CITY_SCHEMA))
+    return newest(read_changes(spark, out_path, CURRENT_CITY_SCHEMA)).drop("batch")
 
 
 def stream_contact_pairs(
@@ -147,19 +156,14 @@ def stream_contact_pairs(
     """Contact pairs and their message counts accumulated as messages stream in.
 
     The counting is Spark's streaming aggregation, whose state store is saved in the
-    checkpoint; update mode hands each batch the new totals of the pairs it changed, which
-    replace those pairs' rows in the output table.
+    checkpoint; update mode hands each batch the new totals of the pairs it changed. Totals
+    only grow, so a pair's largest one is current.
     """
     out_path, checkpoint = _paths(state_dir, "contact_pairs", "checkpoint")
     totals = contact_pairs(flatten_events(read_event_stream(spark, source, glob, files_per_batch)))
 
     def process(changed: DataFrame, batch_id: int) -> None:
-        old = read_state(spark, out_path, PAIR_SCHEMA, batch_id)
-        keys = changed.select("user_left", "user_right")
-        new = old.join(keys, ["user_left", "user_right"], "left_anti").unionByName(
-            changed.select("user_left", "user_right", F.col("messages").cast("long"))
-        )
-        write_state(new, out_path, batch_id)
+        add_changes(changed, out_path, PAIR_SCHEMA, batch_id, lambda pairs: _totals(pairs, F.max))
 
     query = (
         totals.writeStream.outputMode("update")
@@ -171,7 +175,7 @@ def stream_contact_pairs(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_table_or(spark, out_path, empty(spark, PAIR_SCHEMA))
+    return _totals(read_changes(spark, out_path, PAIR_SCHEMA), F.max)
 
 
 def stream_friend_recommendations(
@@ -193,22 +197,16 @@ def stream_friend_recommendations(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         flat = flatten_events(batch)
-        _, after, touched = merge_messages(spark, messages_path, located_messages(flat, cities), batch_id)
-        subs = read_state(spark, subs_path, SUBS_SCHEMA, batch_id).unionByName(distinct_subscriptions(flat)).distinct()
-        write_state(subs, subs_path, batch_id)
-        contacts = read_state(spark, contacts_path, PAIR_SCHEMA, batch_id).unionByName(contact_pairs(flat))
-        contacts = contacts.groupBy("user_left", "user_right").agg(F.sum("messages").cast("long").alias("messages"))
-        write_state(contacts, contacts_path, batch_id)
-        fresh = latest_user_positions(after).select(
-            "user_id", "lat", "lon", F.col("city").alias("zone_id"), "city_timezone"
-        )
-        positions = read_state(spark, pos_path, POSITION_SCHEMA, batch_id).join(touched, "user_id", "left_anti")
-        write_state(positions.unionByName(fresh), pos_path, batch_id)
+        _, after = merge_messages(spark, messages_path, located_messages(flat, cities), batch_id)
+        add_changes(distinct_subscriptions(flat), subs_path, SUBS_SCHEMA, batch_id, DataFrame.distinct)
+        add_changes(contact_pairs(flat), contacts_path, PAIR_SCHEMA, batch_id, lambda pairs: _totals(pairs, F.sum))
+        moved = latest_user_positions(after).withColumnRenamed("city", "zone_id").withColumn("batch", F.lit(batch_id))
+        add_changes(moved, pos_path, POSITION_SCHEMA, batch_id, newest)
         now = batch_id + 1
         recs = friend_recommendations(
-            read_table(spark, subs_path, before_batch=now),
-            read_table(spark, contacts_path, before_batch=now),
-            read_table(spark, pos_path, before_batch=now),
+            read_changes(spark, subs_path, SUBS_SCHEMA, now).distinct(),
+            read_changes(spark, contacts_path, PAIR_SCHEMA, now),
+            newest(read_changes(spark, pos_path, POSITION_SCHEMA, now)),
             as_of,
             radius_km,
         )

@@ -5,7 +5,8 @@ their work in ``foreachBatch``. Every table a batch writes is a new version name
 batch id (see :mod:`geomarts.sources.tables`), and every batch reads the state as of the
 batches before it. A batch that is run again after a failure (Structured Streaming replays
 any batch it has not committed) therefore recomputes exactly what its first attempt wrote,
-so no row is ever counted twice. Progress through the input files is kept in the query's
+so no row is ever counted twice. Tables that grow with the log are kept as the changes of each
+batch, so a batch writes no more than it changed; now and then one is written whole. Progress through the input files is kept in the query's
 checkpoint folder.
 """
 
@@ -14,11 +15,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geomarts.operators.locate import MESSAGE_COLUMNS, dedupe_located_messages
 from geomarts.sources.events import EVENT_SCHEMA
-from geomarts.sources.tables import batch_version_id, read_table_or, write_table
+from geomarts.sources.tables import batch_version_id, change_folders, read_table_or, write_table
+
+#: Batches after which a table kept as changes is written whole, which bounds the folders to read.
+WHOLE_EVERY = 50
 
 MESSAGE_STATE_SCHEMA = T.StructType(
     [
@@ -76,18 +81,33 @@ def write_state(df: DataFrame, path: str, batch_id: int) -> None:
     write_table(df, path, version=batch_version_id(batch_id))
 
 
+def read_changes(spark: SparkSession, path: str, schema: T.StructType, before_batch: int | None = None) -> DataFrame:
+    """All rows that the batches before ``before_batch`` (default: all) added to a table of changes."""
+    folders = change_folders(spark, path, before_batch)
+    return spark.read.schema(schema).parquet(*folders) if folders else empty(spark, schema)
+
+
+def add_changes(df: DataFrame, path: str, schema: T.StructType, batch_id: int, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Add a batch's rows to a table of changes. ``fold`` drops the rows that later ones replaced."""
+    whole = batch_id % WHOLE_EVERY == WHOLE_EVERY - 1
+    df = df.select(*schema.names)
+    if whole:
+        df = fold(read_changes(df.sparkSession, path, schema, batch_id).unionByName(df)).select(*schema.names)
+    write_table(df, path, version=batch_version_id(batch_id, whole))
+
+
+def newest(changes: DataFrame, key: str = "user_id") -> DataFrame:
+    """For every key the row of its latest ``batch``."""
+    return changes.groupBy(key).agg(F.max_by(F.struct(*[c for c in changes.columns if c != key]), "batch").alias("row")).select(key, "row.*")
+
+
 def merge_messages(spark: SparkSession, path: str, new_located: DataFrame, batch_id: int):
-    """Fold a batch's located messages into the table of chosen message copies.
+    """Add a batch's located messages to the stored ones, whose copies are collapsed on reading.
 
-    Only users with a message in the batch are touched: their chosen copies are recomputed
-    from their earlier chosen copies and the new rows with the same rule as a full rebuild.
-    Returns ``(before, after, touched)``: the touched users' rows before and after, and the
-    touched user ids. The new table version is written before returning.
+    Returns ``(before, after)``: the chosen copies of all users with a message in the batch,
+    without and with its messages, by the same rule as a full rebuild.
     """
-    old = read_state(spark, path, MESSAGE_STATE_SCHEMA, batch_id)
     new = new_located.select(*MESSAGE_COLUMNS)
-    touched = new.select("user_id").distinct()
-    before = old.join(touched, "user_id", "left_semi")
-    after = dedupe_located_messages(before.unionByName(new)).select(*MESSAGE_COLUMNS)
-    write_state(old.join(touched, "user_id", "left_anti").unionByName(after), path, batch_id)
-    return before, after, touched
+    add_changes(new, path, MESSAGE_STATE_SCHEMA, batch_id, dedupe_located_messages)
+    earlier = read_changes(spark, path, MESSAGE_STATE_SCHEMA, batch_id).join(new.select("user_id").distinct(), "user_id", "left_semi")
+    return dedupe_located_messages(earlier), dedupe_located_messages(earlier.unionByName(new))

@@ -8,9 +8,12 @@ import os
 from pyspark.sql import functions as F
 
 from compare import rows_of
+from geomarts.operators.locate import dedupe_located_messages
 from geomarts.plans import jobs
 from geomarts.plans.tables import Tables
+from geomarts.sources.tables import batch_version_id, change_folders, write_table
 from geomarts.streaming import jobs as streams
+from geomarts.streaming import state
 
 
 def _write_days(spark, tables_dir, out, days):
@@ -39,3 +42,25 @@ def test_stream_restart_counts_nothing_twice(spark, sf0001, scratch_dir):
         jobs.zone_geo_mart(spark, sf0001)
     )
     assert rows_of(streams.stream_contact_pairs(spark, src, state_c)) == rows_of(jobs.contact_pairs(spark, sf0001))
+
+
+def test_replayed_batch_replaces_its_first_attempt(spark, scratch_dir, monkeypatch):
+    schema = state.MESSAGE_STATE_SCHEMA
+    monkeypatch.setattr(state, "WHOLE_EVERY", 3)
+    path = os.path.join(scratch_dir, "messages")
+
+    def rows(*ids):
+        return spark.createDataFrame([(i, i, None, None, 0.0, 0.0, "a", None, 1.0) for i in ids], schema)
+
+    for batch, ids in [(0, [1, 2]), (1, [3]), (1, [3]), (2, [4]), (2, [4]), (3, [5])]:
+        state.add_changes(rows(*ids), path, schema, batch, dedupe_located_messages)
+    # An attempt that stopped partway leaves files without the mark of a complete write.
+    broken = write_table(rows(9), path, version=batch_version_id(4))
+    os.remove(os.path.join(broken, "_SUCCESS"))
+
+    def users(before=None):
+        return sorted(r.user_id for r in state.read_changes(spark, path, schema, before).collect())
+
+    assert users() == [1, 2, 3, 4, 5]
+    assert users(2) == [1, 2, 3]
+    assert len(change_folders(spark, path)) == 2
