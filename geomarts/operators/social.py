@@ -134,26 +134,6 @@ def uncontacted(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     return pairs.join(contacts.select("user_left", "user_right"), ["user_left", "user_right"], "left_anti")
 
 
-def attach_positions(pairs: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add both users' positions and both distances; pairs missing a position drop out."""
-    pos = positions.select("user_id", "lat", "lon")
-    left = pos.select(F.col("user_id").alias("user_left"), F.col("lat").alias("lat_left"), F.col("lon").alias("lon_left"))
-    right = pos.select(
-        F.col("user_id").alias("user_right"), F.col("lat").alias("lat_right"), F.col("lon").alias("lon_right")
-    )
-    out = pairs.join(left, "user_left").join(right, "user_right")
-    return out.select(
-        "user_left",
-        "user_right",
-        "lat_left",
-        "lon_left",
-        "lat_right",
-        "lon_right",
-        haversine_km("lat_left", "lon_left", "lat_right", "lon_right").alias("distance_km"),
-        planar_km("lat_left", "lon_left", "lat_right", "lon_right").alias("planar_km"),
-    )
-
-
 def co_subscriber_pair_positions(
     subs: DataFrame, contacts: DataFrame, positions: DataFrame, block: int = DEFAULT_BLOCK
 ) -> DataFrame:
@@ -165,15 +145,14 @@ def co_subscriber_pair_positions(
     drop out before pairing.
     """
     members = _shared(subs.join(positions.select("user_id", "lat", "lon"), "user_id"))
-    j = block_join(members, members, ["channel_id"], "user_id", block).where(F.col("l_user_id") < F.col("r_user_id"))
-    pairs = j.select(
-        F.col("l_user_id").alias("user_left"),
-        F.col("r_user_id").alias("user_right"),
-        F.col("l_lat").alias("lat_left"),
-        F.col("l_lon").alias("lon_left"),
-        F.col("r_lat").alias("lat_right"),
-        F.col("r_lon").alias("lon_right"),
-    ).distinct()
+    j = block_join(members, members, ["channel_id"], "user_id", block, unordered=True)
+    in_order = F.col("l_user_id") < F.col("r_user_id")
+    lo, hi = canonical_pair("l_user_id", "r_user_id")
+    # A user has one position, so pairs are told apart by their ids alone.
+    pairs = j.groupBy(lo.alias("user_left"), hi.alias("user_right")).agg(
+        *[F.first(F.when(in_order, F.col(f"l_{c}")).otherwise(F.col(f"r_{c}"))).alias(f"{c}_left") for c in ("lat", "lon")],
+        *[F.first(F.when(in_order, F.col(f"r_{c}")).otherwise(F.col(f"l_{c}"))).alias(f"{c}_right") for c in ("lat", "lon")],
+    )
     return uncontacted(pairs, contacts).select(
         "user_left",
         "user_right",

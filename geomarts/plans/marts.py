@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.time import local_time
-from geomarts.operators.locate import located_events, located_messages, nearest_city_for_positions
+from geomarts.operators.locate import located_events, located_messages, nearest_city
 from geomarts.operators.social import (
     DEFAULT_BLOCK,
     contact_pairs,
@@ -20,17 +20,11 @@ from geomarts.operators.social import (
     nearby_co_subscribers,
     uncontacted,
 )
-from geomarts.operators.users import latest_user_positions, user_geo_mart
+from geomarts.operators.users import latest_user_positions
 from geomarts.operators.zones import zone_week_counts
 from geomarts.sources.events import EVENT_KINDS
 from geomarts.sources.positions import usable_positions
 
-FRIEND_MART_COLUMNS = ["user_left", "user_right", "processed_dttm", "zone_id", "local_time"]
-
-
-def build_user_mart(flat_events: DataFrame, cities: DataFrame) -> DataFrame:
-    return user_geo_mart(located_messages(flat_events, cities))
-
 
 def build_zone_mart(flat_events: DataFrame, cities: DataFrame, kinds=EVENT_KINDS) -> DataFrame:
     """Zone mart. ``kinds=('message',)`` counts only messages; the other three counters are then zero."""
@@ -66,11 +60,8 @@ def message_positions(messages: DataFrame) -> DataFrame:
 
 def table_positions(positions: DataFrame, cities: DataFrame) -> DataFrame:
     """Friend-mart positions from a supplied position table; the zone is the nearest city."""
-    usable = usable_positions(positions)
-    near = nearest_city_for_positions(usable, cities).select(
-        "user_id", F.col("city").alias("zone_id"), "city_timezone"
-    )
-    return usable.join(near, "user_id").select("user_id", "lat", "lon", "zone_id", "city_timezone")
+    near = nearest_city(usable_positions(positions), cities)
+    return near.select("user_id", "lat", "lon", F.col("city").alias("zone_id"), "city_timezone")
 
 
 def friend_recommendations(

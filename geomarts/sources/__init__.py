@@ -7,7 +7,6 @@ from geomarts.sources.cities import (
     read_city_table,
     read_zones,
     validate_cities,
-    zones_from_mapping,
 )
 from geomarts.sources.events import (
     EVENT_KINDS,
@@ -19,7 +18,6 @@ from geomarts.sources.events import (
     flatten_events,
     flatten_messages,
     flatten_subscriptions,
-    nest_events,
     read_events,
     read_events_day,
     restrict_dates,
@@ -57,7 +55,6 @@ __all__ = [
     "latest_version",
     "ledger_entries",
     "ledger_record",
-    "nest_events",
     "parse_cities",
     "path_exists",
     "positions_with_fallback",
@@ -73,5 +70,4 @@ __all__ = [
     "usable_positions",
     "validate_cities",
     "write_table",
-    "zones_from_mapping",
 ]

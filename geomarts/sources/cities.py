@@ -72,11 +72,6 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(F.col("city").cast("string"), F.col("timezone").cast("string"))
 
 
-def zones_from_mapping(spark: SparkSession, mapping: dict[str, str]) -> DataFrame:
-    """A zone table from a Python mapping, for callers that keep zones in configuration."""
-    return spark.createDataFrame(list(mapping.items()), "city STRING, timezone STRING")
-
-
 def _parsed(raw: DataFrame) -> DataFrame:
     lat = parse_decimal_comma("lat")
     lng = parse_decimal_comma("lng")

@@ -186,14 +186,3 @@ def flatten_events(events: DataFrame) -> DataFrame:
         "lon",
         "date",
     )
-
-
-def nest_events(flat: DataFrame) -> DataFrame:
-    """Inverse of :func:`flatten_events`."""
-    return flat.select(
-        F.struct(*[F.col(f.name) for f in EVENT_FIELDS.fields]).alias("event"),
-        "event_type",
-        "lat",
-        "lon",
-        "date",
-    )
