@@ -4,6 +4,9 @@ Both models predict each letter of a word from the letters before it. They count
 ordinary texts apart, and back off to counts that they share, so a rare expression gets its
 weight from what is known of its parts. A text is judged by the words whose toxic likelihood,
 divided by their length, stands out most against the ordinary one.
+
+The models are tables keyed by gram. Texts are scored in chunks: the grams of a chunk, each
+once, are joined with the models, and what is found meets the chunk's texts again.
 """
 
 from __future__ import annotations
@@ -16,22 +19,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.llm.storage import stored
-from geomarts.llm.texts import _LOWER, flat_bytes, mixed, slices, space_bytes
+from geomarts.llm.texts import _LOWER, flat_bytes, slices, space_bytes
 
 #: Letters (bytes) of an n-gram, at most 7, and the discount taken from every count.
 ORDER = 6
 DISCOUNT = 0.75
-#: Bits of a slot number in the model's two tables, which bounds them at 2**SLOT_BITS entries.
-SLOT_BITS = 22
+#: Bytes of text that are scored together, about.
+CHUNK_BYTES = 8 << 20
 #: Labelled rows on which the weights of the features are fitted, at most.
 FIT_ROWS = 20_000
 
 #: What a text is judged by: its three words that stand out most, and the whole.
 FEATURES = ("first", "second", "third", "whole")
 
-_SCALE = 12.0
-_UNSEEN = -128
 _FLUSH = 4_000_000
+#: Marks the key of a history, which stands for any letter not seen after it.
+_HISTORY = 1 << 62
 
 
 def _grams(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,8 +119,8 @@ def _shared(grams: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _model(counts: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
-    """Log-likelihood ratios: of seen grams (gram, ratio), and of any other letter after a history."""
+def _model(counts: DataFrame, order: int) -> DataFrame:
+    """(key, ratio): log-likelihood ratios of seen grams, and of any other letter after a history."""
     history = F.shiftright("gram", 8)
     after = counts.groupBy(history.alias("history")).agg(
         *[F.sum(c).alias(f"{c}_total") for c in ("toxic", "ordinary")],
@@ -137,44 +140,59 @@ def _model(counts: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
         .withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1)))
         .join(after, "history")
         .join(shorter, "shorter")
-        .select("gram", F.log(share("toxic") / share("ordinary")).alias("ratio"))
+        .select(F.col("gram").alias("key"), F.log(share("toxic") / share("ordinary")).alias("ratio"))
     )
-    return seen, after.select(F.col("history").alias("gram"), F.log(rest("toxic") / rest("ordinary")).alias("ratio"))
+    other = after.select(F.col("history").bitwiseOR(F.lit(_HISTORY)).alias("key"), F.log(rest("toxic") / rest("ordinary")).alias("ratio"))
+    return seen.unionByName(other)
+
+
+def _parts(texts: pa.Table) -> Iterator[pa.RecordBatch]:
+    for batch in texts.to_batches():
+        yield from slices(batch)
+
 
+def _needed(order: int):
+    """The keys that a chunk's texts look up, each once."""
+
+    def run(texts: pa.Table) -> pa.Table:
+        grams = np.unique(np.concatenate([np.unique(_grams(part, order)[0]) for part in _parts(texts)]))
+        keys = np.concatenate([grams, np.unique(grams >> np.uint64(8)) | np.uint64(_HISTORY)])
+        return pa.table({"chunk": np.full(len(keys), texts.column("chunk")[0].as_py(), np.int64), "key": keys.view(np.int64)})
+
+    return run
 
-def _slots(grams: np.ndarray) -> np.ndarray:
-    return mixed(grams + np.uint64(1)) >> np.uint64(64 - SLOT_BITS)
 
+class _Known:
+    """What the models hold for a chunk's keys."""
 
-def _slotted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        slots = _slots(batch.column("gram").to_numpy().view(np.uint64)).astype(np.int32)
-        ratios = np.clip(np.rint(batch.column("ratio").to_numpy() * _SCALE), -127, 127).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(ratios)], ["slot", "ratio"])
+    def __init__(self, found: pa.Table):
+        keys = found.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.uint64(2**64 - 1))
+        self.ratios = np.append(found.column("ratio").to_numpy()[order], np.nan)
 
+    def at(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or the last place."""
+        places = np.searchsorted(self.keys, keys)
+        places[self.keys[places] != keys] = len(self.keys) - 1
+        return places
 
-def _table(ratios: DataFrame) -> np.ndarray:
-    """A table of fixed size; where two grams meet in a slot, the one nearer to zero stays."""
-    slotted = ratios.mapInArrow(_slotted, "slot int, ratio int")
-    found = slotted.groupBy("slot").agg(F.min(F.abs("ratio") * 2 + (F.col("ratio") < 0).cast("int")).alias("r")).toArrow()
-    table = np.full(1 << SLOT_BITS, _UNSEEN, np.int8)
-    r = found.column("r").to_numpy()
-    table[found.column("slot").to_numpy()] = np.where(r & 1, -(r >> 1), r >> 1)
-    return table
+    def letters(self, grams: np.ndarray) -> np.ndarray:
+        """The ratio of each gram; 0 where neither it nor its history was seen."""
+        ratio = self.ratios[self.at(grams)]
+        missing = np.flatnonzero(np.isnan(ratio))
+        ratio[missing] = np.nan_to_num(self.ratios[self.at(grams[missing] >> np.uint64(8) | np.uint64(_HISTORY))])
+        return ratio
 
 
-def _features(batch: pa.RecordBatch, order: int, seen: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _features(batch: pa.RecordBatch, order: int, known: _Known) -> np.ndarray:
     """For each text: the highest length-normalised ratios of its words, and that of all its letters."""
     out = np.zeros((batch.num_rows, len(FEATURES)))
     grams, begins, texts = _grams(batch, order)
     if not len(grams):
         return out
-    ratio = seen[_slots(grams)].astype(np.int16)
-    missing = np.flatnonzero(ratio == _UNSEEN)
-    backed = other[_slots(grams[missing] >> np.uint64(8))]
-    ratio[missing] = np.where(backed == _UNSEEN, 0, backed)
     lengths = np.diff(np.append(begins, len(grams)))
-    sums = np.add.reduceat(ratio.astype(np.float64), begins) / _SCALE
+    sums = np.add.reduceat(known.letters(grams), begins)
     words = sums / np.maximum(lengths, 4)
     filled = np.flatnonzero(np.diff(texts))
     first = texts[filled]
@@ -199,24 +217,26 @@ def _fitted(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def _scores(order: int, model, weights):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, other = model.value
-        for batch in batches:
-            for part in slices(batch):
-                x = _features(part, order, seen, other)
-                out = [part.column("doc_id")]
-                if weights is None:
-                    out += [part.column("toxic"), *(pa.array(x[:, k]) for k in range(len(FEATURES)))]
-                    names = ["doc_id", "toxic", *FEATURES]
-                else:
-                    out += [pa.array(1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30))))]
-                    names = ["doc_id", "score"]
-                yield pa.RecordBatch.from_arrays(out, names)
+def _judged(order: int):
+    """The features of a chunk's texts."""
+
+    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+        known = _Known(found)
+        x = np.concatenate([_features(part, order, known) for part in _parts(texts)]) if len(texts) else np.zeros((0, len(FEATURES)))
+        return pa.table({"doc_id": texts.column("doc_id"), **{name: x[:, k] for k, name in enumerate(FEATURES)}})
 
     return run
 
 
+def _text_features(docs: DataFrame, model: DataFrame, order: int) -> DataFrame:
+    """(doc_id, one column for each feature) of every text."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1))).repartition("chunk")
+    found = dealt.groupBy("chunk").applyInArrow(_needed(order), "chunk long, key long").join(model, "key")
+    columns = ", ".join(f"{name} double" for name in FEATURES)
+    return dealt.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(_judged(order), f"doc_id long, {columns}")
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, order: int = ORDER, fit_rows: int = FIT_ROWS) -> DataFrame:
     """(doc_id, score) of every text: how likely it is toxic, from 0 to 1.
 
@@ -227,16 +247,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, order: int = ORDER, fit_
     Null and empty texts get the score of a text without any sign of toxicity. Rows with a null
     or repeated doc_id are scored like all others. Further columns of both tables are not read.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     labels = labels.where("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long")).agg(F.max("toxic").cast("int").alias("toxic"))
     known = docs.join(labels, "doc_id")
     fitting = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     counts = known.where(~fitting).select("text", "toxic").mapInArrow(_counts(order), "gram long, toxic long, ordinary long")
     counts = stored(counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "toxic-grams")
-    seen, other = _model(counts, order)
-    model = spark.sparkContext.broadcast((_table(seen), _table(other)))
-    rows = known.where(fitting).orderBy(F.xxhash64("doc_id", F.lit(1))).limit(fit_rows)
-    fit = rows.mapInArrow(_scores(order, model, None), f"doc_id long, toxic int, {', '.join(f'{c} double' for c in FEATURES)}").toArrow()
-    x = np.column_stack([fit.column(c).to_numpy() for c in FEATURES])
-    return docs.mapInArrow(_scores(order, model, _fitted(x, fit.column("toxic").to_numpy())), "doc_id long, score double")
+    features = stored(_text_features(docs, stored(_model(counts, order), "toxic-model"), order), "toxic-features")
+    rows = features.join(labels.where(fitting), "doc_id").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(fit_rows).toArrow()
+    weights = _fitted(np.column_stack([rows.column(c).to_numpy() for c in FEATURES]), rows.column("toxic").to_numpy()).tolist()
+    total = sum((F.col(c) * w for c, w in zip(FEATURES, weights)), F.lit(weights[-1]))
+    return features.select("doc_id", (1 / (1 + F.exp(-F.greatest(F.least(total, F.lit(30.0)), F.lit(-30.0))))).alias("score"))
