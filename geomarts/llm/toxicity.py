@@ -2,10 +2,11 @@
 
 Both models predict each letter of a word from the letters before it. They count toxic and
 ordinary texts apart, and back off to counts that they share, so a rare expression gets its
-weight from what is known of its parts. A text is judged by the words whose toxic likelihood,
-divided by their length, stands out most against the ordinary one.
+weight from what is known of its parts. Whole words are counted too, and their letters stand
+in for one more occurrence. A text is judged by the words whose toxic likelihood stands out most
+against the ordinary one, and by how many of its words stand out.
 
-The models are tables keyed by gram. Texts are scored in chunks: the grams of a chunk, each
+The models are tables keyed by gram or word. Texts are scored in chunks: the keys of a chunk, each
 once, are joined with the models, and what is found meets the chunk's texts again.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.llm.storage import stored
-from geomarts.llm.texts import _LOWER, flat_bytes, slices, space_bytes
+from geomarts.llm.texts import _LOWER, flat_bytes, slices, space_bytes, word_codes
 
 #: Letters (bytes) of an n-gram, at most 7, and the discount taken from every count.
 ORDER = 6
@@ -29,12 +30,19 @@ CHUNK_BYTES = 8 << 20
 #: Labelled rows on which the weights of the features are fitted, at most.
 FIT_ROWS = 20_000
 
-#: What a text is judged by: its three words that stand out most, and the whole.
-FEATURES = ("first", "second", "third", "whole")
+#: What a word's letters can say for or against it at most, and the ratio from which it is striking.
+LETTERS = 2.5
+STRIKING = 3.0
+
+#: What a text is judged by: its three words that stand out most, all its letters, and the
+#: number (as a logarithm) and share of its striking words.
+FEATURES = ("first", "second", "third", "whole", "striking", "share")
 
 _FLUSH = 4_000_000
 #: Marks the key of a history, which stands for any letter not seen after it.
 _HISTORY = 1 << 62
+#: Marks the key of a whole word.
+_WORD = 1 << 63
 
 
 def _grams(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,29 +72,33 @@ def _grams(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray, n
     return grams, begins, texts
 
 
+def _words(batch: pa.RecordBatch) -> np.ndarray:
+    """The key of each word, in the order of the word starts of ``_grams``."""
+    return word_codes(*flat_bytes(batch.column("text")), space_bytes())[0] | np.uint64(_WORD)
+
+
 def _counts(order: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+        def summed(keys: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            keys, at = np.unique(keys, return_inverse=True)
+            return keys, np.bincount(at, toxic).astype(np.int64), np.bincount(at, ordinary).astype(np.int64)
 
         def merged() -> pa.RecordBatch:
-            keys, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            n = np.concatenate([n for _, n in held])
-            sums = np.bincount(at, n).astype(np.int64)
-            toxic = (keys & np.uint64(1)).astype(bool)
-            return pa.RecordBatch.from_arrays(
-                [pa.array((keys >> np.uint64(1)).view(np.int64)), pa.array(np.where(toxic, sums, 0)), pa.array(np.where(toxic, 0, sums))],
-                ["gram", "toxic", "ordinary"],
-            )
+            keys, toxic, ordinary = summed(*(np.concatenate(own) for own in zip(*held)))
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(toxic), pa.array(ordinary)], ["gram", "toxic", "ordinary"])
 
         for batch in batches:
             for part in slices(batch):
                 grams, begins, texts = _grams(part, order)
                 if not len(grams):
                     continue
-                bounds = np.append(begins, len(grams))[texts]
-                label = np.repeat(part.column("toxic").to_numpy(zero_copy_only=False).astype(np.uint64), np.diff(bounds))
-                held.append(np.unique(grams << np.uint64(1) | label, return_counts=True))
-                if sum(len(k) for k, _ in held) > _FLUSH:
+                label = part.column("toxic").to_numpy(zero_copy_only=False)
+                words = np.repeat(label, np.diff(texts))
+                label = np.concatenate([np.repeat(words, np.diff(np.append(begins, len(grams)))), words])
+                held.append(summed(np.concatenate([grams, _words(part)]), label, 1 - label))
+                if sum(len(own[0]) for own in held) > _FLUSH:
                     yield merged()
                     held.clear()
         if held:
@@ -120,7 +132,13 @@ def _shared(grams: DataFrame, order: int) -> DataFrame:
 
 
 def _model(counts: DataFrame, order: int) -> DataFrame:
-    """(key, ratio): log-likelihood ratios of seen grams, and of any other letter after a history."""
+    """(key, ratio, toxic, ordinary): what is known of seen grams, histories and words.
+
+    ``ratio`` is the log-likelihood ratio of a gram, or of any other letter after a history.
+    Words have their counts instead.
+    """
+    words = counts.where("gram < 0").select(F.col("gram").alias("key"), F.lit(0.0).alias("ratio"), "toxic", "ordinary")
+    counts = counts.where("gram >= 0")
     history = F.shiftright("gram", 8)
     after = counts.groupBy(history.alias("history")).agg(
         *[F.sum(c).alias(f"{c}_total") for c in ("toxic", "ordinary")],
@@ -143,7 +161,8 @@ def _model(counts: DataFrame, order: int) -> DataFrame:
         .select(F.col("gram").alias("key"), F.log(share("toxic") / share("ordinary")).alias("ratio"))
     )
     other = after.select(F.col("history").bitwiseOR(F.lit(_HISTORY)).alias("key"), F.log(rest("toxic") / rest("ordinary")).alias("ratio"))
-    return seen.unionByName(other)
+    none = F.lit(0).cast("long")
+    return seen.unionByName(other).select("key", "ratio", none.alias("toxic"), none.alias("ordinary")).unionByName(words)
 
 
 def _parts(texts: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -155,21 +174,25 @@ def _needed(order: int):
     """The keys that a chunk's texts look up, each once."""
 
     def run(texts: pa.Table) -> pa.Table:
-        grams = np.unique(np.concatenate([np.unique(_grams(part, order)[0]) for part in _parts(texts)]))
-        keys = np.concatenate([grams, np.unique(grams >> np.uint64(8)) | np.uint64(_HISTORY)])
+        parts = list(_parts(texts))
+        grams = np.unique(np.concatenate([np.unique(_grams(part, order)[0]) for part in parts]))
+        words = np.unique(np.concatenate([np.unique(_words(part)) for part in parts]))
+        keys = np.concatenate([grams, np.unique(grams >> np.uint64(8)) | np.uint64(_HISTORY), words])
         return pa.table({"chunk": np.full(len(keys), texts.column("chunk")[0].as_py(), np.int64), "key": keys.view(np.int64)})
 
     return run
 
 
 class _Known:
-    """What the models hold for a chunk's keys."""
+    """What the models hold for a chunk's keys; ``odds`` are those of a word to be from a toxic text."""
 
-    def __init__(self, found: pa.Table):
+    def __init__(self, found: pa.Table, odds: float):
+        self.odds = odds
         keys = found.column("key").to_numpy().view(np.uint64)
         order = np.argsort(keys)
         self.keys = np.append(keys[order], np.uint64(2**64 - 1))
         self.ratios = np.append(found.column("ratio").to_numpy()[order], np.nan)
+        self.toxic, self.ordinary = (np.append(found.column(c).to_numpy()[order], 0) for c in ("toxic", "ordinary"))
 
     def at(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key, or the last place."""
@@ -184,57 +207,75 @@ class _Known:
         ratio[missing] = np.nan_to_num(self.ratios[self.at(grams[missing] >> np.uint64(8) | np.uint64(_HISTORY))])
         return ratio
 
+    def words(self, words: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The log-likelihood ratio of each word, from its counts and the ratio of its letters.
+
+        The letters count as one occurrence, dealt to both sides by their ratio, so they alone
+        decide on a word that was never seen.
+        """
+        at = self.at(words)
+        odds = self.odds * np.exp(np.clip(letters, -LETTERS, LETTERS))
+        return np.log((self.toxic[at] + odds / (1 + odds)) / (self.ordinary[at] + 1 / (1 + odds)) / self.odds)
+
 
 def _features(batch: pa.RecordBatch, order: int, known: _Known) -> np.ndarray:
-    """For each text: the highest length-normalised ratios of its words, and that of all its letters."""
+    """For each text: the values of FEATURES."""
     out = np.zeros((batch.num_rows, len(FEATURES)))
     grams, begins, texts = _grams(batch, order)
     if not len(grams):
         return out
     lengths = np.diff(np.append(begins, len(grams)))
     sums = np.add.reduceat(known.letters(grams), begins)
-    words = sums / np.maximum(lengths, 4)
+    words = known.words(_words(batch), sums)
     filled = np.flatnonzero(np.diff(texts))
     first = texts[filled]
     which = np.repeat(np.arange(len(filled)), np.diff(texts)[filled])
-    for k in range(len(FEATURES) - 1):
+    striking = np.add.reduceat((words >= STRIKING).astype(np.int64), first)
+    for k in range(3):
         top = np.maximum.reduceat(words, first)
         out[filled, k] = top
         at = np.flatnonzero(words == top[which])
         words[at[np.unique(which[at], return_index=True)[1]]] = 0
-    out[filled, -1] = np.add.reduceat(sums, first) / np.add.reduceat(lengths, first)
+    out[filled, 3] = np.add.reduceat(sums, first) / np.add.reduceat(lengths, first)
+    out[filled, 4] = np.log1p(striking)
+    out[filled, 5] = striking / np.diff(texts)[filled]
     return out
 
 
 def _fitted(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression, by Newton steps with a small penalty."""
-    x = np.column_stack([x, np.ones(len(x))])
+    """Weights of a logistic regression, by Newton steps with a small penalty.
+
+    The penalty is on features of equal spread, so that it doesn't depend on their units.
+    """
+    mean, spread = (x.mean(0), x.std(0) + 1e-9) if len(x) else (0.0, np.ones(x.shape[1]))
+    x = np.column_stack([(x - mean) / spread, np.ones(len(x))])
     w = np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (p - y) + 0.1 * w
         w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), slope)
-    return w
+    own = w[:-1] / spread
+    return np.append(own, w[-1] - np.sum(own * mean))
 
 
-def _judged(order: int):
+def _judged(order: int, odds: float):
     """The features of a chunk's texts."""
 
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
-        known = _Known(found)
+        known = _Known(found, odds)
         x = np.concatenate([_features(part, order, known) for part in _parts(texts)]) if len(texts) else np.zeros((0, len(FEATURES)))
         return pa.table({"doc_id": texts.column("doc_id"), **{name: x[:, k] for k, name in enumerate(FEATURES)}})
 
     return run
 
 
-def _text_features(docs: DataFrame, model: DataFrame, order: int) -> DataFrame:
+def _text_features(docs: DataFrame, model: DataFrame, order: int, odds: float) -> DataFrame:
     """(doc_id, one column for each feature) of every text."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1))).repartition("chunk")
     found = dealt.groupBy("chunk").applyInArrow(_needed(order), "chunk long, key long").join(model, "key")
     columns = ", ".join(f"{name} double" for name in FEATURES)
-    return dealt.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(_judged(order), f"doc_id long, {columns}")
+    return dealt.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(_judged(order, odds), f"doc_id long, {columns}")
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, order: int = ORDER, fit_rows: int = FIT_ROWS) -> DataFrame:
@@ -253,7 +294,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, order: int = ORDER, fit_
     fitting = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     counts = known.where(~fitting).select("text", "toxic").mapInArrow(_counts(order), "gram long, toxic long, ordinary long")
     counts = stored(counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "toxic-grams")
-    features = stored(_text_features(docs, stored(_model(counts, order), "toxic-model"), order), "toxic-features")
+    toxic, ordinary = counts.where("gram < 0").agg(F.sum("toxic"), F.sum("ordinary")).first()
+    odds = ((toxic or 0) + 1) / ((ordinary or 0) + 1)
+    features = stored(_text_features(docs, stored(_model(counts, order), "toxic-model"), order, odds), "toxic-features")
     rows = features.join(labels.where(fitting), "doc_id").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(fit_rows).toArrow()
     weights = _fitted(np.column_stack([rows.column(c).to_numpy() for c in FEATURES]), rows.column("toxic").to_numpy()).tolist()
     total = sum((F.col(c) * w for c, w in zip(FEATURES, weights)), F.lit(weights[-1]))
