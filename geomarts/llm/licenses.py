@@ -83,9 +83,9 @@ def license_notices(docs: DataFrame, phrases=PHRASES, notices=NOTICES, containme
     starts = []
     for label, whole, own, need in templates:
         ordered = sorted(set(own), key=lambda w: (counts.get(w, 0), w))
-        starts += [(word, label, whole, own, ordered, at, need) for at, word in enumerate(ordered[: len(ordered) - need + 1])]
+        starts += [(word, label, whole, own, ordered, need) for word in ordered[: len(ordered) - need + 1]]
     prefixes = docs.sparkSession.createDataFrame(
-        starts, "word string, label string, whole boolean, phrase array<string>, ordered array<string>, at int, need int"
+        starts, "word string, label string, whole boolean, phrase array<string>, ordered array<string>, need int"
     )
 
     rare = F.col("word").isin(sorted({s[0] for s in starts}))
@@ -105,10 +105,9 @@ def license_notices(docs: DataFrame, phrases=PHRASES, notices=NOTICES, containme
         )
     )
     shared = F.size(F.array_intersect("passage", "ordered"))
-    # Length: the passage has enough words. Position: no rarer word of the template is in it,
-    # as that one would have found it, and those from here on are enough.
-    rarer = F.slice("ordered", F.lit(1), F.col("at"))
-    fits = (F.size("passage") >= F.col("need")) & (F.size("ordered") - F.col("at") >= F.col("need")) & ~F.arrays_overlap("passage", rarer)
+    # A notice may be found around several of its rare words. None of these passages is left
+    # out for another, as that one can end before the notice does.
+    fits = F.size("passage") >= F.col("need")
     offset = F.array_position("phrase", F.col("word")).cast("int") - 1
     begins = F.col("own") - offset
     stands = (begins >= 0) & (F.slice("passage", F.greatest(begins, F.lit(0)) + 1, F.size("phrase")) == F.col("phrase"))
