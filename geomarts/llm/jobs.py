@@ -82,7 +82,7 @@ def count_tokens(spark: SparkSession, tables_dir: str, name: str = "byte_bpe_50k
 
 
 def encode_pieces(spark: SparkSession, tables_dir: str, name: str = "piece_bpe_32k.model", folder: str | None = None) -> DataFrame:
-    """The two best segmentations of every document: the pieces of the best, the scores of both."""
+    """The two best segmentations of every document, with their scores."""
     return encode_texts(table(spark, tables_dir, "documents"), tokenizer_file(name, folder))
 
 

@@ -211,30 +211,37 @@ def _encoded(model: bytes, best: int):
         pieces = _pieces(model, best)
         for batch in batches:
             for part in slices(batch):
-                ids, scores, exact = [], [], []
+                ids, others, scores, exact = [], [], [], []
                 for text in part.column("text").to_pylist():
                     ways = pieces.encode(text or "")
                     ids.append(ways[0][1])
+                    others.append([own for _, own in ways[1:]])
                     scores.append([score for score, _ in ways])
                     exact.append(all(pieces.decode(own) == (text or "") for _, own in ways))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(scores, pa.list_(pa.float64())), pa.array(exact)],
-                    ["doc_id", "pieces", "scores", "exact"],
+                    [
+                        part.column("doc_id"),
+                        pa.array(ids, pa.list_(pa.int32())),
+                        pa.array(others, pa.list_(pa.list_(pa.int32()))),
+                        pa.array(scores, pa.list_(pa.float64())),
+                        pa.array(exact),
+                    ],
+                    ["doc_id", "pieces", "others", "scores", "exact"],
                 )
 
     return run
 
 
 def encode_texts(docs: DataFrame, model: bytes, best: int = 2) -> DataFrame:
-    """One row per text: doc_id, pieces, scores and exact.
+    """One row per text: doc_id, pieces, others, scores and exact.
 
-    ``pieces`` are the ids of the best segmentation and ``scores`` the log-probabilities of the
-    ``best`` best ones; there are fewer if the text has fewer. ``exact`` says that each of them
-    decodes to the text. ``model`` holds the bytes of a SentencePiece model with byte pieces.
+    ``pieces`` are the ids of the best segmentation, ``others`` those of the next best ones, and
+    ``scores`` the log-probabilities of all, best first. There are ``best`` of them, or fewer if
+    the text has fewer. ``exact`` says that each of them decodes to the text. ``model`` holds the bytes of a SentencePiece model with byte pieces.
 
     Null and empty texts have no pieces and one score of 0. Rows with a null or repeated doc_id
     are encoded like all others. Further columns of ``docs`` are not read.
     """
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _encoded(model, best), "doc_id long, pieces array<int>, scores array<double>, exact boolean"
+        _encoded(model, best), "doc_id long, pieces array<int>, others array<array<int>>, scores array<double>, exact boolean"
     )
