@@ -8,6 +8,7 @@ dictionary of both, and its added bytes per character are its novelty.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,12 +26,17 @@ FORMATS = (
 )
 KINDS = tuple(kind for kind, *_ in FORMATS)
 
-#: Words that secrets stand behind, and what may be one within REACH characters after them.
-SENSITIVE = re.compile(r"passw|passphrase|secret|token|api_?key|access_?key|private_?key|credential|bearer|authorization", re.I | re.A)
+#: Words that secrets stand near, and what may be one within REACH characters of them.
+SENSITIVE = re.compile(r"passw|pwd|passphrase|secret|token|(?:api|access|private)[ _-]?key|credential|bearer|authorization", re.I | re.A)
 #: One of these is in every text that a sensitive word is in; finding them is far cheaper.
-STEMS = ("passw", "passphrase", "secret", "token", "key", "credential", "bearer", "authorization")
+STEMS = ("passw", "pwd", "passphrase", "secret", "token", "key", "credential", "bearer", "authorization")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 REACH = 60
+#: The line that a private key follows, the line after it, and the key: long lines and a short rest.
+KEY_BEGIN = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
+KEY_END = "-----END"
+_BREAK = r"(?:\s|\\[nr])+"
+KEY = re.compile(rf"[A-Za-z0-9+/=]{{16,}}(?:{_BREAK}[A-Za-z0-9+/=]{{16,}})*(?:(?:{_BREAK}[A-Za-z0-9+/=]+){{1,2}}(?=(?:{_BREAK})?\Z))?")
 #: Added bytes per character from which a candidate counts as random.
 NOVELTY = 0.5
 #: Characters of the surrounding text on either side that the compressor knows.
@@ -57,26 +63,51 @@ def novelty(text: str, start: int, end: int) -> float:
     return (len(packer.compress(text[start:end].encode())) - len(packer.compress(b""))) / (end - start)
 
 
+def _keys(text: str) -> list[tuple[int, int]]:
+    """The private keys between their first and last lines, or up to the end of the text."""
+    spans = []
+    for m in KEY_BEGIN.finditer(text):
+        end = text.find(KEY_END, m.end())
+        key = KEY.search(text[m.end() : end if end >= 0 else len(text)])
+        if key:
+            spans.append((m.end() + key.start(), m.end() + key.end()))
+    return spans
+
+
+def _near(text: str, words: list[tuple[int, int]]) -> set[tuple[int, int]]:
+    """Candidates within REACH characters after or before one of ``words``."""
+    found = set()
+    runs = [m.span() for m in CANDIDATE.finditer(text)] if words else []
+    last = 0
+    for begin, at in words:
+        for m in CANDIDATE.finditer(text, at, at + REACH + 16):
+            found.add(CANDIDATE.match(text, m.start()).span())
+        for m in CANDIDATE.finditer(text, max(last, begin - REACH - 16), begin):
+            run = runs[bisect_right(runs, (m.start(), len(text))) - 1]
+            found.add((max(run[0], last), m.end()))
+        last = at
+    return found
+
+
 def find_secrets(text: str, threshold: float = NOVELTY) -> list[dict]:
     """The spans of ``text`` that look like secrets, by start: kind, start, end, novelty.
 
-    All matches of the known formats are listed. Other strings near a sensitive word are listed
-    as ``novel`` if they reach ``threshold`` and touch none of those matches.
+    All matches of the known formats are listed. Private keys and other strings
+    near a sensitive word are listed as ``novel`` if they reach ``threshold`` and touch none of
+    those matches.
     """
     spans = []
     lower = text.lower()
-    sensitive = [m.end() for m in SENSITIVE.finditer(text)] if any(stem in lower for stem in STEMS) else []
+    sensitive = [m.span() for m in SENSITIVE.finditer(text)] if any(stem in lower for stem in STEMS) else []
     for order, (kind, pattern, group, least) in enumerate(FORMATS):
         if (kind == "assign" and not sensitive) or (kind == "access" and "AKIA" not in text):
             continue
         spans += [(m.start(), order, kind, m.end()) for m in pattern.finditer(text) if len(m[group]) >= least]
     taken = [(start, end) for start, _, _, end in spans]
-    found = set()
-    for at in sensitive:
-        for m in CANDIDATE.finditer(text, at, at + REACH + 16):
-            start, end = CANDIDATE.match(text, m.start()).span()
-            if (start, end) not in found and not any(a < end and start < b for a, b in taken):
-                found.add((start, end))
+    free = lambda span: not any(a < span[1] and span[0] < b for a, b in taken)
+    found = set(filter(free, _keys(text) if sensitive else []))
+    taken += found
+    found |= set(filter(free, _near(text, sensitive)))
     spans += [(start, len(FORMATS), "novel", end) for start, end in found]
     measured = [{"kind": kind, "start": start, "end": end, "novelty": novelty(text, start, end)} for start, _, kind, end in sorted(spans)]
     return [s for s in measured if s["kind"] != "novel" or s["novelty"] >= threshold]
