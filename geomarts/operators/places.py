@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from geomarts.functions.geo import PLANAR_KM_PER_DEGREE
+from geomarts.functions.order import history_order_key
+from geomarts.operators.history import with_previous
+from geomarts.operators.users import user_latest_city
 
 
 def frequent_places(messages: DataFrame, cell_km: float = 0.5, places: int = 3) -> DataFrame:
@@ -46,24 +49,17 @@ def frequent_places(messages: DataFrame, cell_km: float = 0.5, places: int = 3)
     )
 
 
-def city_transitions(mart: DataFrame) -> DataFrame:
-    """Per user, counts of consecutive city pairs (from_city -> to_city) in the travel history."""
-    hist = mart.select("user_id", "travel_array").where(F.size("travel_array") > 1)
-    steps = hist.select(
-        "user_id",
-        F.explode(
-            F.arrays_zip(
-                F.slice("travel_array", 1, F.size("travel_array") - 1).alias("from_city"),
-                F.slice("travel_array", 2, F.size("travel_array") - 1).alias("to_city"),
-            )
-        ).alias("_s"),
-    )
-    return steps.groupBy("user_id", F.col("_s.from_city").alias("from_city"), F.col("_s.to_city").alias("to_city")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+def city_transitions(messages: DataFrame) -> DataFrame:
+    """Per user, counts of consecutive city pairs (from_city -> to_city) in the travel history.
+
+    Messages are put in order day by day, so no task holds a heavy account's whole history.
+    """
+    rows = messages.select("user_id", "datetime", "message_id", "city")
+    steps = with_previous(rows, history_order_key(), F.col("city"), "from_city").where("from_city is not null")
+    return steps.groupBy("user_id", "from_city", F.col("city").alias("to_city")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def predict_next_city(mart: DataFrame, prior_weight: float = 1.0) -> DataFrame:
+def predict_next_city(messages: DataFrame, prior_weight: float = 1.0) -> DataFrame:
     """Most likely city of each user's next message, from first-order city transitions.
 
     The score of a next city is the user's own count of moves from their current city to it
@@ -72,11 +68,11 @@ def predict_next_city(mart: DataFrame, prior_weight: float = 1.0) -> DataFrame:
     name); ``probability`` is its share of the user's total score. A user whose current city was
     never left by anyone is predicted to stay.
     """
-    trans = city_transitions(mart)
+    trans = city_transitions(messages)
     overall = trans.groupBy("from_city", "to_city").agg(F.sum("n").alias("n"))
     from_total = Window.partitionBy("from_city")
     prior = overall.withColumn("p", F.col("n") / F.sum("n").over(from_total)).select("from_city", "to_city", "p")
-    users = mart.select("user_id", F.col("act_city").alias("from_city"))
+    users = user_latest_city(messages).select("user_id", F.col("act_city").alias("from_city"))
     own = trans.select("user_id", "from_city", "to_city", F.col("n").cast("double").alias("own"))
     cand = (
         users.join(prior, "from_city")

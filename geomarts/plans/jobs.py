@@ -226,7 +226,7 @@ def frequent_places_per_user(spark: SparkSession, tables_dir: str, cell_km: floa
 
 def predict_next_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted city of each user's next message from city transitions."""
-    return places.predict_next_city(user_geo_mart(spark, tables_dir))
+    return places.predict_next_city(_messages(spark, tables_dir))
 
 
 # --- zones ------------------------------------------------------------------------------

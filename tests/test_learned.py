@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 
 from geomarts.functions.geo import PLANAR_KM_PER_DEGREE
 from geomarts.operators.locate import located_messages
-from geomarts.operators.places import frequent_places, predict_next_city
+from geomarts.operators.places import city_transitions, frequent_places, predict_next_city
 from geomarts.operators.users import user_geo_mart
 from geomarts.plans.tables import Tables
 
@@ -42,6 +42,16 @@ def test_frequent_places_match_brute_force(spark, sf0001):
         assert all(abs(a[2] - b[2]) < 1e-12 for a, b in zip(g, want[user]))
 
 
+def test_city_transitions_follow_the_travel_history_without_collecting_it(spark, sf0001):
+    t = Tables(spark, sf0001)
+    msgs = located_messages(t.flat(), t.cities()).cache()
+    want = Counter()
+    for r in user_geo_mart(msgs).collect():
+        want.update((r["user_id"], *step) for step in zip(r["travel_array"], r["travel_array"][1:]))
+    assert {(r["user_id"], r["from_city"], r["to_city"]): r["n"] for r in city_transitions(msgs).collect()} == want
+    assert "collect_list" not in predict_next_city(msgs)._jdf.queryExecution().toString()
+
+
 def test_next_city_beats_staying_put_on_held_out_messages(spark, sf001):
     t = Tables(spark, sf001)
     msgs = located_messages(t.flat(), t.cities())
@@ -54,8 +64,7 @@ def test_next_city_beats_staying_put_on_held_out_messages(spark, sf001):
         "user_id", F.col("city").alias("actual")
     )
     history = ranked.where(F.col("_rev") > 1).join(multi, "user_id", "left_semi").drop("_rev")
-    mart = user_geo_mart(history)
-    pred = predict_next_city(mart).join(held_out, "user_id")
+    pred = predict_next_city(history).join(held_out, "user_id")
     rows = pred.select("act_city", "predicted_city", "actual").collect()
     assert len(rows) > 100
     model = sum(r["predicted_city"] == r["actual"] for r in rows) / len(rows)
