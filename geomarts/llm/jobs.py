@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geomarts.llm.copies import exact_copies
 from geomarts.llm.graphs import nearest_vectors
+from geomarts.llm.idfiles import read_id_files, write_id_files
 from geomarts.llm.licenses import license_notices
 from geomarts.llm.mixture import fit_mixture
 from geomarts.llm.neighbours import near_duplicates
@@ -123,3 +124,10 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def write_token_ids(spark: SparkSession, tables_dir: str, name: str = "word_bpe_49k.json", folder: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's ids, as read from the files written here."""
+    files = work_dir(spark, "llm", "id-files")
+    write_id_files(table(spark, tables_dir, "documents"), tokenizer_file(name, folder), files)
+    return read_id_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
