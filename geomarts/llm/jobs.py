@@ -23,6 +23,7 @@ from geomarts.llm.secrets import KINDS, secret_spans
 from geomarts.llm.storage import table
 from geomarts.llm.tokens import commit_changes, signed_changes, token_counts, token_totals
 from geomarts.llm.toxicity import toxicity_scores
+from geomarts.llm.whitening import whitened_components
 from geomarts.session import work_dir
 
 #: Score from which a text counts as toxic.
@@ -131,3 +132,8 @@ def write_token_ids(spark: SparkSession, tables_dir: str, name: str = "word_bpe_
     files = work_dir(spark, "llm", "id-files")
     write_id_files(table(spark, tables_dir, "documents"), tokenizer_file(name, folder), files)
     return read_id_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the 16 leading principal components, scaled to unit variance."""
+    return whitened_components(table(spark, tables_dir, "embeddings"))
