@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomarts.llm.audit import count_failures, failure_counts, outcomes
 from geomarts.llm.copies import exact_copies
 from geomarts.llm.graphs import nearest_vectors
 from geomarts.llm.idfiles import read_id_files, write_id_files
@@ -20,7 +21,7 @@ from geomarts.llm.neighbours import near_duplicates
 from geomarts.llm.pages import main_texts
 from geomarts.llm.pieces import encode_texts
 from geomarts.llm.secrets import KINDS, secret_spans
-from geomarts.llm.storage import table
+from geomarts.llm.storage import arriving, table
 from geomarts.llm.tokens import commit_changes, signed_changes, token_counts, token_totals
 from geomarts.llm.toxicity import toxicity_scores
 from geomarts.llm.whitening import whitened_components
@@ -137,3 +138,14 @@ def write_token_ids(spark: SparkSession, tables_dir: str, name: str = "word_bpe_
 def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector along the 16 leading principal components, scaled to unit variance."""
     return whitened_components(table(spark, tables_dir, "embeddings"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """What five text filters remove per language, in each order in which they can be applied.
+
+    A batch takes as many files as the cluster has cores, unless ``files_per_batch`` is given.
+    """
+    folder = work_dir(spark, "llm", "filter-audit")
+    docs = arriving(spark, tables_dir, "documents", files_per_batch or spark.sparkContext.defaultParallelism)
+    count_failures(docs, table(spark, tables_dir, "labels"), folder)
+    return outcomes(failure_counts(spark, folder))

@@ -12,6 +12,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def arriving(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
+    """The table ``name`` as a stream of its files."""
+    # As a pattern, the name stands for a single file as well as for a folder of files.
+    files = f"{folder.rstrip('/')}/{{{name}.parquet}}"
+    return spark.readStream.schema(table(spark, folder, name).schema).option("maxFilesPerTrigger", files_per_batch).parquet(files)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
