@@ -12,16 +12,14 @@ of every order.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from geomarts.llm.storage import stored
 from geomarts.sources.tables import batch_version_id, write_table
-from geomarts.streaming.state import read_changes, run_until_caught_up
+from geomarts.streaming.state import add_changes, read_changes, run_until_caught_up
 
 #: Short, repetitive, shouting, with symbols, repeated.
 FILTERS = "ABCDE"
@@ -30,7 +28,8 @@ SPACES = r"[\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 
 COUNTS = T.StructType().add("part", "string").add("fails", "string").add("good", "boolean").add("toxic", "boolean").add("n", "long")
-_ARRIVED = "key binary, part string, fails string, good boolean, toxic boolean, first long, n_first long, n long"
+#: For every text its smallest doc_id so far, and how many rows have it.
+HOLDERS = T.StructType([T.StructField("key", T.BinaryType()), *COUNTS, T.StructField("first", T.LongType())])
 
 
 def own_failures(text: Column) -> Column:
@@ -50,63 +49,66 @@ def own_failures(text: Column) -> Column:
     return F.concat(*[F.when(failed, letter).otherwise("") for letter, failed in fails.items()])
 
 
-def _merged_copies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Documents of one text, part and labels as one row, so that copies don't meet in one task one by one."""
-    keys = ["key", "part", "fails", "good", "toxic"]
-    for rows in frames:
-        alike = rows.groupby(keys, sort=False)
-        rows["n_first"] = (rows["doc_id"] == alike["doc_id"].transform("min")).astype("int64")
-        yield alike.agg(first=("doc_id", "min"), n_first=("n_first", "sum"), n=("doc_id", "size")).reset_index()
-
-
-def _retracted(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed counts of a text's documents. State: its smallest id, and the rows that have it."""
-    rows = [row for frame in frames for row in zip(*[frame[c].tolist() for c in ("part", "fails", "good", "toxic", "first", "n_first", "n")], strict=True)]
-    former, *held = state.get if state.exists else (LAST_ID + 1, [], [], [], [])
-    first = min(former, *(row[4] for row in rows))
-    holders = [(part, good, toxic, n) for part, good, toxic, n in zip(*held, strict=True)]
-    fails, changes = rows[0][1], []
-    if first < former:
-        for part, good, toxic, n in holders:
-            changes += [(part, fails, good, toxic, -n), (part, fails + REPEATED, good, toxic, n)]
-        holders = []
-    for part, _, good, toxic, own, n_first, n in rows:
-        leading = n_first if own == first else 0
-        if leading:
-            changes.append((part, fails, good, toxic, leading))
-            holders.append((part, good, toxic, leading))
-        if n > leading:
-            changes.append((part, fails + REPEATED, good, toxic, n - leading))
-    state.update((first, *map(list, zip(*holders, strict=True))))
-    yield pd.DataFrame(changes, columns=COUNTS.names)
+def _judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Key of the text, part, own failures, labels and doc_id of every document; no text."""
+    marks = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    own = docs.select(
+        F.unhex(F.sha2(text, 256)).alias("key"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("part"), own_failures(text).alias("fails"), F.col("doc_id").cast("long")
+    )
+    labelled = own.join(marks, F.col("doc_id") == F.col("labelled"), "left")
+    return labelled.select("key", "part", "fails", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")], F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"))
+
+
+def changes(judged: DataFrame, holders: DataFrame) -> DataFrame:
+    """Signed counts that follow from newly arrived documents, in the columns of ``HOLDERS`` and ``holds``.
+
+    Rows that hold their text's smallest id are the next ``holders``. Copies are summed up before
+    they meet, so a text that many documents share makes few rows.
+    """
+    alike = [c for c in HOLDERS.names if c not in ("first", "n")]
+    leader = F.min(F.struct("doc_id", "n"))
+    arrived = judged.groupBy(*alike, "doc_id").agg(F.count("*").alias("n")).groupBy(*alike).agg(leader.alias("leader"), F.sum("n").alias("n"))
+    rows = arrived.select(*alike, F.col("leader.doc_id").alias("first"), F.col("leader.n").alias("n_first"), "n", F.lit(False).alias("old")).unionByName(
+        holders.select(*alike, "first", F.col("n").alias("n_first"), "n", F.lit(True).alias("old"))
+    )
+    text = Window.partitionBy("key")
+    rows = rows.withColumn("former", F.min(F.when(F.col("old"), F.col("first"))).over(text)).withColumn("least", F.min("first").over(text))
+    leading = F.when(F.col("first") == F.col("least"), F.col("n_first")).otherwise(0)
+
+    def signed(n: Column, repeated: bool, holds: Column) -> Column:
+        return F.struct(F.concat("fails", F.lit(REPEATED if repeated else "")).alias("fails"), n.alias("n"), holds.alias("holds"))
+
+    none = F.lit(False)
+    new = F.array(signed(leading, False, ~none), signed(F.col("n") - leading, True, none))
+    taken_back = F.array(signed(-F.col("n"), False, none), signed(F.col("n"), True, none))
+    # Former holders change nothing while no smaller id arrives, nor once they have been taken back.
+    changed = rows.where(~F.col("old") | ((F.col("first") == F.col("former")) & (F.col("least") < F.col("former"))))
+    each = changed.withColumn("change", F.explode(F.when(F.col("old"), taken_back).otherwise(new))).where("change.n <> 0")
+    return each.select("key", "part", "good", "toxic", "first", "change.*")
+
+
+def _smallest(holders: DataFrame) -> DataFrame:
+    return holders.withColumn("least", F.min("first").over(Window.partitionBy("key"))).where("first = least")
 
 
 def count_failures(docs: DataFrame, labels: DataFrame, folder: str) -> None:
     """Count the documents of the stream ``docs`` by the filters they fail, until it has caught up.
 
     ``folder`` keeps the progress, the state and the counts, so a later call goes on with the
-    files that have arrived since, and a call that stopped partway is resumed. ``labels`` has
-    doc_id, quality and toxic; repeated labels of a document count as one, 1 before 0.
+    files that have arrived since, and a call that stopped partway is resumed. Null texts and
+    languages count as empty; a document without doc_id comes after all others. ``labels`` has
+    doc_id, quality and toxic; repeated labels of a document count as one, 1 before 0. Further
+    columns are not read.
     """
-    marks = labels.groupBy(F.col("doc_id").alias("labelled")).agg(
-        F.max(F.coalesce(F.col("quality") == 1, F.lit(False))).alias("good"), F.max(F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("toxic")
-    )
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    judged = docs.select(
-        F.unhex(F.sha2(text, 256)).alias("key"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("part"), own_failures(text).alias("fails"), F.col("doc_id").cast("long")
-    ).join(marks, F.col("doc_id") == F.col("labelled"), "left")
-    arrived = judged.select(
-        "key", "part", "fails", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")], F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id")
-    ).mapInPandas(_merged_copies, _ARRIVED)
-    changes = arrived.groupBy("key").applyInPandasWithState(
-        _retracted, COUNTS, "first long, parts array<string>, good array<boolean>, toxic array<boolean>, n array<long>", "append", GroupStateTimeout.NoTimeout
-    )
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy(*COUNTS.names[:-1]).agg(F.sum("n").alias("n"))
-        write_table(summed, f"{folder}/counts", version=batch_version_id(batch_id))
+    def count(batch: DataFrame, batch_id: int) -> None:
+        holders = read_changes(batch.sparkSession, f"{folder}/holders", HOLDERS, batch_id)
+        found = stored(changes(_judged(batch, labels), holders), "audit-changes")
+        add_changes(found.where("holds"), f"{folder}/holders", HOLDERS, batch_id, _smallest)
+        write_table(found.groupBy(*COUNTS.names[:-1]).agg(F.sum("n").alias("n")), f"{folder}/counts", version=batch_version_id(batch_id))
 
-    run_until_caught_up(changes, commit, f"{folder}/progress")
+    run_until_caught_up(docs, count, f"{folder}/progress")
 
 
 def failure_counts(spark: SparkSession, folder: str) -> DataFrame:
