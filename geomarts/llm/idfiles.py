@@ -13,6 +13,7 @@ file starts, and ``ranks`` lists the ids by number.
 
 from __future__ import annotations
 
+import array
 import functools
 import os
 from collections.abc import Iterator
@@ -32,8 +33,10 @@ from geomarts.llm.texts import flat_bytes, slices
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 #: Bits that count of the four bytes from a number's start on, by its length.
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
-#: Letters of the words whose ids a worker remembers.
-HELD_LETTERS = 1 << 26
+#: Words whose ids a worker remembers.
+HELD_WORDS = 1 << 19
+#: Bytes of text encoded at once. The more, the fewer words are looked up again.
+ENCODED_BYTES = 4 << 20
 
 
 def _starts(counts: np.ndarray) -> np.ndarray:
@@ -76,28 +79,26 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.by_word = by_word
         self.known: dict[str, bytes] = {}
-        self.held = 0
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, ``end_id`` after each, and where each text starts."""
         texts = pc.fill_null(texts, "")
         parts = pc.ascii_split_whitespace(texts) if self.by_word else pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
         words = parts.flatten().dictionary_encode()
-        different = words.dictionary.to_pylist()
-        new = [word for word in different if word not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
-            self.held += len(word)
-        ids = [self.known[word] for word in different]
-        if self.held > HELD_LETTERS:
-            self.known, self.held = {}, 0
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, different))
+        new = [at for at, own in enumerate(ids) if own is None]
+        for at, found in zip(new, self.tokenizer.encode_batch_fast([different[at] for at in new], add_special_tokens=False), strict=True):
+            ids[at] = self.known[different[at]] = array.array("I", found.ids).tobytes()
+        if len(self.known) > HELD_WORDS:
+            self.known = dict(zip(different, ids, strict=True))
         return self._joined(ids, words.indices.to_numpy(), np.diff(parts.offsets.to_numpy()), end_id)
 
     @staticmethod
     def _joined(ids: list[bytes], words: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         # The end of a text is one more word.
         flat = np.append(np.frombuffer(b"".join(ids), np.uint32), np.uint32(end_id))
-        lengths = np.array([*(len(own) // 4 for own in ids), 1])
+        lengths = np.append(np.fromiter(map(len, ids), np.int64, len(ids)) // 4, 1)
         ends = np.cumsum(counts)
         words = np.insert(words.astype(np.int64), ends, len(ids))
         own = lengths[words]
@@ -119,7 +120,7 @@ def _encoded(vocabulary: bytes, by_word: bool, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary, by_word)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=ENCODED_BYTES):
                 ids, starts = encoder.encode(part.column("text"), end_id)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(starts)), *pack(ids, starts)], ["doc_id", "n_tokens", "control", "data"])
 
@@ -176,14 +177,14 @@ def write_id_files(docs: DataFrame, vocabulary: bytes, path: str, end_id: int =
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    encoded = stored(texts.mapInArrow(_encoded(vocabulary, by_word, end_id), _ENCODED), "token-ids")
+    encoded = stored(texts.mapInArrow(_encoded(vocabulary, by_word, end_id), _ENCODED), "token-ids", "zstd")
     counts = encoded.select("n_tokens", "control", "data").mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # As many rows as the vocabulary has entries, at most.
     ids = [row["id"] for row in counts.orderBy(F.desc("n"), "id").collect()]
     ranks = np.zeros(max(ids, default=0) + 1, np.uint32)
     ranks[ids] = np.arange(len(ids))
     in_order = encoded.withColumn("tie", F.xxhash64("control", "data")).repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
-    in_order.mapInArrow(_renumbered(ranks), f"{_ENCODED}, file int, before long").write.parquet(f"{path}/documents")
+    in_order.mapInArrow(_renumbered(ranks), f"{_ENCODED}, file int, before long").write.parquet(f"{path}/documents", compression="zstd")
     spark.createDataFrame(list(enumerate(ids)), "number int, id long").coalesce(1).write.parquet(f"{path}/ranks")
     sizes = spark.read.parquet(f"{path}/documents").groupBy("file").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,11 +19,11 @@ def arriving(spark: SparkSession, folder: str, name: str, files_per_batch: int)
     return spark.readStream.schema(table(spark, folder, name).schema).option("maxFilesPerTrigger", files_per_batch).parquet(files)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Later steps read the files instead of repeating the work, also after executors are lost.
     """
     path = work_dir(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
