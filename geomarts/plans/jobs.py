@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators import history, locate, places, quality, reach, sampling, social, users, zones
+from geomarts.operators import history, locate, places, quality, ranking, reach, sampling, social, users, zones
 from geomarts.operators.graph import connected_components
 from geomarts.plans import marts
 from geomarts.plans.tables import Tables
@@ -433,6 +433,23 @@ def backtest_friend_recommendations(spark: SparkSession, tables_dir: str, since=
     return reach.recommendation_backtest(_near_pairs(earlier, t.cities()), new, current)
 
 
+def rank_friend_recommendations(spark: SparkSession, tables_dir: str, outcome_days: int = 14, example_km: float = 3.0) -> DataFrame:
+    """Every user's recommended friends, those first who are most likely to get in contact.
+
+    What makes contact likely is learned from the last ``outcome_days`` arrival days: from all
+    pairs that were within ``example_km`` before them, and which of these have messaged since.
+    """
+    t = _t(spark, tables_dir)
+    _, last = _recent_range(t, None, None)
+    since = last - _dt.timedelta(days=outcome_days - 1)
+    flat, day = t.flat(), F.lit(since).cast("date")
+    earlier, later = flat.where(F.col("date") < day), flat.where(F.col("date") >= day)
+    examples = ranking.pair_traits(_near_pairs(earlier, t.cities(), example_km), earlier, since)
+    model = ranking.fit_contact_model(examples, social.contact_pairs(later))
+    traits = ranking.pair_traits(_near_pairs(flat, t.cities()), flat, last + _dt.timedelta(days=1))
+    return ranking.ranked_friends(model.scored(traits))
+
+
 # --- quality ----------------------------------------------------------------------------
 
 
