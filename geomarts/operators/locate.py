@@ -1,305 +1,16 @@
-"""Nearest-city assignment and the located event tables every mart starts from.
-
-The city list is a small dimension (tens to a few thousand rows). It is read once, behind a
-size check, and turned into constants, so each event finds its nearest city in a projection
-inside the scan's code-generated stage. Events are never shuffled or joined for this step.
-"""
+"""The located event tables every mart starts from: events with their nearest city."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from geomarts.functions.geo import EARTH_RADIUS_KM, haversine_km
+from geomarts.functions.geo import haversine_km
 from geomarts.functions.time import local_time, week_start
-from geomarts.session import checkpoint_root
+from geomarts.operators.city_index import nearest_city
 from geomarts.sources.events import EVENT_KINDS, flatten_messages
 
-# Largest city list embedded as a constant. The cost of the scan grows with
-# events x cities; beyond this many cities a spatial index would be needed instead.
-MAX_CITIES = 20000
-
-
-class CityListTooLarge(ValueError):
-    """The city list exceeds :data:`MAX_CITIES`."""
-
-
-# Up to this many cities the list is kept as constants and ranked by an array of dot products
-# compiled by whole-stage code generation; longer lists are matched by a distributed grid
-# search (:func:`nearest_city_distributed`).
-FAST_CITIES = 64
-# Rows whose two best cities are this close in dot product are decided exactly (see below).
-_TIE_EPS = 1e-12
-
-_CITY_STRUCT = "struct<city:string,city_id:string,city_lat:double,city_lng:double,city_timezone:string>"
-_BEST_STRUCT = "struct<d:double,city:string,city_id:string,city_timezone:string>"
-
-
-def city_rows(cities: DataFrame, max_cities: int = MAX_CITIES) -> list:
-    """The valid cities as driver-side rows sorted by (name, id), read with a bounded ``take``.
-
-    More than ``max_cities`` rows is an error rather than a driver-side collect of unbounded
-    size; the city list is a fixed-size dimension, not data that grows with the log.
-    """
-    rows = cities.select("city", "city_id", "city_lat", "city_lng", "city_timezone").take(max_cities + 1)
-    if len(rows) > max_cities:
-        raise CityListTooLarge(f"more than {max_cities} valid cities")
-    return sorted(rows, key=lambda r: (r["city"], r["city_id"]))
-
-
-def freeze_cities(cities: DataFrame) -> DataFrame:
-    """The valid cities as a local relation, read once, when the list is short.
-
-    Jobs that locate events many times (every micro-batch of a stream) use this so the
-    city list is not re-read from storage each time; reading a local relation runs no job.
-    A list longer than ``FAST_CITIES`` stays a distributed DataFrame.
-    """
-    spark = cities.sparkSession
-    rows = cities.select("city", "city_id", "city_lat", "city_lng", "city_timezone").take(FAST_CITIES + 1)
-    if len(rows) > FAST_CITIES:
-        return cities
-    return spark.createDataFrame(
-        [(r["city_id"], r["city"], r["city_lat"], r["city_lng"], r["city_timezone"]) for r in rows],
-        "city_id STRING, city STRING, city_lat DOUBLE, city_lng DOUBLE, city_timezone STRING",
-    )
-
-
-def _city_literal(r) -> Column:
-    return F.struct(
-        F.lit(r["city"]).cast("string").alias("city"),
-        F.lit(r["city_id"]).cast("string").alias("city_id"),
-        F.lit(float(r["city_lat"])).alias("city_lat"),
-        F.lit(float(r["city_lng"])).alias("city_lng"),
-        F.lit(r["city_timezone"]).cast("string").alias("city_timezone"),
-    )
-
-
-def city_constant(cities: DataFrame, max_cities: int = MAX_CITIES) -> Column:
-    """The valid cities as one constant array of struct(city, city_id, lat, lng, zone), in
-    (name, id) order; Catalyst folds it into a single literal."""
-    rows = city_rows(cities, max_cities)
-    if not rows:
-        return F.array().cast(f"array<{_CITY_STRUCT}>")
-    return F.array(*[_city_literal(r) for r in rows])
-
-
-def _sql_str(v) -> str:
-    if v is None:
-        return "CAST(NULL AS STRING)"
-    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_num(v: float) -> str:
-    return f"{float(v)!r}D"
-
-
-def _sql_haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    """The haversine distance of :func:`geomarts.functions.geo.haversine_km` as SQL text."""
-    a = (
-        f"(POWER(SIN(RADIANS(({lat2}) - ({lat1})) / 2.0D), 2.0D) + "
-        f"COS(RADIANS({lat1})) * COS(RADIANS({lat2})) * POWER(SIN(RADIANS(({lon2}) - ({lon1})) / 2.0D), 2.0D))"
-    )
-    return f"({_sql_num(2.0 * EARTH_RADIUS_KM)} * ASIN(SQRT(CASE WHEN {a} > 1.0D THEN 1.0D ELSE {a} END)))"
-
-
-def _exact_nearest_sql(rows, lat: str, lon: str) -> str:
-    """Exact rule as SQL: smallest (haversine distance, name, id) over every city."""
-    cities = ", ".join(
-        f"named_struct('city', {_sql_str(r['city'])}, 'city_id', {_sql_str(r['city_id'])}, "
-        f"'city_lat', {_sql_num(r['city_lat'])}, 'city_lng', {_sql_num(r['city_lng'])}, "
-        f"'city_timezone', {_sql_str(r['city_timezone'])})"
-        for r in rows
-    )
-    d = _sql_haversine(lat, lon, "c.city_lat", "c.city_lng")
-    return (
-        f"array_min(transform(array({cities}), c -> named_struct('d', {d}, 'city', c.city, "
-        f"'city_id', c.city_id, 'city_timezone', c.city_timezone)))"
-    )
-
-
-def _unit(lat: float, lon: float) -> tuple[float, float, float]:
-    phi, lam = math.radians(lat), math.radians(lon)
-    return math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi)
-
-
-def _neighbour_cells(i: Column, j: Column, n_lon: int) -> Column:
-    """The 3 x 3 block of cells around (i, j), longitude wrapping, no cell listed twice."""
-    if n_lon <= 3:
-        dj = F.sequence(F.lit(0), F.lit(n_lon - 1))
-        base = F.lit(0)
-    else:
-        dj = F.sequence(F.lit(-1), F.lit(1))
-        base = j
-    return F.flatten(
-        F.transform(
-            F.sequence(i - F.lit(1), i + F.lit(1)),
-            lambda a: F.transform(dj, lambda b: F.struct(a.alias("ci"), F.pmod(base + b, F.lit(n_lon)).alias("cj"))),
-        )
-    )
-
-
-def nearest_city_distributed(
-    points: DataFrame, cities: DataFrame, lat: str = "lat", lon: str = "lon", cell_deg: float | None = None
-) -> DataFrame:
-    """Exact nearest city for city lists too long to keep as constants.
-
-    Distinct positions are matched against the cities of the 3 x 3 grid cells around them.
-    A position is settled when its best candidate is closer than the edge of that block:
-    every city outside lies at least that far away (beyond a band edge by the latitude gap,
-    beyond a boundary meridian by ``asin(sin(dlon) cos(lat))``). Unsettled positions try again
-    on a grid three times coarser, until one block covers the sphere, so a position is copied
-    at most nine times per round over about log3(180 / cell) rounds. Each round's result is
-    checkpointed to the shared checkpoint folder. The answer is joined back to the rows on
-    (lat, lon), so a position shared by many rows is searched once.
-    """
-    spark = points.sparkSession
-    checkpoint_root(spark)
-    if cell_deg is None:
-        cell_deg = min(30.0, max(0.1, math.sqrt(41253.0 / max(cities.count(), 1))))
-    located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    pending = located.select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).distinct()
-    settled = spark.createDataFrame(
-        [], "_lat DOUBLE, _lon DOUBLE, _best STRUCT<d: DOUBLE, city: STRING, city_id: STRING, city_timezone: STRING>"
-    )
-    size = cell_deg
-    while True:
-        n_lat = int(math.ceil(180.0 / size))
-        n_lon = max(1, int(math.floor(360.0 / size)))
-        w = 360.0 / n_lon
-        covers = n_lat <= 3 and n_lon <= 3
-
-        def lat_cell(c, n_lat=n_lat, size=size):
-            return F.least(F.floor((c + F.lit(90.0)) / F.lit(size)).cast("int"), F.lit(n_lat - 1))
-
-        def lon_cell(c, n_lon=n_lon, w=w):
-            return F.pmod(F.floor((c + F.lit(180.0)) / F.lit(w)).cast("int"), F.lit(n_lon))
-
-        city_cells = cities.select(
-            lat_cell(F.col("city_lat")).alias("ci"),
-            lon_cell(F.col("city_lng")).alias("cj"),
-            "city",
-            "city_id",
-            "city_lat",
-            "city_lng",
-            "city_timezone",
-        )
-        probes = pending.select(
-            "_lat", "_lon", F.explode(_neighbour_cells(lat_cell(F.col("_lat")), lon_cell(F.col("_lon")), n_lon)).alias("_c")
-        )
-        cand = probes.join(city_cells, (F.col("_c.ci") == F.col("ci")) & (F.col("_c.cj") == F.col("cj"))).select(
-            "_lat",
-            "_lon",
-            F.struct(
-                haversine_km(F.col("_lat"), F.col("_lon"), F.col("city_lat"), F.col("city_lng")).alias("d"),
-                "city",
-                "city_id",
-                "city_timezone",
-            ).alias("_s"),
-        )
-        best = cand.groupBy("_lat", "_lon").agg(F.min("_s").alias("_best"))
-        if covers:
-            settled = settled.unionByName(best)
-            break
-        i = lat_cell(F.col("_lat")).cast("double")
-        lat_lo = (i - F.lit(1.0)) * F.lit(size) - F.lit(90.0)
-        lat_hi = (i + F.lit(2.0)) * F.lit(size) - F.lit(90.0)
-        lat_gap = F.least(
-            F.when(lat_lo <= F.lit(-90.0), F.lit(1e9)).otherwise(F.col("_lat") - lat_lo),
-            F.when(lat_hi >= F.lit(90.0), F.lit(1e9)).otherwise(lat_hi - F.col("_lat")),
-        )
-        offset = F.col("_lon") + F.lit(180.0) - lon_cell(F.col("_lon")).cast("double") * F.lit(w)
-        lon_gap = F.lit(1e9) if n_lon <= 3 else F.least(offset + F.lit(w), F.lit(2.0 * w) - offset)
-        lat_km = F.radians(lat_gap) * F.lit(EARTH_RADIUS_KM)
-        lon_km = F.asin(F.sin(F.radians(F.least(lon_gap, F.lit(90.0)))) * F.cos(F.radians(F.col("_lat")))) * F.lit(
-            EARTH_RADIUS_KM
-        )
-        bound = F.least(lat_km, lon_km) * F.lit(1.0 - 1e-9)
-        done = best.where(F.col("_best.d") < bound).select("_lat", "_lon", "_best").checkpoint()
-        settled = settled.unionByName(done)
-        pending = pending.join(done.select("_lat", "_lon"), ["_lat", "_lon"], "left_anti").checkpoint()
-        if pending.limit(1).count() == 0:
-            break
-        size = size * 3.0
-    out = located.join(settled, (located[lat] == settled["_lat"]) & (located[lon] == settled["_lon"]))
-    return out.select(
-        *[located[c] for c in points.columns],
-        F.col("_best.city").alias("city"),
-        F.col("_best.city_id").alias("city_id"),
-        F.col("_best.city_timezone").alias("city_timezone"),
-        F.col("_best.d").alias("distance_km"),
-    )
-
-
-def nearest_city(points: DataFrame, cities: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Add ``city, city_id, city_timezone, distance_km`` of the nearest valid city.
-
-    Points need non-null coordinates (others are dropped). Ties in distance go to the smaller
-    city name, then the smaller city id. No cities means no rows. The distance has no cut-off.
-
-    The great-circle distance falls as the dot product of the two unit vectors rises, so the
-    cities are ranked by one multiply-add per city over constant vectors, and the haversine
-    distance is computed for the winner only. Where the two best dot products lie within
-    1e-12 of each other (an exact tie, or a difference below the rounding error of the
-    ranking), the row is decided by the exact rule over haversine distances instead.
-
-    The expressions are generated as SQL text and parsed once, which keeps building the plan
-    cheap. A list of more than ``FAST_CITIES`` cities is matched by the distributed grid search
-    instead, which has no size limit and gives the same answer.
-    """
-    rows = sorted(
-        cities.select("city", "city_id", "city_lat", "city_lng", "city_timezone").take(FAST_CITIES + 1),
-        key=lambda r: (r["city"], r["city_id"]),
-    )
-    if len(rows) > FAST_CITIES:
-        return nearest_city_distributed(points, cities, lat, lon)
-    la, lo = f"`{lat}`", f"`{lon}`"
-    located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    out_cols = [*points.columns, "city", "city_id", "city_timezone", "distance_km"]
-    if not rows:
-        return located.select(
-            *points.columns,
-            F.lit(None).cast("string").alias("city"),
-            F.lit(None).cast("string").alias("city_id"),
-            F.lit(None).cast("string").alias("city_timezone"),
-            F.lit(None).cast("double").alias("distance_km"),
-        ).where(F.lit(False))
-    px = f"(COS(RADIANS({la})) * COS(RADIANS({lo})))"
-    py = f"(COS(RADIANS({la})) * SIN(RADIANS({lo})))"
-    pz = f"SIN(RADIANS({la}))"
-    terms = []
-    for r in rows:
-        cx, cy, cz = _unit(r["city_lat"], r["city_lng"])
-        terms.append(f"{px} * {_sql_num(cx)} + {py} * {_sql_num(cy)} + {pz} * {_sql_num(cz)}")
-    dots = F.expr("array(" + ", ".join(terms) + ")").alias("_dots")
-    pos = "CAST(array_position(_dots, array_max(_dots)) AS INT)"
-
-    def pick(field: str, fmt) -> str:
-        return f"element_at(array({', '.join(fmt(r[field]) for r in rows)}), {pos})"
-
-    d = _sql_haversine(la, lo, pick("city_lat", _sql_num), pick("city_lng", _sql_num))
-    fast = (
-        f"named_struct('d', {d}, 'city', {pick('city', _sql_str)}, 'city_id', {pick('city_id', _sql_str)}, "
-        f"'city_timezone', {pick('city_timezone', _sql_str)})"
-    )
-    ambiguous = (
-        "(size(_dots) - size(array_remove(_dots, array_max(_dots))) > 1 OR "
-        "(array_max(array_remove(_dots, array_max(_dots))) IS NOT NULL AND "
-        f"array_max(_dots) - array_max(array_remove(_dots, array_max(_dots))) <= {_sql_num(_TIE_EPS)}))"
-    )
-    best = F.expr(f"CASE WHEN {ambiguous} THEN {_exact_nearest_sql(rows, la, lo)} ELSE {fast} END").alias("_best")
-    located = located.select(*points.columns, dots).select(*points.columns, best)
-    return located.select(
-        *points.columns,
-        F.col("_best.city").alias("city"),
-        F.col("_best.city_id").alias("city_id"),
-        F.col("_best.city_timezone").alias("city_timezone"),
-        F.col("_best.d").alias("distance_km"),
-    ).select(*out_cols)
-
-
 MESSAGE_COLUMNS = ["user_id", "message_id", "datetime", "date", "lat", "lon", "city", "city_timezone", "distance_km"]
 
 
@@ -428,29 +139,21 @@ def nearest_city_for_positions(positions: DataFrame, cities: DataFrame) -> DataF
     return nearest_city(positions, cities).select("user_id", "city", "city_timezone", "distance_km")
 
 
-def city_distance_matrix(cities: DataFrame) -> DataFrame:
+def city_distance_matrix(cities: DataFrame, blocks: int = 16) -> DataFrame:
     """Great-circle distance between every ordered pair of distinct valid city rows.
 
-    The city list is a fixed-size dimension; its n(n-1) pairs come from exploding the same
-    constant array used for nearest-city assignment, so no join is planned.
+    All n(n-1) pairs are the result. They are made block by block: a city meets the others in
+    ``blocks`` groups, which spreads the pairs over as many tasks.
     """
-    arr = city_constant(cities)
-    a = cities.select(
-        F.col("city_id").alias("from_city_id"),
-        F.col("city").alias("from_city"),
-        F.col("city_lat").alias("_lat"),
-        F.col("city_lng").alias("_lng"),
-    )
-    return (
-        a.withColumn("_to", F.explode(arr))
-        .where(F.col("_to.city_id") != F.col("from_city_id"))
-        .select(
-            "from_city_id",
-            "from_city",
-            F.col("_to.city_id").alias("to_city_id"),
-            F.col("_to.city").alias("to_city"),
-            haversine_km("_lat", "_lng", F.col("_to.city_lat"), F.col("_to.city_lng")).alias("distance_km"),
-        )
+    columns = ["city_id", "city", "city_lat", "city_lng"]
+    start = cities.select(*[F.col(c).alias(f"from_{c}") for c in columns], F.explode(F.lit(list(range(blocks)))).alias("block"))
+    end = cities.select(*[F.col(c).alias(f"to_{c}") for c in columns], F.pmod(F.hash("city_id"), F.lit(blocks)).alias("block"))
+    return start.join(end, "block").where("from_city_id <> to_city_id").select(
+        "from_city_id",
+        "from_city",
+        "to_city_id",
+        "to_city",
+        haversine_km("from_city_lat", "from_city_lng", "to_city_lat", "to_city_lng").alias("distance_km"),
     )
 
 

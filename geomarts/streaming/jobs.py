@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geomarts.operators.locate import events_from_messages, freeze_cities, located_messages, located_other_events
+from geomarts.operators.locate import events_from_messages, located_messages, located_other_events
 from geomarts.operators.social import contact_pairs, distinct_subscriptions
 from geomarts.operators.users import user_latest_city, latest_user_positions
 from geomarts.operators.zones import ZONE_MART_COLUMNS, zone_week_counts
@@ -110,8 +110,6 @@ def stream_zone_week_counts(
     """Weekly zone counts kept current as event files arrive; returns the output table."""
     messages_path, counts_path, checkpoint = _paths(state_dir, "messages", "zone_counts", "checkpoint")
 
-    cities = freeze_cities(cities)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         flat = flatten_events(batch)
         before, after = merge_messages(spark, messages_path, located_messages(flat, cities), batch_id)
@@ -139,8 +137,6 @@ def stream_user_current_city(
     """Each user's current city and local time kept current as messages stream in."""
     messages_path, out_path, checkpoint = _paths(state_dir, "messages", "current_city", "checkpoint")
 
-    cities = freeze_cities(cities)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         _, after = merge_messages(spark, messages_path, located_messages(flatten_events(batch), cities), batch_id)
         latest = user_latest_city(after).withColumn("batch", F.lit(batch_id))
@@ -193,8 +189,6 @@ def stream_friend_recommendations(
         state_dir, "messages", "subscriptions", "contacts", "positions", "recommendations", "checkpoint"
     )
 
-    cities = freeze_cities(cities)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         flat = flatten_events(batch)
         _, after = merge_messages(spark, messages_path, located_messages(flat, cities), batch_id)

@@ -211,36 +211,3 @@ def test_next_city_prediction_covers_every_user(spark, sf001):
     assert pred.count() == mart.count() == pred.select("user_id").distinct().count()
     assert pred.where(F.col("predicted_city").isNull()).count() == 0
     assert pred.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
-
-
-def _brute_nearest(cities, lat, lon):
-    best = None
-    for cid, name, cla, clo in cities:
-        p1, p2 = math.radians(lat), math.radians(cla)
-        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(clo - lon) / 2) ** 2
-        d = 2 * 6371.0 * math.asin(math.sqrt(min(1.0, h)))
-        key = (d, name, cid)
-        if best is None or key < best:
-            best = key
-    return best
-
-
-def test_long_city_lists_use_the_distributed_search_and_stay_exact(spark):
-    from geomarts.operators.locate import FAST_CITIES, nearest_city
-
-    rng = random.Random(11)
-    # A made-up worldwide city list, longer than the constant path takes.
-    cities = [(str(k), f"c{k:03d}", rng.uniform(-80, 80), rng.uniform(-180, 180)) for k in range(200)]
-    assert len(cities) > FAST_CITIES
-    cdf = spark.createDataFrame(
-        [(c[0], c[1], c[2], c[3], None) for c in cities],
-        "city_id STRING, city STRING, city_lat DOUBLE, city_lng DOUBLE, city_timezone STRING",
-    )
-    pts = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(300)]
-    pts += [(90.0, 0.0), (-90.0, 45.0), (0.0, 180.0), (0.0, -180.0), (12.5, 179.9999), (-89.9, -179.9)]
-    pdf = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pts)], "pid BIGINT, lat DOUBLE, lon DOUBLE")
-    got = {r["pid"]: (r["city"], r["distance_km"]) for r in nearest_city(pdf, cdf).collect()}
-    assert len(got) == len(pts)
-    for i, (a, b) in enumerate(pts):
-        d, name, _ = _brute_nearest(cities, a, b)
-        assert got[i][0] == name and abs(got[i][1] - d) < 1e-6
