@@ -8,6 +8,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geomarts.functions.time import week_start
 from geomarts.operators.locate import (
@@ -22,6 +23,7 @@ from geomarts.operators.zones import ZONE_MART_COLUMNS, zone_week_counts
 from geomarts.plans.marts import build_friend_mart
 from geomarts.sources.events import restrict_dates
 from geomarts.sources.tables import ledger_entries, ledger_record, path_exists, read_table, write_table
+from geomarts.streaming.state import add_changes, newest, read_changes
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +76,19 @@ def refresh_marts(
 
 # --- incremental user mart --------------------------------------------------------------
 
+#: The stored mart: for every merge, the rows of the users it touched. ``batch`` numbers the merges.
+_STORED_MART = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("act_city", T.StringType()),
+        T.StructField("home_city", T.StringType()),
+        T.StructField("travel_count", T.LongType()),
+        T.StructField("travel_array", T.ArrayType(T.StringType())),
+        T.StructField("local_time", T.TimestampNTZType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
 
 def _store_paths(store: str) -> tuple[str, str, str]:
     s = store.rstrip("/")
@@ -95,6 +110,15 @@ def _read_history(located: DataFrame, history: str) -> DataFrame:
     return located.sparkSession.read.schema(located.select(*MESSAGE_COLUMNS).schema).parquet(history)
 
 
+def read_user_store(spark: SparkSession, store: str) -> DataFrame:
+    """The user mart as the merges so far have left it: every user's latest row."""
+    return newest(read_changes(spark, _store_paths(store)[1], _STORED_MART)).select(*USER_MART_COLUMNS)
+
+
+def _store_rows(rows: DataFrame, mart: str, batch: int) -> None:
+    add_changes(rows.withColumn("batch", F.lit(batch).cast("long")), mart, _STORED_MART, batch, newest)
+
+
 def init_user_store(spark: SparkSession, store: str, flat_events: DataFrame, cities: DataFrame, start, end) -> DataFrame:
     """Create a user-mart store from arrival days [start, end]: the located-message history
     (partitioned by arrival day), the mart itself and the ledger of merged days."""
@@ -103,10 +127,10 @@ def init_user_store(spark: SparkSession, store: str, flat_events: DataFrame, cit
     days = [r["date"] for r in flat.select("date").distinct().collect()]
     located = located_messages(flat, cities)
     _write_history(located, history)
-    write_table(user_geo_mart(_read_history(located, history)), mart)
+    _store_rows(user_geo_mart(_read_history(located, history)), mart, 0)
     for d in days:
         ledger_record(spark, ledger, str(d))
-    return read_table(spark, mart)
+    return read_user_store(spark, store)
 
 
 def merge_user_day(spark: SparkSession, store: str, flat_events: DataFrame, cities: DataFrame, day) -> DataFrame:
@@ -115,33 +139,30 @@ def merge_user_day(spark: SparkSession, store: str, flat_events: DataFrame, citi
     The day's located messages are added to the history (a rerun replaces the same
     partition). Only users with a message that day are recomputed, from their whole history,
     so a late message takes its place by datetime and a re-delivered copy of an earlier
-    message collapses exactly as in a full rebuild. Their rows replace the old ones in a new
-    version of the mart; everyone else's rows are carried over. A day already in the ledger is
-    skipped, so merging it twice changes nothing.
+    message collapses exactly as in a full rebuild. Only their rows are written; they take the
+    place of the users' earlier rows when the mart is read, and now and then the mart is written
+    whole, which bounds the rows to read. A day already in the ledger is skipped, so merging it
+    twice changes nothing. A merge that stopped before the ledger was written is done again.
     """
     history, mart, ledger = _store_paths(store)
-    day = str(day)
-    if day in ledger_entries(spark, ledger):
-        return read_table(spark, mart)
+    day, merged = str(day), ledger_entries(spark, ledger)
+    if day in merged:
+        return read_user_store(spark, store)
     d = _dt.date.fromisoformat(day)
     new = located_messages(restrict_dates(flat_events, d, d), cities)
     _write_history(new, history)
     touched = _read_history(new, history).where(F.col("date") == F.lit(d)).select("user_id").distinct()
     hist = _read_history(new, history).join(touched, "user_id", "left_semi")
-    recomputed = user_geo_mart(dedupe_located_messages(hist))
-    old = read_table(spark, mart).select(*USER_MART_COLUMNS)
-    merged = old.join(touched, "user_id", "left_anti").unionByName(recomputed.select(*USER_MART_COLUMNS))
-    write_table(merged, mart)
+    _store_rows(user_geo_mart(dedupe_located_messages(hist)), mart, len(merged) + 1)
     ledger_record(spark, ledger, day)
-    return read_table(spark, mart)
+    return read_user_store(spark, store)
 
 
 def merge_user_days(spark: SparkSession, store: str, flat_events: DataFrame, cities: DataFrame, days) -> DataFrame:
     """Merge arrival days one after another, in order; returns the mart after the last."""
-    out = None
     for d in sorted(str(x) for x in days):
-        out = merge_user_day(spark, store, flat_events, cities, d)
-    return out if out is not None else read_table(spark, _store_paths(store)[1])
+        merge_user_day(spark, store, flat_events, cities, d)
+    return read_user_store(spark, store)
 
 
 # --- zone-week backfill -----------------------------------------------------------------
