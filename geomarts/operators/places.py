@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from geomarts.functions.geo import PLANAR_KM_PER_DEGREE
-from geomarts.functions.order import history_order_key
+from geomarts.functions.order import history_order_key, latest_order_key
 from geomarts.operators.history import with_previous
-from geomarts.operators.users import user_latest_city
 
 
 def frequent_places(messages: DataFrame, cell_km: float = 0.5, places: int = 3) -> DataFrame:
@@ -49,49 +48,43 @@ def frequent_places(messages: DataFrame, cell_km: float = 0.5, places: int = 3)
     )
 
 
-def city_transitions(messages: DataFrame) -> DataFrame:
-    """Per user, counts of consecutive city pairs (from_city -> to_city) in the travel history.
+def city_steps(messages: DataFrame) -> DataFrame:
+    """Every message's ``city`` with those of the user's last two messages, ``at`` and ``before``.
 
     Messages are put in order day by day, so no task holds a heavy account's whole history.
     """
     rows = messages.select("user_id", "datetime", "message_id", "city")
-    steps = with_previous(rows, history_order_key(), F.col("city"), "from_city").where("from_city is not null")
-    return steps.groupBy("user_id", "from_city", F.col("city").alias("to_city")).agg(F.count(F.lit(1)).alias("n"))
+    rows = with_previous(rows, history_order_key(), F.col("city"), "at")
+    rows = with_previous(rows, history_order_key(), F.struct("city", "at"), "_last")
+    return rows.withColumn("before", F.col("_last.at")).drop("_last")
 
 
-def predict_next_city(messages: DataFrame, prior_weight: float = 1.0) -> DataFrame:
-    """Most likely city of each user's next message, from first-order city transitions.
+def _situation(at: str, before: str) -> list[Column]:
+    """What decides where a user goes next: whether they have just come here, and whether it is their usual city."""
+    return [F.coalesce(F.col(at) != F.col(before), F.lit(False)).alias("arrived"), (F.col(at) == F.col("usual")).alias("is_usual")]
 
-    The score of a next city is the user's own count of moves from their current city to it
-    plus ``prior_weight`` times the share of all users' moves from that city going there; the
-    user's staying put is a transition like any other. The best score wins (ties to the smaller
-    name); ``probability`` is its share of the user's total score. A user whose current city was
-    never left by anyone is predicted to stay.
+
+def predict_next_city(messages: DataFrame) -> DataFrame:
+    """Most likely city of each user's next message: user_id, act_city, predicted_city and probability.
+
+    A user can stay, go back to where they were before, or go to their usual city, from which
+    they have sent most messages. How likely each is depends on whether they have just come to
+    their current city and whether it is the usual one. These shares are counted over the moves of
+    all users; ``probability`` is the share of the choice made.
     """
-    trans = city_transitions(messages)
-    overall = trans.groupBy("from_city", "to_city").agg(F.sum("n").alias("n"))
-    from_total = Window.partitionBy("from_city")
-    prior = overall.withColumn("p", F.col("n") / F.sum("n").over(from_total)).select("from_city", "to_city", "p")
-    users = user_latest_city(messages).select("user_id", F.col("act_city").alias("from_city"))
-    own = trans.select("user_id", "from_city", "to_city", F.col("n").cast("double").alias("own"))
-    cand = (
-        users.join(prior, "from_city")
-        .join(own, ["user_id", "from_city", "to_city"], "full")
-        .select("user_id", "from_city", "to_city", (F.coalesce("own", F.lit(0.0)) + F.lit(prior_weight) * F.coalesce("p", F.lit(0.0))).alias("score"))
-    )
-    cand = users.join(cand, ["user_id", "from_city"])
-    best = cand.groupBy("user_id", "from_city").agg(
-        F.min_by("to_city", F.struct(-F.col("score"), F.col("to_city"))).alias("_pick"),
-        F.max("score").alias("_best"),
-        F.sum("score").alias("_total"),
-    )
-    scored = best.select(
-        "user_id",
-        F.col("from_city").alias("act_city"),
-        F.col("_pick").alias("predicted_city"),
-        F.when(F.col("_total") > 0, F.col("_best") / F.col("_total")).alias("probability"),
-    )
-    stay = users.join(scored.select("user_id"), "user_id", "left_anti").select(
-        "user_id", F.col("from_city").alias("act_city"), F.col("from_city").alias("predicted_city"), F.lit(None).cast("double").alias("probability")
+    steps = city_steps(messages)
+    visits = messages.groupBy("user_id", "city").agg(F.count("*").alias("n"))
+    usual = visits.groupBy("user_id").agg(F.min_by("city", F.struct(-F.col("n"), "city")).alias("usual"))
+    moves = steps.where("at is not null").join(usual, "user_id")
+    shares = moves.groupBy(*_situation("at", "before")).agg(
+        F.avg((F.col("city") == F.col("at")).cast("double")).alias("stay"),
+        F.avg(F.coalesce(F.col("city") == F.col("before"), F.lit(False)).cast("double")).alias("back"),
+        F.avg((F.col("city") == F.col("usual")).cast("double")).alias("home"),
     )
-    return scored.unionByName(stay)
+    now = steps.groupBy("user_id").agg(F.max_by(F.struct("city", "at"), latest_order_key()).alias("last")).join(usual, "user_id")
+    now = now.select("user_id", F.col("last.city").alias("act_city"), F.col("last.at").alias("before"), "usual")
+    # At most four rows, one per situation.
+    known = now.select("*", *_situation("act_city", "before")).join(F.broadcast(shares), ["arrived", "is_usual"], "left")
+    choices = [("stay", "act_city"), ("back", "before"), ("home", "usual")]
+    best = F.greatest(*[F.when(F.col(city).isNotNull(), F.struct(F.coalesce(share, F.lit(0.0)).alias("probability"), F.lit(-i).alias("order"), F.col(city).alias("city"))) for i, (share, city) in enumerate(choices)])
+    return known.withColumn("best", best).select("user_id", "act_city", F.col("best.city").alias("predicted_city"), F.when(F.col("stay").isNotNull(), F.col("best.probability")).alias("probability"))

@@ -3,7 +3,9 @@ next-city predictor by held-out accuracy."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import os
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from pyspark.sql.window import Window
 
 from geomarts.functions.geo import PLANAR_KM_PER_DEGREE
 from geomarts.operators.locate import located_messages
-from geomarts.operators.places import city_transitions, frequent_places, predict_next_city
+from geomarts.operators.places import city_steps, frequent_places, predict_next_city
 from geomarts.operators.users import user_geo_mart
 from geomarts.plans.tables import Tables
+from sparkfixtures import data_root
 
 
 def test_frequent_places_match_brute_force(spark, sf0001):
@@ -42,32 +45,32 @@ def test_frequent_places_match_brute_force(spark, sf0001):
         assert all(abs(a[2] - b[2]) < 1e-12 for a, b in zip(g, want[user]))
 
 
-def test_city_transitions_follow_the_travel_history_without_collecting_it(spark, sf0001):
+def test_city_steps_follow_the_travel_history_without_collecting_it(spark, sf0001):
     t = Tables(spark, sf0001)
     msgs = located_messages(t.flat(), t.cities()).cache()
     want = Counter()
     for r in user_geo_mart(msgs).collect():
-        want.update((r["user_id"], *step) for step in zip(r["travel_array"], r["travel_array"][1:]))
-    assert {(r["user_id"], r["from_city"], r["to_city"]): r["n"] for r in city_transitions(msgs).collect()} == want
+        cities = [None, None, *r["travel_array"]]
+        want.update((r["user_id"], *step) for step in zip(cities, cities[1:], cities[2:]))
+    assert Counter((r["user_id"], r["before"], r["at"], r["city"]) for r in city_steps(msgs).collect()) == want
     assert "collect_list" not in predict_next_city(msgs)._jdf.queryExecution().toString()
 
 
-def test_next_city_beats_staying_put_on_held_out_messages(spark, sf001):
-    t = Tables(spark, sf001)
-    msgs = located_messages(t.flat(), t.cities())
-    order = Window.partitionBy("user_id").orderBy(
-        F.col("datetime").desc_nulls_first(), F.col("message_id").desc_nulls_first(), F.col("city").desc()
-    )
-    ranked = msgs.withColumn("_rev", F.row_number().over(order))
-    multi = ranked.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 3)
-    held_out = ranked.where(F.col("_rev") == 1).join(multi, "user_id", "left_semi").select(
-        "user_id", F.col("city").alias("actual")
-    )
-    history = ranked.where(F.col("_rev") > 1).join(multi, "user_id", "left_semi").drop("_rev")
-    pred = predict_next_city(history).join(held_out, "user_id")
-    rows = pred.select("act_city", "predicted_city", "actual").collect()
-    assert len(rows) > 100
-    model = sum(r["predicted_city"] == r["actual"] for r in rows) / len(rows)
-    stay = sum(r["act_city"] == r["actual"] for r in rows) / len(rows)
-    assert model >= stay - 0.02, (model, stay)
-    assert model > 0.5, model
+def test_next_city_of_hand_worked_users(spark):
+    """Made-up users: most go back home after one message from elsewhere; user 9 has just arrived in b."""
+    trips = {user: "aabaabaaba" for user in range(8)} | {8: "ccc", 9: "aaab", 10: "b"}
+    rows = [(u, i, dt.datetime(2025, 3, 1 + i), city) for u, cities in trips.items() for i, city in enumerate(cities)]
+    found = {r.user_id: r for r in predict_next_city(spark.createDataFrame(rows, "user_id long, message_id long, datetime timestamp_ntz, city string")).collect()}
+    assert {u: r.predicted_city for u, r in found.items()} == {u: "a" for u in range(8)} | {8: "c", 9: "a", 10: "b"}
+    assert found[9].act_city == "b" and found[9].probability == 1.0
+
+
+def test_next_city_beats_staying_put_on_held_out_messages(spark):
+    t = Tables(spark, os.path.join(data_root(), "sf0.1"))
+    msgs = located_messages(t.flat(), t.cities()).where("datetime is not null")
+    order = Window.partitionBy("user_id").orderBy(F.desc("datetime"), F.col("message_id").desc_nulls_first(), F.desc("city"))
+    ranked = msgs.withColumn("_rev", F.row_number().over(order)).cache()
+    held_out = ranked.where("_rev = 1").select("user_id", F.col("city").alias("actual"))
+    rows = predict_next_city(ranked.where("_rev > 1").drop("_rev")).join(held_out, "user_id").toPandas()
+    stay, model = (rows["act_city"] == rows["actual"]).mean(), (rows["predicted_city"] == rows["actual"]).mean()
+    assert len(rows) > 10_000 and model >= stay + 0.015, (len(rows), model, stay)
