@@ -9,43 +9,53 @@ from pyspark.sql.window import Window
 from geomarts.functions.geo import PLANAR_KM_PER_DEGREE
 from geomarts.functions.order import history_order_key, latest_order_key
 from geomarts.operators.history import with_previous
+from geomarts.session import checkpoint_root
+
+
+def _column(lon: Column, row: Column, step: float) -> Column:
+    """Number of the cell of a latitude row that holds a longitude; cells stay roughly square."""
+    return F.floor(lon * F.greatest(F.cos(F.radians((row + 0.5) * step)), F.lit(1e-6)) / step)
+
+
+def _busiest_neighbours(cells: DataFrame, step: float) -> DataFrame:
+    """For every cell the busiest of itself and the up to eight cells around it, as ``towards``."""
+    rows = cells.select("user_id", "cell", "lon", F.explode(F.array(*[F.col("cell.row") + i for i in (-1, 0, 1)])).alias("row"))
+    around = rows.select("user_id", "cell", F.explode(F.array(*[F.struct("row", (_column(F.col("lon"), F.col("row"), step) + i).alias("column")) for i in (-1, 0, 1)])).alias("near"))
+    met = around.join(cells.select("user_id", F.col("cell").alias("near"), "visits"), ["user_id", "near"])
+    return met.groupBy("user_id", "cell").agg(F.min_by("near", F.struct(-F.col("visits"), "near")).alias("towards"))
 
 
 def frequent_places(messages: DataFrame, cell_km: float = 0.5, places: int = 3) -> DataFrame:
     """Each user's ``places`` most visited places and their share of the user's messages.
 
-    A place is a grid cell of about ``cell_km`` (latitude step ``cell_km / 111`` degrees, the
-    longitude step widened by 1 / cos(latitude) so cells stay roughly square). Its position is
-    the mean of the messages in it and its city the most frequent nearest city. Cells are
-    aggregated with partial aggregation, so a user who always writes from one spot costs one
-    row per task; the per-user ranking then runs over cells, not messages.
+    Positions are counted in cells of about ``cell_km``. Each cell belongs with the busiest cell
+    around it, and so on up to one that no neighbour exceeds. All cells that lead to the same
+    peak are one place, so a place on the edge of two cells isn't counted as two. A place's
+    position is the mean of its messages, and its city the most frequent one at its peak.
+
+    Cells are counted before the shuffle, so a user who always writes from one spot costs one
+    row per task, and everything after runs over cells, not messages.
     """
     step = cell_km / PLANAR_KM_PER_DEGREE
-    lat_cell = F.floor(F.col("lat") / F.lit(step)).cast("long")
-    cos_lat = F.greatest(F.cos(F.radians((lat_cell.cast("double") + 0.5) * F.lit(step))), F.lit(1e-6))
-    lon_cell = F.floor(F.col("lon") * cos_lat / F.lit(step)).cast("long")
-    cells = messages.groupBy("user_id", lat_cell.alias("_la"), lon_cell.alias("_lo")).agg(
-        F.count(F.lit(1)).alias("visits"),
-        F.avg("lat").alias("lat"),
-        F.avg("lon").alias("lon"),
-        F.mode("city").alias("city"),
-    )
-    per_user = Window.partitionBy("user_id")
-    ranked = Window.partitionBy("user_id").orderBy(F.col("visits").desc(), F.col("_la"), F.col("_lo"))
-    return (
-        cells.withColumn("_total", F.sum("visits").over(per_user))
-        .withColumn("place", F.row_number().over(ranked).cast("long"))
-        .where(F.col("place") <= places)
-        .select(
-            "user_id",
-            "place",
-            "lat",
-            "lon",
-            "city",
-            "visits",
-            (F.col("visits") / F.col("_total")).alias("share"),
-        )
-    )
+    row = F.floor(F.col("lat") / step)
+    cell = F.struct(row.alias("row"), _column(F.col("lon"), row, step).alias("column"))
+    checkpoint_root(messages.sparkSession)
+    cells = messages.groupBy("user_id", cell.alias("cell")).agg(F.count("*").alias("visits"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.mode("city", True).alias("city")).checkpoint()
+    paths = _busiest_neighbours(cells, step).checkpoint()
+    while True:
+        # Every round doubles the length of the paths that have been followed.
+        onward = paths.select("user_id", F.col("cell").alias("towards"), F.col("towards").alias("peak"))
+        followed = paths.join(onward, ["user_id", "towards"]).select("user_id", "cell", F.col("peak").alias("towards"), (F.col("peak") != F.col("towards")).alias("moved")).checkpoint()
+        paths = followed.drop("moved")
+        if followed.where("moved").isEmpty():
+            break
+    weighted = [(F.sum(F.col(c) * F.col("visits")) / F.sum("visits")).alias(c) for c in ("lat", "lon")]
+    city = F.max(F.when(F.col("cell") == F.col("peak"), F.col("city"))).alias("city")
+    found = cells.join(paths.withColumnRenamed("towards", "peak"), ["user_id", "cell"]).groupBy("user_id", "peak").agg(F.sum("visits").alias("visits"), *weighted, city)
+    ranked = Window.partitionBy("user_id").orderBy(F.desc("visits"), "peak")
+    share = F.col("visits") / F.sum("visits").over(Window.partitionBy("user_id"))
+    numbered = found.withColumn("place", F.row_number().over(ranked).cast("long")).withColumn("share", share)
+    return numbered.where(F.col("place") <= places).select("user_id", "place", "lat", "lon", "city", "visits", "share")
 
 
 def city_steps(messages: DataFrame) -> DataFrame:

@@ -19,30 +19,48 @@ from geomarts.plans.tables import Tables
 from sparkfixtures import data_root
 
 
+def _cell(lat: float, lon: float, step: float, row: int | None = None) -> tuple[int, int]:
+    row = math.floor(lat / step) if row is None else row
+    return row, math.floor(lon * max(math.cos(math.radians((row + 0.5) * step)), 1e-6) / step)
+
+
+def _places(points: list[tuple[float, float]], step: float) -> list[int]:
+    """Sizes of a user's places, largest first: every cell climbs to its busiest neighbour until there is none."""
+    members = defaultdict(list)
+    for point in points:
+        members[_cell(*point, step)].append(point)
+    busy = lambda cell: (-len(members[cell]), cell)
+
+    def peak(cell):
+        lon = sum(p[1] for p in members[cell]) / len(members[cell])
+        around = [(row, _cell(0, lon, step, row)[1] + i) for row in range(cell[0] - 1, cell[0] + 2) for i in (-1, 0, 1)]
+        best = min((near for near in around if near in members), key=busy)
+        return cell if best == cell else peak(best)
+
+    return sorted(Counter(peak(cell) for cell, own in list(members.items()) for _ in own).values(), reverse=True)
+
+
 def test_frequent_places_match_brute_force(spark, sf0001):
     t = Tables(spark, sf0001)
     msgs = located_messages(t.flat(), t.cities())
-    cell_km, top = 0.5, 3
-    step = cell_km / PLANAR_KM_PER_DEGREE
-    cells = defaultdict(Counter)
-    totals = Counter()
+    points = defaultdict(list)
     for r in msgs.select("user_id", "lat", "lon").collect():
-        la = math.floor(r["lat"] / step)
-        c = max(math.cos(math.radians((la + 0.5) * step)), 1e-6)
-        cells[r["user_id"]][(la, math.floor(r["lon"] * c / step))] += 1
-        totals[r["user_id"]] += 1
-    want = {}
-    for user, cnt in cells.items():
-        ranked = sorted(cnt.items(), key=lambda kv: (-kv[1], kv[0]))[:top]
-        want[user] = [(i + 1, v, v / totals[user]) for i, (_, v) in enumerate(ranked)]
+        points[r["user_id"]].append((r["lat"], r["lon"]))
     got = defaultdict(list)
-    for r in frequent_places(msgs, cell_km, top).collect():
-        got[r["user_id"]].append((r["place"], r["visits"], r["share"]))
-    assert set(got) == set(want)
-    for user in want:
-        g = sorted(got[user])
-        assert [(p, v) for p, v, _ in g] == [(p, v) for p, v, _ in want[user]]
-        assert all(abs(a[2] - b[2]) < 1e-12 for a, b in zip(g, want[user]))
+    for r in frequent_places(msgs, 0.5, 3).orderBy("user_id", "place").collect():
+        got[r["user_id"]].append((r["place"], r["visits"], round(r["share"], 12)))
+    want = {u: _places(own, 0.5 / PLANAR_KM_PER_DEGREE)[:3] for u, own in points.items()}
+    assert got == {u: [(i + 1, n, round(n / len(points[u]), 12)) for i, n in enumerate(sizes)] for u, sizes in want.items()}
+
+
+def test_a_place_on_the_edge_of_cells_is_one(spark):
+    """Made-up positions: 40 around a corner where four cells meet, and 10 at a spot 3 km away."""
+    step = 0.5 / PLANAR_KM_PER_DEGREE
+    corner = [((100 + i / 50) * step, (70 + j / 50) * step / math.cos(math.radians(100.5 * step))) for i in (-2, -1, 1, 2) for j in range(-5, 6) if j]
+    rows = [(1, lat, lon, "a") for lat, lon in corner] + [(1, 106.5 * step, corner[0][1], "b")] * 10
+    found = frequent_places(spark.createDataFrame(rows, "user_id long, lat double, lon double, city string")).orderBy("place").collect()
+    assert [(r.visits, r.city, r.share) for r in found] == [(40, "a", 0.8), (10, "b", 0.2)]
+    assert abs(found[0].lat - 100 * step) < step / 10
 
 
 def test_city_steps_follow_the_travel_history_without_collecting_it(spark, sf0001):
