@@ -7,6 +7,8 @@ rows are partitioned or ordered, so the same seed gives the same rows everywhere
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,17 +22,22 @@ def hash_unit(seed: int, cols: list[str]) -> Column:
     return F.pmod(h, F.lit(2**53)).cast("double") / F.lit(_TWO_53)
 
 
-def repeatable_sample(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
+def repeatable_sample(df: DataFrame, fraction: float, seed: int = 42, unique_by: list[str] | None = None) -> DataFrame:
     """Keep each row with probability ``fraction``, independently of all others.
 
     Identical rows are numbered before hashing; which of them gets which number doesn't matter.
+    That takes a shuffle, but only of rows that can repeat: no two rows may share values of the
+    columns ``unique_by`` unless one of these is null. The sample is the same with and without it.
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
     if fraction >= 1.0:
         return df
     own = Window.partitionBy(*df.columns).orderBy(df.columns[0])
-    numbered = df.withColumn("_copy", F.row_number().over(own))
+    can_repeat = functools.reduce(Column.__or__, [F.col(c).isNull() for c in unique_by or []], F.lit(not unique_by))
+    numbered = df.where(can_repeat).withColumn("_copy", F.row_number().over(own))
+    if unique_by:
+        numbered = df.where(~can_repeat).withColumn("_copy", F.lit(1)).unionByName(numbered)
     return numbered.where(hash_unit(seed, numbered.columns) < F.lit(float(fraction))).drop("_copy")
 
 

@@ -119,7 +119,7 @@ def event_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_located_messages(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A repeatable sample of located messages."""
-    return sampling.repeatable_sample(located_messages(spark, tables_dir), fraction, seed)
+    return sampling.repeatable_sample(located_messages(spark, tables_dir), fraction, seed, ["user_id", "message_id"])
 
 
 def earliest_located_messages(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
@@ -263,7 +263,8 @@ def approx_zone_counts_from_sample(spark: SparkSession, tables_dir: str, fractio
     """Zone counters estimated from a repeatable sample of the counted events."""
     t = _t(spark, tables_dir)
     ev = locate.located_events(t.flat(), t.cities())
-    sample = sampling.repeatable_sample(ev, fraction, seed)
+    # Only messages have both ids, and these occur once.
+    sample = sampling.repeatable_sample(ev, fraction, seed, ["user_id", "message_id"])
     return zones.scale_sampled_counts(zones.zone_week_counts(sample), fraction)
 
 

@@ -92,6 +92,15 @@ def test_sample_is_repeatable_across_partitioning(spark, sf001):
     assert repeatable_sample(lm, 1.0).count() == n
 
 
+def test_a_sample_of_unique_rows_is_the_same_without_their_shuffle(spark, sf001):
+    ev = jobs.located_events(spark, sf001)
+    known = repeatable_sample(ev, 0.2, seed=3, unique_by=["user_id", "message_id"])
+    assert rows_of(known) == rows_of(repeatable_sample(ev, 0.2, seed=3))
+    ids = spark.range(1000).select("id", F.when(F.col("id") < 20, 1).alias("value"))
+    plan = repeatable_sample(ids, 0.5, unique_by=["id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+
+
 def test_user_mart_does_not_depend_on_partitioning(spark, sf001):
     t = Tables(spark, sf001)
     base = rows_of(user_geo_mart(located_messages(t.flat(), t.cities())))
