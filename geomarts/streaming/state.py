@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geomarts.operators.locate import MESSAGE_COLUMNS, dedupe_located_messages
+from geomarts.session import checkpoint_root
 from geomarts.sources.events import EVENT_SCHEMA
 from geomarts.sources.tables import batch_version_id, change_folders, read_table_or, write_table
 
 #: Batches after which a table kept as changes is written whole, which bounds the folders to read.
 WHOLE_EVERY = 50
+#: Folders by user that stored messages are dealt to, so a batch reads only those of its users.
+USER_BUCKETS = 32
 
 MESSAGE_STATE_SCHEMA = T.StructType(
     [
@@ -87,13 +90,15 @@ def read_changes(spark: SparkSession, path: str, schema: T.StructType, before_ba
     return spark.read.schema(schema).parquet(*folders) if folders else empty(spark, schema)
 
 
-def add_changes(df: DataFrame, path: str, schema: T.StructType, batch_id: int, fold: Callable[[DataFrame], DataFrame]) -> None:
+def add_changes(
+    df: DataFrame, path: str, schema: T.StructType, batch_id: int, fold: Callable[[DataFrame], DataFrame], partition_by: list[str] | None = None
+) -> None:
     """Add a batch's rows to a table of changes. ``fold`` drops the rows that later ones replaced."""
     whole = batch_id % WHOLE_EVERY == WHOLE_EVERY - 1
     df = df.select(*schema.names)
     if whole:
         df = fold(read_changes(df.sparkSession, path, schema, batch_id).unionByName(df)).select(*schema.names)
-    write_table(df, path, version=batch_version_id(batch_id, whole))
+    write_table(df, path, partition_by, files_per_partition=1, version=batch_version_id(batch_id, whole))
 
 
 def newest(changes: DataFrame, key: str = "user_id") -> DataFrame:
@@ -105,9 +110,15 @@ def merge_messages(spark: SparkSession, path: str, new_located: DataFrame, batch
     """Add a batch's located messages to the stored ones, whose copies are collapsed on reading.
 
     Returns ``(before, after)``: the chosen copies of all users with a message in the batch,
-    without and with its messages, by the same rule as a full rebuild.
+    without and with its messages, by the same rule as a full rebuild. Messages are stored in
+    folders by user, of which only those of the batch's users are read.
     """
-    new = new_located.select(*MESSAGE_COLUMNS)
-    add_changes(new, path, MESSAGE_STATE_SCHEMA, batch_id, dedupe_located_messages)
-    earlier = read_changes(spark, path, MESSAGE_STATE_SCHEMA, batch_id).join(new.select("user_id").distinct(), "user_id", "left_semi")
+    checkpoint_root(spark)
+    schema = T.StructType([*MESSAGE_STATE_SCHEMA, T.StructField("bucket", T.IntegerType())])
+    new = new_located.select(*MESSAGE_COLUMNS, F.pmod(F.hash("user_id"), F.lit(USER_BUCKETS)).alias("bucket")).checkpoint()
+    add_changes(new, path, schema, batch_id, dedupe_located_messages, ["bucket"])
+    buckets = [row["bucket"] for row in new.select("bucket").distinct().collect()]
+    stored = read_changes(spark, path, schema, batch_id).where(F.col("bucket").isin(buckets)).drop("bucket")
+    new = new.drop("bucket")
+    earlier = stored.join(new.select("user_id").distinct(), "user_id", "left_semi")
     return dedupe_located_messages(earlier), dedupe_located_messages(earlier.unionByName(new))

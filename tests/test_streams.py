@@ -4,6 +4,7 @@ output equals the batch result."""
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -64,3 +65,15 @@ def test_replayed_batch_replaces_its_first_attempt(spark, scratch_dir, monkeypat
     assert users() == [1, 2, 3, 4, 5]
     assert users(2) == [1, 2, 3]
     assert len(change_folders(spark, path)) == 2
+
+
+def test_a_batch_reads_only_the_folders_of_its_users(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "messages")
+
+    def messages(*users):
+        return spark.createDataFrame([(u, i, None, None, 0.0, 0.0, "a", None, 1.0) for i, u in enumerate(users)], state.MESSAGE_STATE_SCHEMA)
+
+    state.merge_messages(spark, path, messages(*range(200)), 0)
+    before, after = state.merge_messages(spark, path, messages(7, 7), 1)
+    assert [r.user_id for r in before.collect()] == [7] and sorted(r.message_id for r in after.collect()) == [0, 1, 7]
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket", before._jdf.queryExecution().toString())
