@@ -15,7 +15,7 @@ import heapq
 import itertools
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import sentencepiece
@@ -29,6 +29,19 @@ SPACE = "▁"
 HELD_WORDS = 400_000
 
 
+class _Held(dict):
+    """The best segmentations of the words met so far; a new word's is found when it is asked for."""
+
+    def __init__(self, pieces: Pieces, older: dict):
+        self.pieces, self.older = pieces, older
+        # A space sign of the text itself is written as bytes; None stands for it.
+        self[None] = 3 * pieces.unseen, tuple(pieces.bytes[b] for b in SPACE.encode()), math.inf
+
+    def __missing__(self, word: str) -> tuple[float, tuple[int, ...], float]:
+        way = self[word] = self.older.get(word) or self.pieces.best_way(word)
+        return way
+
+
 class Pieces:
     """The pieces of a model with their scores, as (ids, score) by text."""
 
@@ -39,6 +52,7 @@ class Pieces:
         if len(self.bytes) < 256:
             raise ValueError("the model has no byte pieces, so texts would not decode exactly")
         self.values = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.plain = [self.values.get(i) or name.replace(SPACE, " ").encode() for i, name in enumerate(self.names)]
         normal = [i for i in range(len(processor)) if not (processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i))]
         normal.sort(key=lambda i: (-processor.get_score(i), i))
         total = math.log(sum(1 / (rank + 2) for rank in range(len(normal) + 1)))
@@ -56,8 +70,7 @@ class Pieces:
         letters = f"{SPACE}*[^\\W\\d_]+(?=[{re.escape(''.join(sorted(marks)))}])|" if marks else ""
         self.cut = re.compile(f"{letters}{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.best = best
-        self.held: dict[str, tuple] = {}
-        self.older: dict[str, tuple] = {}
+        self.held = _Held(self, {})
 
     def lattice(self, word: str) -> tuple[list[float], list[list[tuple[float, int, tuple]]]]:
         """The best score up to each position, and the pieces that end there: (score so far, start, piece)."""
@@ -155,27 +168,24 @@ class Pieces:
         return scores[n], ids, loss
 
     def encode(self, text: str) -> list[tuple[float, list[int]]]:
-        """The best segmentations of a text, best first, as (score, ids).
+        """The best segmentations of a text, best first, as (score, ids)."""
+        return self.encode_and_check(text)[0]
+
+    def encode_and_check(self, text: str) -> tuple[list[tuple[float, list[int]]], bool]:
+        """The best segmentations of a text, and whether each of them decodes to it.
 
         A word's segmentations don't depend on its neighbours, so those of the text combine
         them, and only the words that lose least by a change can differ among the best. The
         lattices of these words are searched.
         """
-        # A space sign of the text itself is written as bytes; None stands for it.
-        sign = (3 * self.unseen, tuple(self.bytes[b] for b in SPACE.encode()), math.inf)
         parts = self.cut.findall(text.replace(" ", SPACE)) if SPACE not in text else []
         if not parts:
             for k, plain in enumerate(text.split(SPACE)):
                 parts += ([None] if k else []) + self.cut.findall(plain.replace(" ", SPACE))
-        found = []
-        for part in parts:
-            way = self.held.get(part)
-            if way is None:
-                way = sign if part is None else self.older.get(part) or self.best_way(part)
-                if len(self.held) >= HELD_WORDS:
-                    self.older, self.held = self.held, {}
-                self.held[part] = way
-            found.append(way)
+        if len(self.held) >= HELD_WORDS:
+            self.held.older = {}
+            self.held = _Held(self, self.held)
+        found = list(map(self.held.__getitem__, parts))
         total = math.fsum([way[0] for way in found])
         plans: list[tuple[float, tuple[tuple[int, tuple[int, ...]], ...]]] = [(0.0, ())]
         if self.best > 1:
@@ -184,20 +194,24 @@ class Pieces:
                 if losses[at] < math.inf:
                     ways = self.segment(parts[at])
                     plans = heapq.nsmallest(self.best, [(loss + ways[0][0] - score, (*changes, (at, ids))) for loss, changes in plans for score, ids in ways])
-        out = []
+        first = [way[1] for way in found]
+        out, alike = [], True
         for loss, changes in plans:
-            pieces = [way[1] for way in found]
+            pieces = first.copy()
             for at, ids in changes:
+                # The others decode like the first one if their changed words do.
+                alike = alike and self.plain_bytes(ids) == self.plain_bytes(first[at])
                 pieces[at] = ids
             out.append((total - loss, list(itertools.chain.from_iterable(pieces))))
-        return out
+        return out, alike and self.decode(out[0][1]) == text
+
+    def plain_bytes(self, ids: Iterable[int]) -> bytes:
+        """The bytes that the pieces stand for."""
+        return b"".join(map(self.plain.__getitem__, ids))
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded, from any of its segmentations."""
-        if not hasattr(self, "plain"):
-            self.plain = [self.values.get(i) or name.replace(SPACE, " ").encode() for i, name in enumerate(self.names)]
-        plain = self.plain
-        return b"".join([plain[i] for i in ids]).decode()
+        return self.plain_bytes(ids).decode()
 
 
 @functools.lru_cache(maxsize=1)
@@ -213,11 +227,11 @@ def _encoded(model: bytes, best: int):
             for part in slices(batch):
                 ids, others, scores, exact = [], [], [], []
                 for text in part.column("text").to_pylist():
-                    ways = pieces.encode(text or "")
+                    ways, same = pieces.encode_and_check(text or "")
                     ids.append(ways[0][1])
                     others.append([own for _, own in ways[1:]])
                     scores.append([score for score, _ in ways])
-                    exact.append(all(pieces.decode(own) == (text or "") for _, own in ways))
+                    exact.append(same)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
