@@ -34,7 +34,7 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 #: Bits that count of the four bytes from a number's start on, by its length.
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 #: Words whose ids a worker remembers.
-HELD_WORDS = 1 << 19
+HELD_WORDS = 1 << 20
 #: Bytes of text encoded at once. The more, the fewer words are looked up again.
 ENCODED_BYTES = 4 << 20
 
