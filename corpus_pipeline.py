@@ -28,7 +28,7 @@ SHARES = {"good": 0.85, "poor": 0.15}
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without those whose doc_id is in ``dropped``; rows without a doc_id stay."""
-    return docs.join(dropped.select(F.col("doc_id").alias("dropped")).distinct(), F.col("doc_id") == F.col("dropped"), "left_anti")
+    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
