@@ -7,6 +7,7 @@ Each function takes ``(spark, tables_dir)`` and returns a DataFrame. The folder
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from geomarts.llm.pages import main_texts
 from geomarts.llm.pieces import encode_texts
 from geomarts.llm.secrets import KINDS, secret_spans
 from geomarts.llm.storage import arriving, table
-from geomarts.llm.tokens import commit_changes, signed_changes, token_counts, token_totals
+from geomarts.llm.tokens import commit_all, token_counts
 from geomarts.llm.toxicity import toxicity_scores
 from geomarts.llm.whitening import whitened_components
 from geomarts.session import work_dir
@@ -31,6 +32,8 @@ from geomarts.session import work_dir
 TOXIC_FROM = 0.7
 #: Wanted shares of tokens in texts of good and of poor quality.
 SHARES = {"good": 0.9, "poor": 0.1}
+#: Byte-level vocabularies whose tokens are counted.
+VOCABULARIES = ("byte_bpe_50k", "byte_bpe_multi_50k")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -76,12 +79,16 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return main_texts(table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def count_tokens(spark: SparkSession, tables_dir: str, name: str = "byte_bpe_50k", folder: str | None = None) -> DataFrame:
+def document_tokens(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = VOCABULARIES, folder: str | None = None) -> DataFrame:
+    """The number of tokens of every document under each vocabulary."""
+    docs = table(spark, tables_dir, "documents")
+    counts = [token_counts(docs, tokenizer_file(f"{name}.tiktoken", folder), name) for name in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def count_tokens(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = VOCABULARIES, folder: str | None = None) -> DataFrame:
     """Documents and tokens by source, language and tokenizer, from a new rollup of all documents."""
-    counts = token_counts(table(spark, tables_dir, "documents"), tokenizer_file(f"{name}.tiktoken", folder), name)
-    rollup = work_dir(spark, "llm", "token-rollup")
-    commit_changes(signed_changes(None, counts), rollup, "documents")
-    return token_totals(spark, rollup)
+    return commit_all(spark, work_dir(spark, "llm", "token-rollup"), [("documents", None, document_tokens(spark, tables_dir, names, folder))])
 
 
 def encode_pieces(spark: SparkSession, tables_dir: str, name: str = "piece_bpe_32k.model", folder: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ all such differences, and the totals are their sum.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import tiktoken
@@ -19,17 +20,38 @@ from geomarts.llm.texts import slices
 from geomarts.sources.tables import latest_version, ledger_entries, read_table, write_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space that are too long for the pattern; the last character may belong to the next word.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 KEYS = ("source", "lang", "tokenizer")
 _TOTALS = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
 
 
+class Counter:
+    """Counts the tokens of whole texts with the ranks of a byte-level vocabulary."""
+
+    def __init__(self, ranks: bytes, tokenizer: str):
+        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+        self.words = tiktoken.Encoding(tokenizer, pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        self.piece = tiktoken.Encoding(f"{tokenizer} piece", pat_str=r"[\s\S]+", mergeable_ranks=table, special_tokens={})
+
+    def count(self, text: str | None) -> int:
+        """The number of tokens; a long run of white space is encoded as the one piece that it is."""
+        if not text:
+            return 0
+        total = start = 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            total += len(self.words.encode_ordinary(text[start : run.start()])) + len(self.piece.encode_ordinary(text[run.start() : end]))
+            start = end
+        return total + len(self.words.encode_ordinary(text[start:] if start else text))
+
+
 def _counted(ranks: bytes, tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        encoding = tiktoken.Encoding(tokenizer, pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        counter = Counter(ranks, tokenizer)
         for batch in batches:
             for part in slices(batch):
-                n = [len(encoding.encode_ordinary(text)) if text else 0 for text in part.column("text").to_pylist()]
+                n = [counter.count(text) for text in part.column("text").to_pylist()]
                 columns = [part.column(c) for c in ("doc_id", "source", "lang")]
                 yield pa.RecordBatch.from_arrays(
                     [*columns, pa.array([tokenizer] * len(n), pa.string()), pa.array(n, pa.int64())],
@@ -80,6 +102,13 @@ def commit_changes(changes: DataFrame, path: str, batch: str) -> bool:
     return True
 
 
+def commit_all(spark: SparkSession, path: str, batches: Iterable[tuple[str, DataFrame | None, DataFrame | None]]) -> DataFrame:
+    """Commit batches of (name, counts before, counts after) in order, each once, and return the totals."""
+    for name, before, after in batches:
+        commit_changes(signed_changes(before, after), path, name)
+    return token_totals(spark, path)
+
+
 def token_totals(spark: SparkSession, path: str) -> DataFrame:
     """source, lang, tokenizer, n_documents and n_tokens over all committed batches.
 
