@@ -2,14 +2,18 @@
 
 A random string costs many bytes even when the compressor already knows the text around it
 and the usual identifiers. Each candidate is therefore packed with zstandard against a
-dictionary of both, and its added bytes per character are its novelty.
+dictionary of both, and its added bytes per character are its novelty. Long words and paths that
+the text has not used before are new as well, so a novel string must also be made of letter
+pairs that are unusual in ordinary words.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from math import log2
 
 import pyarrow as pa
 import zstandard
@@ -39,6 +43,8 @@ _BREAK = r"(?:\s|\\[nr])+"
 KEY = re.compile(rf"[A-Za-z0-9+/=]{{16,}}(?:{_BREAK}[A-Za-z0-9+/=]{{16,}})*(?:(?:{_BREAK}[A-Za-z0-9+/=]+){{1,2}}(?=(?:{_BREAK})?\Z))?")
 #: Added bytes per character from which a candidate counts as random.
 NOVELTY = 0.5
+#: Bits per letter, given the letter before, from which a string is no ordinary word.
+SURPRISE = 5.35
 #: Characters of the surrounding text on either side that the compressor knows.
 AROUND = 1000
 
@@ -54,6 +60,39 @@ changeme your_password_here your-api-key-here placeholder undefined none null tr
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 xxxxxxxxxxxxxxxxxxxxxxxx 00000000000000000000
 """
 
+#: Ordinary prose and names, from which the usual letter pairs are learned.
+ORDINARY = """
+The configuration of an application describes where its services and resources are located and how their
+connections should be established. Before registration every manufacturer receives documentation that explains
+the responsibilities, requirements and recommendations of the international organisation. Understanding these
+characteristics is particularly important for administrators, because unauthorised modifications or interruptions
+of communication may cause considerable misunderstandings. Nevertheless most representatives consider the
+environment trustworthy, straightforward and comprehensive; questions which remain unanswered after the
+introduction are forwarded to whoever is available. Quickly exchange the jacket, keep the zipper and watch my box.
+Die Geschwindigkeitsbegrenzung und die Versicherungsgesellschaft werden durch Verwaltungsvorschriften geschützt.
+Les renseignements concernant votre établissement sont régulièrement communiqués aux gouvernements étrangers.
+Las responsabilidades de la administración incluyen el funcionamiento y los procedimientos correspondientes.
+getAccountSettings HttpRequestHandler UserProfileController createDatabaseConnection IllegalArgumentException
+validate_input_parameters default_timeout_seconds MAX_BUFFER_SIZE NOT_IMPLEMENTED_ERROR test-result-summary
+src/main/resources/templates/index home/projects/library/include StringBuilder isVisibleOnScreen parseJsonObject
+"""
+
+
+def _folded(text: str) -> str:
+    """Letters in lower case and digits, with a space where a word or a capitalised part begins."""
+    return re.sub(r"[^a-z0-9]+", " ", re.sub(r"([a-z])([A-Z])", r"\1 \2", text).lower())
+
+
+_USUAL = _folded(ORDINARY)
+_ONE, _TWO = Counter(_USUAL), Counter(zip(_USUAL, _USUAL[1:]))
+
+
+def surprise(text: str) -> float:
+    """Bits per letter of a string, when letters follow each other as in ordinary words."""
+    letters = " " + _folded(text)
+    share = lambda a, b: (_TWO[a, b] + 4 * (_ONE[b] + 0.5) / (len(_USUAL) + 20)) / (_ONE[a] + 4)
+    return -sum(log2(share(a, b)) for a, b in zip(letters, letters[1:])) / (len(letters) - 1)
+
 
 def novelty(text: str, start: int, end: int) -> float:
     """Bytes that text[start:end] adds for each character, when its surroundings are known."""
@@ -78,23 +117,33 @@ def _near(text: str, words: list[tuple[int, int]]) -> set[tuple[int, int]]:
     """Candidates within REACH characters after or before one of ``words``."""
     found = set()
     runs = [m.span() for m in CANDIDATE.finditer(text)] if words else []
+    run_at = lambda place: runs[bisect_right(runs, (place, len(text))) - 1]
     last = 0
     for begin, at in words:
         for m in CANDIDATE.finditer(text, at, at + REACH + 16):
-            found.add(CANDIDATE.match(text, m.start()).span())
+            found.add((m.start(), run_at(m.start())[1]))
         for m in CANDIDATE.finditer(text, max(last, begin - REACH - 16), begin):
-            run = runs[bisect_right(runs, (m.start(), len(text))) - 1]
-            found.add((max(run[0], last), m.end()))
+            found.add((max(run_at(m.start())[0], last), m.end()))
         last = at
     return found
 
 
+def _apart(spans: Iterable[tuple[int, int]], taken: Iterable[tuple[int, int]]) -> set[tuple[int, int]]:
+    """Those of ``spans`` that overlap none of ``taken``."""
+    starts, ends = [], []
+    for start, end in sorted(taken):
+        starts.append(start)
+        ends.append(max(end, ends[-1]) if ends else end)
+    before = lambda end: bisect_left(starts, end) - 1
+    return {(start, end) for start, end in spans if before(end) < 0 or ends[before(end)] <= start}
+
+
 def find_secrets(text: str, threshold: float = NOVELTY) -> list[dict]:
     """The spans of ``text`` that look like secrets, by start: kind, start, end, novelty.
 
     All matches of the known formats are listed. Private keys and other strings
-    near a sensitive word are listed as ``novel`` if they reach ``threshold`` and touch none of
-    those matches.
+    near a sensitive word are listed as ``novel`` if they reach ``threshold``, are no ordinary words
+    and touch none of those matches.
     """
     spans = []
     lower = text.lower()
@@ -103,11 +152,10 @@ def find_secrets(text: str, threshold: float = NOVELTY) -> list[dict]:
         if (kind == "assign" and not sensitive) or (kind == "access" and "AKIA" not in text):
             continue
         spans += [(m.start(), order, kind, m.end()) for m in pattern.finditer(text) if len(m[group]) >= least]
-    taken = [(start, end) for start, _, _, end in spans]
-    free = lambda span: not any(a < span[1] and span[0] < b for a, b in taken)
-    found = set(filter(free, _keys(text) if sensitive else []))
-    taken += found
-    found |= set(filter(free, _near(text, sensitive)))
+    taken = {(start, end) for start, _, _, end in spans}
+    keys = _apart(_keys(text) if sensitive else [], taken)
+    found = keys | _apart(_near(text, sensitive), taken | keys)
+    found = {(start, end) for start, end in found if surprise(text[start:end]) >= SURPRISE}
     spans += [(start, len(FORMATS), "novel", end) for start, end in found]
     measured = [{"kind": kind, "start": start, "end": end, "novelty": novelty(text, start, end)} for start, _, kind, end in sorted(spans)]
     return [s for s in measured if s["kind"] != "novel" or s["novelty"] >= threshold]
