@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -37,28 +38,37 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.counts: Counter[str] = Counter()
+        self.names: Counter[str] = Counter()
+        self.headed = False
         self.text: list[str] = []
         self.linked = self.hidden = self.links = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            names = tuple(dict.fromkeys(name for _, own in self.open for name in own))
+            names = tuple(self.names)
             above = next((tag for tag, _ in reversed(self.open) if tag not in INLINE), "")
-            self.blocks.append(((*names, f"parent:{above}"), text, self.linked))
+            self.headed |= self.counts["h1"] > 0
+            self.blocks.append(((*names, f"parent:{above}", *(("after h1",) if self.headed else ())), text, self.linked))
         self.text, self.linked = [], 0
 
     def _close(self, at: int) -> None:
-        for tag, _ in self.open[at:]:
+        for tag, names in self.open[at:]:
             self.hidden -= tag in HIDDEN
             self.links -= tag == "a"
+            self.counts[tag] -= 1
+            for name in names:
+                self.names[name] -= 1
+                if not self.names[name]:
+                    del self.names[name]
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE and tag != "br":
             self.end_block()
             for kind in {tag, "p"} & ENDS_ITSELF.keys() if tag in BLOCKS_IN_P else {tag} & ENDS_ITSELF.keys():
-                for at in range(len(self.open) - 1, -1, -1):
+                for at in range(len(self.open) - 1, -1, -1) if self.counts[kind] else ():
                     if self.open[at][0] == kind:
                         self._close(at)
                         break
@@ -70,13 +80,15 @@ class _Reader(HTMLParser):
             return
         words = [w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORD.findall(v.lower())]
         self.open.append((tag, (f"in:{tag}", *(f"named:{w}" for w in words)) if tag not in INLINE else ()))
+        self.counts[tag] += 1
+        self.names.update(self.open[-1][1])
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag != "br":
             self.end_block()
-        for at in range(len(self.open) - 1, -1, -1):
+        for at in range(len(self.open) - 1, -1, -1) if self.counts[tag] else ():
             if self.open[at][0] == tag:
                 self._close(at)
                 break
@@ -116,11 +128,31 @@ LAYOUTS = (
     "<div class='top header'>{x}</div><div class='breadcrumb'><a>{x}</a> {x}</div><div class='article body'><h2>{h}</h2>{p}<br>{p}<p>{p}</p></div><div class='popup consent'>{s}</div><div class='promo sponsored'><p>{s}</p></div><div class='login'><form>{s}</form></div>",
     "<h1>{h}</h1><p>{p}</p><p>{p}</p><p>{p}</p><hr><p><a>{x}</a> <a>{x}</a></p>",
     "<p>{p}</p>",
+    "<div class='top menu'><a>{x}</a> <a>{x}</a></div><div><h1>{h}</h1><div>{p}</div><div>{p}</div><div>{p}</div><div>{p}</div></div><section class='comments'><h3>{x}</h3><p>{s}</p><p>{s}</p></section><footer>© {x}</footer>",
+    "<nav><a>{x}</a></nav><div><div><h1>{h}</h1></div><div>{p}</div><div>{p}</div><h2>{h}</h2><div>{p}</div></div><div class='sidebar'><div>{s}</div></div><div class='footer'>{s}</div>",
+)
+#: What a part of a layout may be written as instead. Each page draws anew, so that no single tag
+#: or name decides alone what an article is.
+VARIANTS = (
+    (r"<article[^>]*>(.*?)</article>", ("<article>{}</article>", "<div>{}</div>", "<div class='entry text'>{}</div>", "<section class='story'>{}</section>", "<main><article><div>{}</div></article></main>")),
+    (r"<div class='content'>(.*?)</div>(?=<div class='sidebar)", ("<div id='content'>{}</div>", "<div>{}</div>", "<div class='page'>{}</div>")),
+    (r"<p>(\{p\})</p>", ("<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>", "<section>{}</section>", "<div class='paragraph'>{}</div>")),
+    (r"<section class='comments'>(.*?)</section>", ("<section class='comments'>{}</section>", "<section class='discussion'>{}</section>", "<div id='responses'>{}</div>", "<div class='replies thread'>{}</div>", "<aside class='reader feedback'>{}</aside>")),
+    (r"<div id='comments'>(.*?)</div></div>", ("<div id='comments'>{}</div></div>", "<section class='discussion'>{}</div></section>", "<ol class='comment list'>{}</div></ol>")),
+    (r"<p>(\{s\})</p>", ("<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}")),
 )
 #: Stands in front of article text while a page is labelled.
 _MARK = "\u2063"
 
 
+def _varied(layout: str, rng: random.Random) -> str:
+    """The layout with its parts written in one of their ways, the same way for all paragraphs."""
+    for pattern, ways in VARIANTS:
+        way = rng.choice(ways)
+        layout = re.sub(pattern, lambda m: way.replace("{}", m[1]), layout)
+    return layout
+
+
 def training_pages(copies: int, seed: int) -> list[list[tuple[tuple[str, ...], bool]]]:
     """Labelled pages: the blocks of filled-in layouts, and whether each is part of the article."""
     rng = random.Random(seed)
@@ -137,7 +169,7 @@ def training_pages(copies: int, seed: int) -> list[list[tuple[tuple[str, ...], b
     }
     pages = []
     for layout in LAYOUTS * copies:
-        html = re.sub(r"\{([hpxs])\}", lambda m: fill[m[1]](), layout)
+        html = re.sub(r"\{([hpxs])\}", lambda m: fill[m[1]](), _varied(layout, rng))
         pages.append([(features, _MARK in own) for features, own in blocks(f"<html><body>{html}</body></html>")])
     return pages
 
