@@ -1,8 +1,9 @@
 """License notices in texts, found by an exact set-similarity join with known templates.
 
-A template matches where a passage holds at least a given share of its distinct words. Words
-are ordered from rare to common over all texts; a passage that matches must then hold one of
-the first few words of the template, so only the surroundings of those words are compared.
+A text is cut into overlapping blocks of words, by position alone. A template matches a block
+that holds at least a given share of its distinct words. Words are ordered from rare to common
+over all texts; a block that matches must then hold one of the first few words of the template,
+so only the blocks of those words are compared, each once: at the rarest word that both share.
 """
 
 from __future__ import annotations
@@ -37,8 +38,9 @@ NOTICES = (
 
 #: Share of a notice's distinct words that a passage must hold.
 CONTAINMENT = 0.9
-#: Words on either side of a rare word that make its passage; above the length of every template.
-REACH = 48
+#: A block holds twice as many words and starts this many after the one before, so that every
+#: passage of this length lies in one block. Above the length of every template.
+STEP = 64
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -71,7 +73,7 @@ def license_notices(docs: DataFrame, phrases=PHRASES, notices=NOTICES, containme
     ``n_phrases`` counts all places of the phrases; ``first_word`` and ``last_word`` are the
     first and last word numbers at which one starts, from 0, or null. ``labels`` holds the
     labels of phrases and notices, distinct and sorted. ``score`` is the largest share of a
-    template's words found in one passage, over the templates that match, else 0.
+    template's words found in one block, over the templates that match, else 0.
 
     Null and empty texts have no words and no labels. Rows with a null or repeated doc_id are
     searched like all others, one result each. Further columns of ``docs`` are not read. The
@@ -83,14 +85,15 @@ def license_notices(docs: DataFrame, phrases=PHRASES, notices=NOTICES, containme
     starts = []
     for label, whole, own, need in templates:
         ordered = sorted(set(own), key=lambda w: (counts.get(w, 0), w))
-        starts += [(word, label, whole, own, ordered, need) for word in ordered[: len(ordered) - need + 1]]
+        starts += [(word, label, whole, own, ordered, ordered[:place], need) for place, word in enumerate(ordered[: len(ordered) - need + 1])]
     prefixes = docs.sparkSession.createDataFrame(
-        starts, "word string, label string, whole boolean, phrase array<string>, ordered array<string>, need int"
+        starts, "word string, label string, whole boolean, phrase array<string>, ordered array<string>, rarer array<string>, need int"
     )
 
     rare = F.col("word").isin(sorted({s[0] for s in starts}))
     text_words = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), words(F.col("text")).alias("words"))
-    near = F.slice("words", F.greatest(F.col("pos") - REACH + 1, F.lit(1)), F.lit(2 * REACH))
+    # A word lies in the block that starts at or before it, and in the one before that.
+    begin = F.floor(F.col("pos") / STEP).cast("int") * STEP
     passages = (
         text_words.select("row", "doc_id", "words", F.posexplode_outer("words").alias("pos", "word"))
         .where(rare | (F.coalesce("pos", F.lit(0)) == 0))
@@ -100,17 +103,21 @@ def license_notices(docs: DataFrame, phrases=PHRASES, notices=NOTICES, containme
             F.size("words").alias("n_words"),
             "pos",
             "word",
-            F.when(rare, near).alias("passage"),
-            F.least("pos", F.lit(REACH)).alias("own"),
+            F.when(rare, F.slice("words", begin + 1, F.lit(2 * STEP))).alias("block"),
+            F.when(rare & (begin > 0), F.slice("words", F.greatest(begin - STEP, F.lit(0)) + 1, F.lit(2 * STEP))).alias("earlier"),
+            F.when(rare, F.slice("words", F.greatest(F.col("pos") - STEP, F.lit(0)) + 1, F.lit(2 * STEP))).alias("around"),
         )
     )
-    shared = F.size(F.array_intersect("passage", "ordered"))
-    # A notice may be found around several of its rare words. None of these passages is left
-    # out for another, as that one can end before the notice does.
-    fits = F.size("passage") >= F.col("need")
+
+    def share(block: str) -> Column:
+        """The share of the template's words in a block where no rarer one stands, if it is large enough."""
+        shared = F.size(F.array_intersect(block, "ordered"))
+        compare = ~F.col("whole") & (F.size(block) >= F.col("need")) & ~F.arrays_overlap(block, "rarer")
+        return F.when(compare, F.when(shared >= F.col("need"), shared / F.size("ordered")))
+
     offset = F.array_position("phrase", F.col("word")).cast("int") - 1
-    begins = F.col("own") - offset
-    stands = (begins >= 0) & (F.slice("passage", F.greatest(begins, F.lit(0)) + 1, F.size("phrase")) == F.col("phrase"))
+    begins = F.least("pos", F.lit(STEP)) - offset
+    stands = (begins >= 0) & (F.slice("around", F.greatest(begins, F.lit(0)) + 1, F.size("phrase")) == F.col("phrase"))
     compared = passages.join(F.broadcast(prefixes), "word", "left").select(
         "row",
         "doc_id",
@@ -118,7 +125,7 @@ def license_notices(docs: DataFrame, phrases=PHRASES, notices=NOTICES, containme
         "label",
         "whole",
         F.when(F.col("whole") & stands, F.col("pos") - offset).alias("start"),
-        F.when(~F.col("whole") & fits & (shared >= F.col("need")), shared / F.size("ordered")).alias("share"),
+        F.greatest(share("block"), share("earlier")).alias("share"),
     )
     matched = F.when(F.col("start").isNotNull() | F.col("share").isNotNull(), F.col("label"))
     return (
