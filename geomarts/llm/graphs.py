@@ -22,6 +22,8 @@ from geomarts.llm.texts import mixed
 #: Vectors of a shard, at most about, and the fewest shards that a table is dealt over.
 SHARD_ROWS = 250_000
 SHARDS = 12
+#: Partitions that the shards are dealt over, at least.
+PARTITIONS = 200
 #: Links of a node on upper levels (twice as many on the lowest), and list sizes when building and searching.
 LINKS = 12
 BUILD = 48
@@ -203,11 +205,14 @@ def nearest_vectors(
         return kept.where(whole).where(size > 0).withColumn("dims", F.size("vector"))
 
     dealt = usable(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    index = stored(dealt.groupBy("dims", "shard").applyInArrow(_indexed(links, build_size), _INDEX), "vector-index")
+    # So many more partitions than shards that two shards seldom share a task.
+    apart = lambda df: df.repartition(max(2 * shards, PARTITIONS), "dims", "shard")
+    index = stored(apart(dealt).groupBy("dims", "shard").applyInArrow(_indexed(links, build_size), _INDEX), "vector-index")
     asked = usable(queries).dropDuplicates(["vec_id"]).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     found = (
-        index.groupBy("dims", "shard")
-        .cogroup(asked.groupBy("dims", "shard"))
+        apart(index)
+        .groupBy("dims", "shard")
+        .cogroup(apart(asked).groupBy("dims", "shard"))
         .applyInArrow(_searched(k, links, search_size), "query_id long, vec_id long, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
