@@ -1,7 +1,7 @@
 """What follows from the order of a user's messages: steps, stays and moves.
 
-A heavy account's history is never sorted in one task. Rows are put in order within a
-user's day, and what a day needs from the days before it is carried by one row per day.
+A heavy account's history is never sorted in one task. Rows are put in order within one hour of
+a user, and what an hour needs from those before it is carried by one row per hour.
 """
 
 from __future__ import annotations
@@ -12,25 +12,30 @@ from pyspark.sql import functions as F
 from geomarts.functions.geo import haversine_km
 from geomarts.functions.order import history_order_key
 
-_DAY = ["user_id", "_day"]
+_HOUR = ["user_id", "_hour"]
+NO_TIME = 2**31 - 1
 
 
-def _by_day(rows: DataFrame) -> DataFrame:
-    """Rows with their day; those without a time share a day after all others."""
-    return rows.withColumn("_day", F.coalesce(F.to_date("datetime"), F.to_date(F.lit("9999-12-31"))))
+def hour_number() -> Column:
+    """Hours since 1970 of a row's ``datetime``; rows without a time come after all others."""
+    return F.coalesce(F.unix_date(F.to_date("datetime")) * 24 + F.hour("datetime"), F.lit(NO_TIME))
 
 
-def _days_before():
-    return Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+def _by_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_hour", hour_number())
+
+
+def _hours_before():
+    return Window.partitionBy("user_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def travel_steps(messages: DataFrame) -> DataFrame:
     """Every message's city in history order as ``(user_id, step, city)``, step 1 first."""
-    rows = _by_day(messages.select("user_id", "datetime", "message_id", "city"))
-    days = rows.groupBy(*_DAY).agg(F.count("*").alias("n"))
-    days = days.select(*_DAY, F.coalesce(F.sum("n").over(_days_before()), F.lit(0)).alias("_before"))
-    place = F.row_number().over(Window.partitionBy(*_DAY).orderBy(history_order_key()))
-    return rows.withColumn("_place", place).join(days, _DAY).select("user_id", (F.col("_before") + F.col("_place")).alias("step"), "city")
+    rows = _by_hour(messages.select("user_id", "datetime", "message_id", "city"))
+    hours = rows.groupBy(*_HOUR).agg(F.count("*").alias("n"))
+    hours = hours.select(*_HOUR, F.coalesce(F.sum("n").over(_hours_before()), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*_HOUR).orderBy(history_order_key()))
+    return rows.withColumn("_place", place).join(hours, _HOUR).select("user_id", (F.col("_before") + F.col("_place")).alias("step"), "city")
 
 
 def with_previous(rows: DataFrame, order: Column, value: Column, name: str) -> DataFrame:
@@ -38,13 +43,13 @@ def with_previous(rows: DataFrame, order: Column, value: Column, name: str) -> D
 
     ``rows`` have a user_id and a datetime, by which ``order`` sorts first.
     """
-    rows = _by_day(rows).withColumn("_at", order).withColumn("_value", value)
-    days = rows.where("_value is not null").groupBy(*_DAY).agg(F.max_by("_value", "_at").alias("_last"))
-    every = rows.select(*_DAY).distinct().join(days, _DAY, "left")
-    carried = every.select(*_DAY, F.last("_last", ignorenulls=True).over(_days_before()).alias("_carried"))
-    within = Window.partitionBy(*_DAY).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
-    found = rows.withColumn("_own", F.last("_value", ignorenulls=True).over(within)).join(carried, _DAY)
-    return found.withColumn(name, F.coalesce("_own", "_carried")).drop("_day", "_at", "_value", "_own", "_carried")
+    rows = _by_hour(rows).withColumn("_at", order).withColumn("_value", value)
+    hours = rows.where("_value is not null").groupBy(*_HOUR).agg(F.max_by("_value", "_at").alias("_last"))
+    every = rows.select(*_HOUR).distinct().join(hours, _HOUR, "left")
+    carried = every.select(*_HOUR, F.last("_last", ignorenulls=True).over(_hours_before()).alias("_carried"))
+    within = Window.partitionBy(*_HOUR).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("_own", F.last("_value", ignorenulls=True).over(within)).join(carried, _HOUR)
+    return found.withColumn(name, F.coalesce("_own", "_carried")).drop("_hour", "_at", "_value", "_own", "_carried")
 
 
 def _consecutive(messages: DataFrame) -> DataFrame:

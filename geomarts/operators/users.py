@@ -1,18 +1,19 @@
 """Per-user summaries of located messages: the user mart and its parts.
 
-Everything is one ``groupBy('user_id')`` over located messages. ``min``/``max`` of a struct
-key pick the first and the latest message without a window sort, and partial aggregation
-runs before the shuffle, so a user with millions of messages costs one small row per map
-task except for the travel history list, which is the output itself.
+``min``/``max`` of a struct key pick the first and the latest message without a window sort,
+and partial aggregation runs before the shuffle, so a user with millions of messages costs one
+small row per map task. The travel history is sorted within each hour of a user, and the sorted
+hours are then put together, so no task sorts a heavy account's whole history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.order import history_order_key, latest_order_key
 from geomarts.functions.time import local_time
+from geomarts.operators.history import NO_TIME, hour_number
 
 USER_MART_COLUMNS = ["user_id", "act_city", "home_city", "travel_count", "travel_array", "local_time"]
 
@@ -29,6 +30,18 @@ def _latest(messages: DataFrame):
     )
 
 
+def _sorted_hours(messages: DataFrame) -> DataFrame:
+    """Per user and hour: the cities of its messages in history order, and the last message."""
+    rows = F.array_sort(F.collect_list(F.struct(history_order_key().alias("k"), F.col("city_timezone").alias("tz"))))
+    hours = messages.groupBy("user_id", hour_number().alias("_hour")).agg(rows.alias("_rows"))
+    return hours.select("user_id", "_hour", F.transform("_rows", lambda x: x["k"]["c"]).alias("_cities"), F.element_at("_rows", -1).alias("_last"))
+
+
+def _travel_array() -> Column:
+    """The cities of a user's sorted hours, one hour after the other."""
+    return F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_hour", "_cities"))), lambda x: x["_cities"]))
+
+
 def user_geo_mart(messages: DataFrame) -> DataFrame:
     """Current city, home city, ordered travel history and local time per user.
 
@@ -37,19 +50,15 @@ def user_geo_mart(messages: DataFrame) -> DataFrame:
     time only when the user has no other); ``travel_array`` every message's city in history
     order; ``local_time`` the act message's time in its city's zone.
     """
-    agg = messages.groupBy("user_id").agg(
-        F.min(history_order_key()).alias("_home"),
-        _latest(messages).alias("_act"),
-        F.count(F.lit(1)).alias("travel_count"),
-        F.array_sort(F.collect_list(history_order_key())).alias("_hist"),
-    )
+    latest = F.max_by("_last", F.struct(F.col("_hour") < NO_TIME, "_hour"))
+    agg = _sorted_hours(messages).groupBy("user_id").agg(latest.alias("_act"), _travel_array().alias("travel_array"))
     return agg.select(
         "user_id",
         F.col("_act.k.c").alias("act_city"),
-        F.col("_home.c").alias("home_city"),
-        F.col("travel_count").cast("long"),
-        F.transform("_hist", lambda x: x["c"]).alias("travel_array"),
-        local_time(F.col("_act.dt"), F.col("_act.tz")).alias("local_time"),
+        F.col("travel_array")[0].alias("home_city"),
+        F.size("travel_array").cast("long").alias("travel_count"),
+        "travel_array",
+        local_time(F.col("_act.k.t"), F.col("_act.tz")).alias("local_time"),
     )
 
 
@@ -85,15 +94,8 @@ def user_home_city(messages: DataFrame) -> DataFrame:
 
 def user_travel_history(messages: DataFrame) -> DataFrame:
     """Every located message's city per user in history order, and the number of entries."""
-    agg = messages.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("travel_count"),
-        F.array_sort(F.collect_list(history_order_key())).alias("_hist"),
-    )
-    return agg.select(
-        "user_id",
-        F.col("travel_count").cast("long"),
-        F.transform("_hist", lambda x: x["c"]).alias("travel_array"),
-    )
+    agg = _sorted_hours(messages).groupBy("user_id").agg(_travel_array().alias("travel_array"))
+    return agg.select("user_id", F.size("travel_array").cast("long").alias("travel_count"), "travel_array")
 
 
 def user_last_zone(messages: DataFrame) -> DataFrame:
