@@ -244,6 +244,9 @@ def main_texts(pages: DataFrame, copies: int = 25, seed: int = 1) -> DataFrame:
     blocks are joined by one space in page order. Null and empty pages have an empty text.
     Repeated rows give repeated results. Further columns of ``pages`` are not read.
 
+    Comments are told from the article by the names of their elements; under a name that no
+    training page has, they can stay in the text.
+
     The field is trained on ``copies`` pages of each layout, filled in anew with ``seed``.
     """
     weights, steps = train(training_pages(copies, seed))
