@@ -197,11 +197,9 @@ def _co_subscribers(
     return pairs.unionByName(grouped)
 
 
-def co_subscriber_pairs(subs: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+def co_subscriber_pairs(subs: DataFrame, block: int = DEFAULT_BLOCK, max_listed: int = MAX_LISTED_CHANNELS) -> DataFrame:
     """Pairs sharing at least one channel, with the number of distinct channels shared."""
-    return co_subscriber_pairs_per_channel(subs, block).groupBy("user_left", "user_right").agg(
-        F.count(F.lit(1)).alias("shared_channels")
-    )
+    return _co_subscribers(subs, None, None, block, max_listed)
 
 
 def uncontacted(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
