@@ -202,6 +202,13 @@ def co_subscriber_pairs(subs: DataFrame, block: int = DEFAULT_BLOCK, max_listed:
     return _co_subscribers(subs, None, None, block, max_listed)
 
 
+def uncontacted_co_subscribers(
+    subs: DataFrame, contacts: DataFrame, block: int = DEFAULT_BLOCK, max_listed: int = MAX_LISTED_CHANNELS
+) -> DataFrame:
+    """The rows of :func:`co_subscriber_pairs` that are not contact pairs."""
+    return _co_subscribers(subs, contacts, None, block, max_listed)
+
+
 def uncontacted(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     """Pairs that are not contact pairs (a message either way, on any day, excludes a pair)."""
     return pairs.join(contacts.select("user_left", "user_right"), ["user_left", "user_right"], "left_anti")

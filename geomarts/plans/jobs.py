@@ -289,7 +289,7 @@ def contact_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uncontacted_co_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = _t(spark, tables_dir).flat()
-    return social.uncontacted(social.co_subscriber_pairs(social.distinct_subscriptions(flat)), social.contact_pairs(flat))
+    return social.uncontacted_co_subscribers(social.distinct_subscriptions(flat), social.contact_pairs(flat))
 
 
 def pair_positions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,9 +27,11 @@ def _tables(spark):
 
 @pytest.mark.parametrize("max_listed", [0, 3, 500])
 def test_pairs_are_whole_however_many_channels_users_carry(spark, max_listed):
-    subs, _, counts, _ = _tables(spark)
+    subs, contacts, counts, uncontacted = _tables(spark)
     found = social.co_subscriber_pairs(subs, 4, max_listed).collect()
     assert sorted(map(tuple, found)) == sorted((*pair, n) for pair, n in counts.items())
+    found = social.uncontacted_co_subscribers(subs, contacts, 4, max_listed).collect()
+    assert sorted(map(tuple, found)) == sorted((*pair, n) for pair, n in uncontacted.items())
 
 
 @pytest.mark.parametrize("max_listed", [3, 500])
@@ -47,6 +49,7 @@ def test_pairs_are_neither_shuffled_nor_sorted(spark):
     positions = spark.range(40).selectExpr("id user_id", "0D lat", "0D lon")
     for pairs in (
         social.co_subscriber_pairs(subs),
+        social.uncontacted_co_subscribers(subs, contacts),
         social.co_subscriber_pair_positions(subs, contacts, positions),
     ):
         plan = pairs._jdf.queryExecution().executedPlan().toString()
