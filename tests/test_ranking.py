@@ -30,6 +30,20 @@ def test_shared_links_match_brute_force(spark):
     assert found == {(a, b): pytest.approx(sum(w for t, w in weight.items() if {(a, t), (b, t)} <= links)) for a, b in pairs}
 
 
+@pytest.mark.parametrize("max_listed", [3, 500])
+def test_links_are_compared_in_place_unless_a_user_has_very_many(spark, max_listed):
+    checkpoint_root(spark)
+    rng = random.Random(2)
+    links = {(rng.randrange(12), rng.randrange(8)) for _ in range(40)} | {(0, t) for t in range(8)}
+    pairs = [(a, b) for a, b in itertools.combinations(range(14), 2)]
+    weight = {t: 1 / math.log1p(sum(own == t for _, own in links)) for t in range(8)}
+    df = spark.createDataFrame(pairs, "user_left long, user_right long")
+    shared = shared_links(df, spark.createDataFrame(list(links), "user_id long, target long"), "w", max_listed)
+    assert {(r[0], r[1]): r[2] for r in shared.collect()} == {
+        (a, b): pytest.approx(sum(w for t, w in weight.items() if {(a, t), (b, t)} <= links)) for a, b in pairs
+    }
+
+
 def test_ranks_have_no_gaps_and_ties_go_to_the_smaller_friend(spark):
     scored = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.5), (1, 4, 0.9), (2, 3, 0.1)], "user_left long, user_right long, score double")
     found = ranked_friends(scored).orderBy("user_id", "rank").collect()
