@@ -38,7 +38,7 @@ STRIKING = 3.0
 #: number (as a logarithm) and share of its striking words.
 FEATURES = ("first", "second", "third", "whole", "striking", "share")
 
-_FLUSH = 4_000_000
+_FLUSH = 1_000_000
 #: Marks the key of a history, which stands for any letter not seen after it.
 _HISTORY = 1 << 62
 #: Marks the key of a whole word.
