@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geomarts.session import work_dir
 
+#: Whether Spark removes the shuffle files of a query when it ends, not when the driver next collects garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
@@ -23,7 +26,13 @@ def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFram
     """``df`` written once to the shared work folder and read back.
 
     Later steps read the files instead of repeating the work, also after executors are lost.
+    So what was shuffled for them is removed as soon as they are written.
     """
-    path = work_dir(df.sparkSession, "llm", name)
-    df.write.parquet(path, compression=compression)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, "llm", name)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path, compression=compression)
+    finally:
+        spark.conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,8 +6,10 @@ weight from what is known of its parts. Whole words are counted too, and their l
 in for one more occurrence. A text is judged by the words whose toxic likelihood stands out most
 against the ordinary one, and by how many of its words stand out.
 
-The models are tables keyed by gram or word. Texts are scored in chunks: the keys of a chunk, each
-once, are joined with the models, and what is found meets the chunk's texts again.
+The models are tables keyed by gram or word. What a word says depends on nothing but the word, so
+every distinct word is scored once, in chunks of words that look up their grams. Texts stay where
+they are read: what frequent words say is handed to every task, and only the other words of a text
+are joined with their scores.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +28,10 @@ from geomarts.llm.texts import _LOWER, flat_bytes, slices, space_bytes, word_cod
 #: Letters (bytes) of an n-gram, at most 7, and the discount taken from every count.
 ORDER = 6
 DISCOUNT = 0.75
-#: Bytes of text that are scored together, about.
-CHUNK_BYTES = 8 << 20
+#: Bytes of distinct words that are scored together, about.
+CHUNK_BYTES = 1 << 20
+#: A word is frequent if it makes up one in so many of all words, so there are no more frequent words than that.
+FREQUENT = 1 << 22
 #: Labelled rows on which the weights of the features are fitted, at most.
 FIT_ROWS = 20_000
 
@@ -39,6 +44,7 @@ STRIKING = 3.0
 FEATURES = ("first", "second", "third", "whole", "striking", "share")
 
 _FLUSH = 1_000_000
+_HELD_BYTES = 16 << 20
 #: Marks the key of a history, which stands for any letter not seen after it.
 _HISTORY = 1 << 62
 #: Marks the key of a whole word.
@@ -117,6 +123,7 @@ def _shared(grams: DataFrame, order: int) -> DataFrame:
     whole = F.col("gram") <= mask
     counts = grams.groupBy(F.col("gram").bitwiseAND(F.lit(mask)).alias("gram")).agg(F.sum(F.when(whole, F.col("n")).otherwise(1)).alias("n"))
     if order == 1:
+        counts = stored(counts, "toxic-letters")
         total = counts.agg(F.sum("n")).first()[0] or 1
         return counts.select("gram", ((F.col("n") + 1) / (total + 256)).alias("p"))
     history = F.shiftright("gram", 8)
@@ -171,7 +178,7 @@ def _parts(texts: pa.Table) -> Iterator[pa.RecordBatch]:
 
 
 def _needed(order: int):
-    """The keys that a chunk's texts look up, each once."""
+    """The keys that a chunk's words look up, each once."""
 
     def run(texts: pa.Table) -> pa.Table:
         parts = list(_parts(texts))
@@ -258,24 +265,123 @@ def _fitted(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.append(own, w[-1] - np.sum(own * mean))
 
 
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, n, text) of the words of all texts, most of them summed up."""
+    held: list[pa.Table] = []
+
+    def merged() -> Iterator[pa.RecordBatch]:
+        words = pa.concat_tables(held)
+        held.clear()
+        keys, at, to = np.unique(words.column("key").to_numpy(), return_index=True, return_inverse=True)
+        n = np.bincount(to, words.column("n").to_numpy()).astype(np.int64)
+        yield from pa.table({"key": keys, "n": n, "text": words.column("text").take(pa.array(at))}).to_batches()
+
+    for batch in batches:
+        for part in slices(batch):
+            letters, begins, _ = _grams(part, 1)
+            if not len(letters):
+                continue
+            keys, at, n = np.unique(_words(part), return_index=True, return_counts=True)
+            lengths = np.diff(np.append(begins, len(letters)))[at]
+            ends = np.cumsum(lengths)
+            data = letters[np.arange(ends[-1]) + np.repeat(begins[at] - ends + lengths, lengths)].astype(np.uint8)
+            text = pa.Array.from_buffers(pa.string(), len(keys), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data)])
+            held.append(pa.table({"key": keys.view(np.int64), "n": n, "text": text}))
+            if sum(words.nbytes for words in held) > _HELD_BYTES:
+                yield from merged()
+    if held:
+        yield from merged()
+
+
 def _judged(order: int, odds: float):
-    """The features of a chunk's texts."""
+    """What each word of a chunk says, and the sum of what its letters say."""
 
-    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+    def run(words: pa.Table, found: pa.Table) -> pa.Table:
         known = _Known(found, odds)
-        x = np.concatenate([_features(part, order, known) for part in _parts(texts)]) if len(texts) else np.zeros((0, len(FEATURES)))
-        return pa.table({"doc_id": texts.column("doc_id"), **{name: x[:, k] for k, name in enumerate(FEATURES)}})
+        x = np.concatenate([_features(part, order, known) for part in _parts(words)]) if len(words) else np.zeros((0, len(FEATURES)))
+        letters = x[:, FEATURES.index("whole")] * pc.binary_length(words.column("text")).to_numpy()
+        return pa.table({"key": words.column("key"), "n": words.column("n"), "says": x[:, 0], "letters": letters})
 
     return run
 
 
-def _text_features(docs: DataFrame, model: DataFrame, order: int, odds: float) -> DataFrame:
-    """(doc_id, one column for each feature) of every text."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1))).repartition("chunk")
+def _word_scores(docs: DataFrame, model: DataFrame, order: int, odds: float) -> DataFrame:
+    """(key, n, says, letters) of every distinct word: how often it occurs and what it and its letters say."""
+    words = docs.select("text").mapInArrow(_vocabulary, "key long, n long, text string")
+    words = stored(words.groupBy("key").agg(F.sum("n").alias("n"), F.first("text").alias("text")), "toxic-words", "zstd")
+    size = words.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = words.withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(size // CHUNK_BYTES + 1))).repartition("chunk")
     found = dealt.groupBy("chunk").applyInArrow(_needed(order), "chunk long, key long").join(model, "key")
-    columns = ", ".join(f"{name} double" for name in FEATURES)
-    return dealt.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(_judged(order, odds), f"doc_id long, {columns}")
+    scores = dealt.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(_judged(order, odds), "key long, n long, says double, letters double")
+    return stored(scores, "toxic-word-scores", "zstd")
+
+
+def _read(frequent: pa.Table):
+    """For each text: what its frequent words say together, and the keys of its other words."""
+    order = np.argsort(frequent.column("key").to_numpy())
+    keys, says, letters = (np.append(frequent.column(c).to_numpy()[order], 0) for c in ("key", "says", "letters"))
+
+    def read(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, starts = flat_bytes(batch.column("text"))
+        codes, texts = word_codes(data, starts, space_bytes())
+        codes = (codes | np.uint64(_WORD)).view(np.int64)
+        at = np.searchsorted(keys[:-1], codes)
+        known = keys[at] == codes
+        text = np.repeat(np.arange(batch.num_rows), np.diff(texts))
+
+        def total(which: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(text[which], values, minlength=batch.num_rows)
+
+        own, place = says[at[known]], text[known]
+        ranked = np.lexsort((-own, place))
+        begins = np.searchsorted(place[ranked], np.arange(batch.num_rows + 1))
+        top = ranked[np.arange(len(ranked)) - begins[place[ranked]] < 3]
+        lists = lambda which, values: pa.ListArray.from_arrays(np.append(0, np.cumsum(np.bincount(which, minlength=batch.num_rows))).astype(np.int32), values)
+        filled = np.append(0, np.cumsum(~space_bytes()[data]))
+        columns = {
+            "row": batch.column("row"),
+            "doc_id": batch.column("doc_id"),
+            "n_words": np.diff(texts),
+            "n_letters": np.diff(filled[starts]),
+            "striking": total(known, says[at[known]] >= STRIKING).astype(np.int64),
+            "letters": total(known, letters[at[known]]).astype(float),
+            "top": lists(place[top], own[top]),
+            "others": lists(text[~known], codes[~known]),
+        }
+        return pa.RecordBatch.from_pydict(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield read(part)
+
+    return run
+
+
+def _text_features(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """(doc_id, one column for each feature) of every text, from what its words say."""
+    total = words.agg(F.sum("n")).first()[0] or 0
+    frequent = words.where(F.col("n") >= total / FREQUENT).select("key", "says", "letters").toArrow()
+    columns = "row long, doc_id long, n_words long, n_letters long, striking long, letters double, top array<double>, others array<long>"
+    texts = stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_read(frequent), columns), "toxic-texts", "zstd")
+    others = (
+        texts.select("row", F.explode("others").alias("key"))
+        .join(words.select("key", "says", F.col("letters").alias("more")), "key")
+        .groupBy("row")
+        .agg(F.collect_list("says").alias("said"), F.sum("more").alias("more"))
+    )
+    said = F.coalesce("said", F.array().cast("array<double>"))
+    ranked = texts.drop("others").join(others, "row", "left").select(
+        "doc_id",
+        F.slice(F.sort_array(F.concat("top", said), asc=False), 1, 3).alias("top"),
+        (F.col("striking") + F.size(F.filter(said, lambda x: x >= STRIKING))).alias("found"),
+        ((F.col("letters") + F.coalesce("more", F.lit(0.0))) / F.greatest("n_letters", F.lit(1))).alias("whole"),
+        F.greatest("n_words", F.lit(1)).alias("n_words"),
+    )
+    first, second, third = (F.coalesce(F.get("top", F.lit(k)), F.lit(0.0)) for k in range(3))
+    none = F.lit(0.0)
+    values = (first, F.greatest(second, none), F.greatest(third, none), F.col("whole"), F.log1p("found"), F.col("found") / F.col("n_words"))
+    return ranked.select("doc_id", *[value.alias(name) for name, value in zip(FEATURES, values)])
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, order: int = ORDER, fit_rows: int = FIT_ROWS) -> DataFrame:
@@ -296,7 +402,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, order: int = ORDER, fit_
     counts = stored(counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "toxic-grams")
     toxic, ordinary = counts.where("gram < 0").agg(F.sum("toxic"), F.sum("ordinary")).first()
     odds = ((toxic or 0) + 1) / ((ordinary or 0) + 1)
-    features = stored(_text_features(docs, stored(_model(counts, order), "toxic-model"), order, odds), "toxic-features")
+    words = _word_scores(docs, stored(_model(counts, order), "toxic-model"), order, odds)
+    features = stored(_text_features(docs, words), "toxic-features")
     rows = features.join(labels.where(fitting), "doc_id").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(fit_rows).toArrow()
     weights = _fitted(np.column_stack([rows.column(c).to_numpy() for c in FEATURES]), rows.column("toxic").to_numpy()).tolist()
     total = sum((F.col(c) * w for c, w in zip(FEATURES, weights)), F.lit(weights[-1]))
