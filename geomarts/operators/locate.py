@@ -45,9 +45,10 @@ def dedupe_located_messages(located: DataFrame) -> DataFrame:
     """Collapse copies of a message: rows sharing a non-null (user_id, message_id) keep the one
     with the smallest (distance_km, datetime with nulls last, city, lat, lon).
 
-    One shuffle on (user_id, message_id). Rows without a message id are all kept.
+    One shuffle on (user_id, message_id), also if the rows are already together by user: one task
+    would have to sort a heavy account's whole history. Rows without a message id are all kept.
     """
-    return _keep_closest_copy(located.withColumn("_spread", _spread()))
+    return _keep_closest_copy(located.withColumn("_spread", _spread()).repartition(*_COPY_KEY))
 
 
 def located_messages(flat_events: DataFrame, cities: DataFrame, *more: str) -> DataFrame:

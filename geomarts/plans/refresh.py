@@ -105,9 +105,18 @@ def _write_history(located: DataFrame, history: str) -> None:
     )
 
 
-def _read_history(located: DataFrame, history: str) -> DataFrame:
-    """The stored messages, with the columns of ``located``; no rows if no day had any."""
-    return located.sparkSession.read.schema(located.select(*MESSAGE_COLUMNS).schema).parquet(history)
+def _read_history(located: DataFrame, history: str, day: str | None = None) -> DataFrame:
+    """The stored messages, or those of one arrival day, with the columns of ``located``; no rows if no day had any.
+
+    A day is read from its own folder, so that Spark knows how small it is and can leave the
+    whole history in place when the two are joined.
+    """
+    spark = located.sparkSession
+    reader = spark.read.schema(located.select(*MESSAGE_COLUMNS).schema).option("basePath", history)
+    if day is None:
+        return reader.parquet(history)
+    folder = f"{history}/date={day}"
+    return reader.parquet(folder) if path_exists(spark, folder) else reader.parquet(history).where(F.col("date") == day)
 
 
 def read_user_store(spark: SparkSession, store: str) -> DataFrame:
@@ -151,7 +160,7 @@ def merge_user_day(spark: SparkSession, store: str, flat_events: DataFrame, citi
     d = _dt.date.fromisoformat(day)
     new = located_messages(restrict_dates(flat_events, d, d), cities)
     _write_history(new, history)
-    touched = _read_history(new, history).where(F.col("date") == F.lit(d)).select("user_id").distinct()
+    touched = _read_history(new, history, day).select("user_id").distinct()
     hist = _read_history(new, history).join(touched, "user_id", "left_semi")
     _store_rows(user_geo_mart(dedupe_located_messages(hist)), mart, len(merged) + 1)
     ledger_record(spark, ledger, day)
