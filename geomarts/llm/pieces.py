@@ -28,7 +28,7 @@ from geomarts.llm.texts import slices
 
 SPACE = "▁"
 #: Words whose segmentations a worker remembers, besides as many older ones.
-HELD_WORDS = 400_000
+HELD_WORDS = 100_000
 #: Words of at most so many letters are segmented together, so many at once; longer ones by themselves.
 SHORT = 48
 TOGETHER = 4096
