@@ -26,6 +26,27 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     return moved.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every link goes straight to the smallest node of its component."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("hangs")), F.struct(F.col("b").alias("node"), F.lit(0).alias("hangs")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.hangs").alias("hangs"), F.count("*").alias("n"))
+    return nodes.where("hangs > 1 or (hangs = 1 and n > 1)").count() == 0
+
+
+def stars(links: DataFrame) -> DataFrame:
+    """(a, b) for every node a of ``links`` (a, b) but the smallest of its component, which is b.
+
+    They are links themselves: together with new ones, they stand for all links so far.
+    """
+    now = stored(
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+        "links",
+    )
+    while not _settled(now):
+        now = stored(_star(_star(now, True), False), "links")
+    return now
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): the smallest node it is linked with.
 
@@ -33,16 +54,7 @@ def components(links: DataFrame) -> DataFrame:
     number of passes grows with the logarithm of the longest chain. Nodes without a link are
     not returned; null ends and links of a node with itself are ignored.
     """
-    now = stored(
-        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-        "links",
-    )
-    mark = None
-    while True:
-        seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == mark or seen[0] == 0:
-            break
-        mark, now = seen, stored(_star(_star(now, True), False), "links")
+    now = stars(links)
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

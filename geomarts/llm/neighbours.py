@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.llm.components import components
+from geomarts.llm.components import stars
 from geomarts.llm.storage import stored
 from geomarts.llm.texts import flat_bytes, mixed, slices, space_bytes, word_codes
 
@@ -112,7 +112,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
     """Bucket members with their component so far, in the buckets that still hold several."""
-    parts = components(links).withColumnRenamed("node", "doc_id")
+    parts = links.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
     now = members.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_keys = now.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     return now.join(open_keys.select("key"), "key")
@@ -196,14 +196,19 @@ def near_duplicates(
     sets = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(_full_sets(width), "doc_id long, codes array<long>"), "sets")
 
     first = members.groupBy("doc_id").agg(F.min("least").alias("b")).where("b < doc_id").select(F.col("doc_id").alias("a"), "b")
-    links = stored(_confirmed(first, sets, percent), "links")
+    links = stars(_confirmed(first, sets, percent))
+    members = members.select("doc_id", "n", "key")
     for turn in range(turns + 1):
-        labelled = _labelled(members, links)
+        # Components only grow, so a bucket that holds a single one is done for good.
+        labelled = stored(_labelled(members, links), "open-buckets")
+        if labelled.isEmpty():
+            break
         pairs = _hub_pairs(labelled, turn, percent) if turn < turns else _rest_pairs(labelled, sets, percent)
         pairs = pairs.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
-        links = stored(links.unionByName(_confirmed(pairs, sets, percent)), "links")
+        links = stars(links.unionByName(_confirmed(pairs, sets, percent)))
+        members = labelled.drop("component")
 
-    parts = components(links).withColumnRenamed("node", "doc_id")
+    parts = links.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
     classes = distinct.join(parts, "doc_id", "left").select("print", F.coalesce("component", "doc_id").alias("component_id"))
     found = sketch.select("doc_id", "n_shingles", F.when(F.expr("n_shingles > 0 and doc_id is not null"), F.col("print")).alias("print"))
     return found.join(classes, "print", "left").select(

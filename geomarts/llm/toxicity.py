@@ -28,6 +28,8 @@ from geomarts.llm.texts import _LOWER, flat_bytes, slices, space_bytes, word_cod
 #: Letters (bytes) of an n-gram, at most 7, and the discount taken from every count.
 ORDER = 6
 DISCOUNT = 0.75
+#: Grams of so many letters are few. They are written, so that longer ones are planned without the steps before them.
+KEPT = 3
 #: Bytes of distinct words that are scored together, about.
 CHUNK_BYTES = 1 << 20
 #: A word is frequent if it makes up one in so many of all words, so there are no more frequent words than that.
@@ -126,16 +128,19 @@ def _shared(grams: DataFrame, order: int) -> DataFrame:
         counts = stored(counts, "toxic-letters")
         total = counts.agg(F.sum("n")).first()[0] or 1
         return counts.select("gram", ((F.col("n") + 1) / (total + 256)).alias("p"))
+    if order == KEPT:
+        counts = stored(counts, "toxic-letters")
     history = F.shiftright("gram", 8)
     after = counts.groupBy(history.alias("history")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
     shorter = _shared(counts, order - 1).withColumnRenamed("gram", "shorter")
-    return (
+    shares = (
         counts.withColumn("history", history)
         .withColumn("shorter", F.col("gram").bitwiseAND(F.lit(mask >> 8)))
         .join(after, "history")
         .join(shorter, "shorter")
         .select("gram", ((F.col("n") - DISCOUNT + DISCOUNT * F.col("kinds") * F.col("p")) / F.col("total")).alias("p"))
     )
+    return stored(shares, "toxic-letter-shares") if order == KEPT else shares
 
 
 def _model(counts: DataFrame, order: int) -> DataFrame:
